@@ -330,10 +330,11 @@ def gold_year_report_monthly_json(spark: SparkSession, folder: str) -> DataFrame
 
 
 def gold_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the five gold marts; one row per mart with rows written."""
+    """Write the five gold marts; one row per mart (its table name in the
+    gold database) with the rows written."""
     lake = _lake(spark)
     counts = refresh.publish_marts(spark, lake, _silver(spark, folder))
-    rows = [(lake.mart_table(m), int(counts[m])) for m in MART_NAMES]
+    rows = [(m, int(counts[m])) for m in MART_NAMES]
     return spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
