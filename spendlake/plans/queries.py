@@ -34,7 +34,9 @@ from spendlake.sources import landings
 from spendlake.sources.bronze import bronze_rows, every_landing, landed_lines, lines_of_landings
 from spendlake.sources.csv_text import csv_scan as scan_text
 from spendlake.sources.inference import infer_column_types
+from spendlake.session import scratch_path
 from spendlake.sources.raw import RawTables, read_raw
+from spendlake.streaming import refresh as streams
 
 DEFAULT_YEAR = 2024
 
@@ -442,3 +444,63 @@ def table_verify(spark: SparkSession, folder: str) -> DataFrame:
     sample = tables.verify_table(spark, lake.silver_table, VERIFY_ORDER, 5)
     return sample.select(*SILVER_COLUMNS, "total_rows")
 
+
+
+# --- continuous refresh ------------------------------------------------------
+
+
+def _streamed_bronze(spark: SparkSession, folder: str):
+    raw = _raw(spark, folder)
+    lake = _lake(spark)
+    where = streams.StreamLocations(scratch_path(spark, "streams"))
+    landing = streams.landing_stream(spark, folder)
+    streams.run_to_end(streams.start_bronze_stream(landing, raw, lake, where))
+    return lake, where
+
+
+def _streamed_silver(spark: SparkSession, folder: str):
+    lake, where = _streamed_bronze(spark, folder)
+    streams.run_to_end(streams.start_silver_stream(spark, lake, where))
+    return lake, where
+
+
+def _streamed_report(spark: SparkSession, folder: str, name: str, report, columns) -> DataFrame:
+    lake, where = _streamed_silver(spark, folder)
+    table = f"{lake.gold_db}.{name}"
+    streams.run_to_end(streams.start_publish_stream(spark, lake, where, name, table, report))
+    return spark.table(table).select(*columns)
+
+
+def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the manifest as a stream of landings; the bronze tables after."""
+    lake, _ = _streamed_bronze(spark, folder)
+    return _stored_bronze(spark, lake, refresh.stored_bronze_years(spark, lake)).select(*BRONZE_COLUMNS)
+
+
+def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze stream, then silver kept current from its change feed."""
+    lake, _ = _streamed_silver(spark, folder)
+    return refresh.read_silver(spark, lake)
+
+
+def stream_spend_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per category and year kept current from the silver stream."""
+    return _streamed_report(
+        spark, folder, "stream_spend_by_category_year", spend.spend_by_category_year,
+        ["report_year", "category", *reports.MEASURES],
+    )
+
+
+def stream_spend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend per report year kept current from the silver stream."""
+    return _streamed_report(
+        spark, folder, "stream_spend_by_month", spend.spend_by_month_in_year,
+        ["report_year", "month", "total_spend"],
+    )
+
+
+def stream_gold_combined_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined report kept current from the silver stream."""
+    return _streamed_report(
+        spark, folder, "stream_gold_combined_report", reports.combined_report, reports.COMBINED_COLUMNS
+    )

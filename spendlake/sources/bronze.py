@@ -32,9 +32,7 @@ def lines_of_landings(raw: RawTables, landings: DataFrame) -> DataFrame:
     lineage = ["file_id", "source_file", "report_year"]
     parsed = raw.lines.join(landings.where(F.col("parsed")).select(*lineage), "file_id")
     text_files = landings.where(~F.col("parsed")).select(*lineage)
-    text = csv_scan(raw.text_lines.join(text_files.select("file_id"), "file_id", "left_semi")).join(
-        text_files, "file_id"
-    )
+    text = csv_scan(raw.text_lines.join(text_files, "file_id"), keep=lineage[1:])
     columns = ["file_id", *RAW_FIELDS, "source_file", "report_year"]
     return parsed.select(*columns).unionByName(text.select(*columns))
 

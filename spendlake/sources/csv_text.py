@@ -15,6 +15,8 @@ that holds most of the lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ def _position(header: Column, name: str) -> Column:
     return pos
 
 
-def bind_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Records (file_id, line_no, values) with headers (file_id, header) to
-    the eight raw fields; a column the header lacks is null."""
+def bind_by_header(records: DataFrame, headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records (file_id, line_no, values, *keep) with headers (file_id,
+    header) to the eight raw fields; a column the header lacks is null."""
     joined = records.join(headers, "file_id")
     h = F.col("header")
     v = F.col("values")
@@ -41,13 +43,15 @@ def bind_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         *[F.get(v, (_position(h, name) - 1).cast("int")).alias(name) for name in RAW_FIELDS],
+        *keep,
     )
 
 
-def csv_scan(text_lines: DataFrame) -> DataFrame:
+def csv_scan(text_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of every text-delivered file: file_id, line_no and the eight raw
-    fields, as text. A file holding only a header gives no rows."""
-    split = text_lines.select("file_id", "line_no", csv_fields("line").alias("values"))
+    fields, as text, plus the ``keep`` columns of the input lines. A file
+    holding only a header gives no rows."""
+    split = text_lines.select("file_id", "line_no", csv_fields("line").alias("values"), *keep)
     headers = split.where(F.col("line_no") == 1).select("file_id", F.col("values").alias("header"))
     records = split.where(F.col("line_no") > 1)
-    return bind_by_header(records, headers)
+    return bind_by_header(records, headers, keep)

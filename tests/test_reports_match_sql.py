@@ -53,6 +53,9 @@ CASES = [
     ("silver_refresh", expected_sql.CLEAN_EXPENSES_SQL),
     ("end_to_end_refresh", expected_sql.COMBINED_REPORT_SQL),
     ("table_overwrite", expected_sql.CLEAN_EXPENSES_SQL),
+    ("stream_spend_by_category_year", expected_sql.SPEND_BY_CATEGORY_YEAR_SQL),
+    ("stream_spend_by_month", expected_sql.SPEND_BY_MONTH_IN_YEAR_SQL),
+    ("stream_gold_combined_report", expected_sql.COMBINED_REPORT_SQL),
 ]
 
 
