@@ -57,8 +57,8 @@ MEAN_COST = (
 TOTAL_SPEND = "CAST(round(sum(total_cost), 2) AS DECIMAL(38,2))"
 MONTH = "strftime(date, '%Y-%m')"
 
-# Current landing of every path, CSV text bound by header, bronze and silver.
-LAYERS = rf"""WITH
+# Current landing of every path, CSV text bound by header, and bronze rows.
+RAW_LAYERS = rf"""WITH
 cur AS (
   SELECT file_id, path, report_year, parsed, landed_at,
          regexp_extract(path, '[^/]*$') AS source_file
@@ -104,7 +104,10 @@ bronze AS (
          {LOAD_TS} AS ingestion_timestamp
   FROM landed
 ),
-typed AS (
+"""
+
+# Silver and the gold rollups, over a CTE named bronze.
+DERIVED_LAYERS = rf"""typed AS (
   SELECT b.*, {cost_sql("b.Cost")} AS cost_v, {decimal_sql("b.Quanitity")} AS quantity_v,
          {date_sql("b.Date")} AS date_v
   FROM bronze b
@@ -160,6 +163,8 @@ combined AS (
 )
 """
 
+LAYERS = RAW_LAYERS + DERIVED_LAYERS
+
 SILVER_COLUMNS_SQL = (
     "expenseid, items, category, cost, quantity, total_cost, date, remarks, vendor, "
     "source_file, report_year, ingestion_timestamp"
