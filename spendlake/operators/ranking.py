@@ -3,8 +3,9 @@
 Ranks use the total already rounded to cents, descending with null totals
 last; tied totals share a rank and the next rank skips. Ranking always runs
 on aggregated category totals (one row per category and year), never on
-expense rows, so the window's partitions are as small as the number of
-categories.
+expense rows. Per-year ranks partition the window by year; the overall rank
+has no key to partition by, so it is computed over value ranges instead of
+in a single task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.session import materialize
+
 
 def _by_spend(*partition: str):
     return Window.partitionBy(*partition).orderBy(F.col("total_spend").desc_nulls_last())
@@ -27,12 +30,47 @@ def category_rank_by_year(category_totals: DataFrame) -> DataFrame:
     )
 
 
+# Value ranges used to rank a table with no partition key without moving
+# it into a single task.
+RANK_RANGES = 64
+
+
+def global_spend_rank(totals: DataFrame, ranges: int = RANK_RANGES) -> DataFrame:
+    """Add ``spend_rank`` over all rows (total_spend descending, nulls
+    last, ties sharing a rank), computed in parallel.
+
+    The totals are first materialized (they are one row per group), then
+    cut into value ranges at approximate quantiles. Equal totals
+    always fall in the same range, so a row's rank is the number of rows in
+    higher ranges plus its rank within its range. Only the per-range counts
+    (at most ``ranges`` + 1 rows) are gathered in one place.
+    """
+    totals = materialize(totals)
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = totals.agg(F.percentile_approx("total_spend", probs, 10000)).scalar()
+    value = F.col("total_spend")
+    below = F.size(F.filter(F.col("_cuts"), lambda c: c < value))
+    ranged = (
+        totals.withColumn("_cuts", cuts)
+        .withColumn("_range", F.when(value.isNull(), F.lit(-1)).otherwise(below))
+        .drop("_cuts")
+    )
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # Ranges in descending order of value; the null range (-1) comes last.
+    before = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.rank().over(Window.partitionBy("_range").orderBy(value.desc_nulls_last()))
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn("spend_rank", (F.col("_offset") + within).cast("int"))
+        .drop("_range", "_offset")
+    )
+
+
 def category_rank_overall(category_totals: DataFrame) -> DataFrame:
     """Rank of each category among all categories (one row per category)."""
-    return category_totals.select(
-        "category",
-        "total_spend",
-        F.rank().over(_by_spend()).alias("spend_rank"),
+    return global_spend_rank(category_totals.select("category", "total_spend")).select(
+        "category", "total_spend", "spend_rank"
     )
 
 
@@ -53,9 +91,10 @@ def top_category_by_year(category_totals: DataFrame) -> DataFrame:
 def top_category_overall(category_totals: DataFrame) -> DataFrame:
     """The top categories over all years, ties kept.
 
-    The largest total is a one-row scalar subquery, so the filter needs no
-    window over all categories.
+    The largest total is a one-row scalar subquery over the materialized
+    totals, so the filter needs no window over all categories.
     """
+    category_totals = materialize(category_totals)
     best = category_totals.agg(F.max("total_spend")).scalar()
     is_top = (F.col("total_spend") == best) | best.isNull()
     return category_totals.where(is_top).select(

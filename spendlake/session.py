@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,3 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write an intermediate result once, as Parquet in a new folder under
+    the shared checkpoint folder, and continue from the written copy, so
+    several later uses read it instead of recomputing its lineage. The copy
+    survives the loss of executors (unlike a local checkpoint)."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
