@@ -1,10 +1,9 @@
 """The refresh jobs: landed files -> bronze -> silver -> gold.
 
 * :func:`load_bronze` lands every current report file into one bronze table
-  per report year. The raw lines are read once: the bronze rows are written
-  once to the shared checkpoint folder partitioned by report year, and each
-  year's table is copied from its own partition (partition pruning), instead
-  of re-reading all raw lines once per year.
+  per report year. The raw lines are read and written once for all years:
+  one write partitioned by report year into a new load folder, after which
+  each year's table is pointed at its partition folder.
 * :func:`refresh_silver` cleans the bronze tables of all years into one
   silver table partitioned by report year and checks silver rows equal
   bronze rows per year.
@@ -31,7 +30,6 @@ from spendlake.config import BRONZE_COLUMNS, SILVER_COLUMNS, Lakehouse
 from spendlake.operators import ranking, reports, spend
 from spendlake.operators.cleaning import clean_expenses
 from spendlake.plans import tables
-from spendlake.session import scratch_path
 from spendlake.sources.bronze import every_landing, landed_lines, lines_of_landings, with_load_time
 from spendlake.sources.landings import current_files
 from spendlake.sources.raw import RawTables
@@ -73,15 +71,15 @@ def load_bronze(
     per year; a year without data lines gets an empty table."""
     target = sorted(int(y) for y in years) if years is not None else landed_years(raw.files)
     rows = with_load_time(landed_lines(raw, target), load_ts)
-    staged_path = scratch_path(spark, "bronze-staged")
-    rows.write.mode("errorifexists").partitionBy("report_year").parquet(staged_path)
-    staged = spark.read.schema(rows.schema).option("basePath", staged_path).parquet(staged_path)
-    counts = {}
-    for year in target:
-        part = staged.where(F.col("report_year") == year).select(*BRONZE_COLUMNS)
-        part = part.withColumn("report_year", F.col("report_year").cast("int"))
-        counts[year] = tables.overwrite_table(part, lake.bronze_table(year), lake.table_format)
-    return counts
+    return publish_bronze(spark, lake, rows, target)
+
+
+def publish_bronze(spark: SparkSession, lake: Lakehouse, rows: DataFrame, years: Iterable[int]) -> dict[int, int]:
+    """Replace the bronze tables of ``years`` with ``rows`` (bronze layout),
+    reading the rows once for all years."""
+    names = {int(y): lake.bronze_table(y) for y in years}
+    root = f"{tables.database_location(spark, lake.bronze_db)}/expenses_loads"
+    return tables.publish_by_key(spark, rows.select(*BRONZE_COLUMNS), "report_year", names, root, lake.table_format)
 
 
 def bronze_union(spark: SparkSession, lake: Lakehouse, years: Iterable[int]) -> DataFrame:
@@ -97,15 +95,15 @@ def _counts_by_year(df: DataFrame) -> dict[int, int]:
 def refresh_silver(spark: SparkSession, lake: Lakehouse) -> dict[int, int]:
     """Rebuild silver from every bronze table, partitioned by report year,
     replacing its content. Returns silver rows per year after checking they
-    equal bronze rows per year."""
+    equal bronze rows per year (both counted without re-reading silver)."""
     years = stored_bronze_years(spark, lake)
     if not years:
         raise ValueError(f"no bronze tables in {lake.bronze_db}")
-    silver = clean_expenses(bronze_union(spark, lake, years))
-    tables.overwrite_table(silver, lake.silver_table, lake.table_format, ["report_year"])
-    bronze_counts = {y: tables.table_row_count(spark, lake.bronze_table(y)) for y in years}
-    bronze_counts = {y: n for y, n in bronze_counts.items() if n}
-    silver_counts = _counts_by_year(spark.table(lake.silver_table))
+    bronze = bronze_union(spark, lake, years)
+    bronze_counts = _counts_by_year(bronze)
+    observed, obs = tables.counts_by_value(clean_expenses(bronze), "report_year", years)
+    tables.overwrite_table(observed, lake.silver_table, lake.table_format, ["report_year"])
+    silver_counts = {y: n for y, n in tables.observed_counts(obs, years).items() if n}
     if silver_counts != bronze_counts:
         raise LayerCountError(f"silver rows {silver_counts} differ from bronze rows {bronze_counts}")
     return silver_counts
@@ -229,7 +227,7 @@ def reload_report_year(
     tables.ensure_databases(spark, lake)
     year = int(year)
     rows = with_load_time(landed_lines(raw, [year]), load_ts)
-    tables.overwrite_table(rows, lake.bronze_table(year), lake.table_format)
+    publish_bronze(spark, lake, rows, [year])
     cleaned = clean_expenses(spark.table(lake.bronze_table(year)).select(*BRONZE_COLUMNS))
     _ensure_silver(spark, lake, cleaned)
     tables.overwrite_partition(spark, cleaned, lake.silver_table, "report_year", year)
@@ -292,7 +290,7 @@ def incremental_file_ingest(
         ).distinct().collect()
         for year in sorted(int(r[0]) for r in year_rows):
             rows = with_load_time(landed_lines(raw, [year]), load_ts)
-            tables.overwrite_table(rows, lake.bronze_table(year), lake.table_format)
+            publish_bronze(spark, lake, rows, [year])
             done = pending.where(F.col("report_year") == year).select(
                 "file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id", "landed_at",
                 F.lit(load_ts).cast("timestamp").alias("loaded_at"),

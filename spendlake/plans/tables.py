@@ -1,9 +1,13 @@
-"""Stored tables: create, overwrite, append, replace one partition, verify.
+"""Stored tables: create, overwrite, append, replace one partition, verify,
+and publish several tables from one write.
 
 Row counts after a write come from an observation on the written rows, so
 the count is taken in the same pass as the write instead of re-reading the
-table. Tables are managed tables of the session catalog in the format the
-:class:`Lakehouse` names (Parquet by default; Delta where it is installed).
+table. Silver and gold are managed tables of the session catalog in the
+format the :class:`Lakehouse` names (Parquet by default; Delta where it is
+installed). The per-year bronze tables are published from one partitioned
+write: each table points at its partition folder, and replacing a year moves
+the table to a new folder.
 """
 
 from __future__ import annotations
@@ -94,6 +98,81 @@ def create_empty_like(spark: SparkSession, df: DataFrame, name: str, table_forma
         overwrite_table(df.limit(0), name, table_format, partition_by)
 
 
+def counts_by_value(df: DataFrame, key: str, values) -> tuple[DataFrame, Observation]:
+    """Observe, in the pass that consumes ``df``, how many rows carry each
+    of ``values`` in column ``key``."""
+    obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
+    metrics = [F.count_if(F.col(key) == F.lit(v)).alias(str(v)) for v in values]
+    if not metrics:
+        metrics = [F.count(F.lit(1)).alias("_rows")]
+    return df.observe(obs, *metrics), obs
+
+
+def observed_counts(obs: Observation, values) -> dict:
+    got = obs.get
+    return {v: int(got.get(str(v), 0)) for v in values}
+
+
+def database_location(spark: SparkSession, db: str) -> str:
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/")
+
+
+def point_table_at(spark: SparkSession, name: str, path: str, schema, table_format: str) -> None:
+    """Make ``name`` read the files under ``path``: create it, or move an
+    existing table there. Moving is a catalog change, so readers see either
+    the old rows or the new ones, never a half-written table."""
+    if table_exists(spark, name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source=table_format, schema=schema)
+
+
+# Formats whose folders are readable tables on their own, so one partitioned
+# write can serve several tables.
+FOLDER_FORMATS = ("parquet", "orc")
+
+
+def publish_by_key(
+    spark: SparkSession,
+    rows: DataFrame,
+    key: str,
+    names: dict,
+    root: str,
+    table_format: str = "parquet",
+) -> dict:
+    """Write ``rows`` once, split by ``key``, and make table ``names[v]``
+    hold exactly the rows whose key is ``v``, replacing what it held.
+
+    The rows go to a new folder under ``root``, partitioned by a copy of the
+    key so that every partition folder keeps all columns; each table is then
+    pointed at its partition folder. A value without rows gets an empty
+    folder. Earlier folders are left in place for readers still using them.
+    Returns the rows written per value, counted in the same pass.
+    """
+    values = sorted(names)
+    observed, obs = counts_by_value(rows, key, values)
+    if table_format not in FOLDER_FORMATS:
+        staged = f"{root}/staged-{uuid.uuid4().hex[:12]}"
+        observed.write.mode("errorifexists").partitionBy(key).parquet(staged)
+        copy = spark.read.schema(rows.schema).option("basePath", staged).parquet(staged)
+        for v in values:
+            overwrite_table(copy.where(F.col(key) == v).select(*rows.columns), names[v], table_format)
+        return observed_counts(obs, values)
+    part = f"_{key}_part"
+    folder = f"{root}/load-{uuid.uuid4().hex[:12]}"
+    observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(part).save(
+        folder
+    )
+    counts = observed_counts(obs, values)
+    for v in values:
+        path = f"{folder}/{part}={v}"
+        if counts[v] == 0:
+            rows.limit(0).write.format(table_format).mode("errorifexists").save(path)
+        point_table_at(spark, names[v], path, rows.schema, table_format)
+    return counts
+
+
 def table_row_count(spark: SparkSession, name: str) -> int:
     """Total rows of a stored table (Parquet answers from file metadata)."""
     return int(spark.table(name).count())

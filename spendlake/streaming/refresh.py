@@ -40,6 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlake.config import BRONZE_COLUMNS, RAW_FIELDS, SILVER_COLUMNS, Lakehouse
 from spendlake.operators.cleaning import clean_expenses
 from spendlake.plans import tables
+from spendlake.plans.refresh import publish_bronze
 from spendlake.sources.bronze import lines_of_landings
 from spendlake.sources.landings import current_files
 from spendlake.sources.raw import RawTables
@@ -126,12 +127,10 @@ class BronzeStream:
         years = sorted(int(r[0]) for r in touched)
         current = current_files(register.drop("batch_id", "loaded_at"))
         stamps = register.select("file_id", "loaded_at")
-        for year in years:
-            landings = current.where(F.col("report_year") == year)
-            lines = lines_of_landings(self.raw, landings).join(stamps, "file_id")
-            rows = lines.select(*RAW_FIELDS, "source_file", "report_year",
-                                F.col("loaded_at").alias("ingestion_timestamp")).select(*BRONZE_COLUMNS)
-            tables.overwrite_table(rows, self.lake.bronze_table(year), self.lake.table_format)
+        landings = current.where(F.col("report_year").isin(years))
+        lines = lines_of_landings(self.raw, landings).join(stamps, "file_id")
+        rows = lines.select(*RAW_FIELDS, "source_file", "report_year", F.col("loaded_at").alias("ingestion_timestamp"))
+        publish_bronze(spark, self.lake, rows, years)
         _append_feed(spark, self.feed, batch_id, years)
 
 
