@@ -17,7 +17,7 @@ from spendlake.config import COST_TYPE, LINE_TOTAL_TYPE, SPEND_TYPE
 NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
 # Characters removed from a unit price before it is read.
-CURRENCY_CHARS = "$,"
+CURRENCY_CHARS = ("$", ",")
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +33,10 @@ def parse_decimal(text: Column | str) -> Column:
 
 def strip_currency(text: Column | str) -> Column:
     """Delete every '$' and ',' (so '1,50' reads as 150, as the files mean)."""
-    return F.translate(_col(text), CURRENCY_CHARS, "")
+    out = _col(text)
+    for ch in CURRENCY_CHARS:
+        out = F.replace(out, F.lit(ch), F.lit(""))
+    return out
 
 
 def parse_cost(text: Column | str) -> Column:
