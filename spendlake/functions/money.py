@@ -14,7 +14,7 @@ from spendlake.config import COST_TYPE, LINE_TOTAL_TYPE, SPEND_TYPE
 
 # A plain decimal number with optional edge spaces, sign, fraction and
 # exponent: " 12.5 ", "-4.25", "1e3", ".5". Anything else is not a number.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Characters removed from a unit price before it is read.
 CURRENCY_CHARS = ("$", ",")

@@ -26,7 +26,7 @@ def test_cost_reads_prices(spark):
 
 
 def test_cost_rejects_junk(spark):
-    junk = ["NaN", "(5.00)", "€5.00", "abc", "$", "12.5.1", "", "N/A", "1e400", "\t5", None]
+    junk = ["NaN", "(5.00)", "€5.00", "abc", "$", "12.5.1", "", "N/A", "1e400", "\t5", "5\n", None]
     assert apply(spark, parse_cost, junk) == [None] * len(junk)
 
 
