@@ -122,3 +122,32 @@ def spend_by_year(df: DataFrame) -> DataFrame:
 def spend_by_category_overall(df: DataFrame) -> DataFrame:
     """Total spend per category over all report years."""
     return spend_by(df, ["category"])
+
+
+def spend_by_unit_year(silver_with_file: DataFrame, current: DataFrame) -> DataFrame:
+    """Lines, transaction count and total spend per business unit and report
+    year. Rows are rolled up per landing first; only that small per-file
+    table is joined to the manifest for the unit."""
+    per_file = (
+        silver_with_file.select(
+            "file_id",
+            "report_year",
+            F.col("total_cost").alias("_spend"),
+            F.col("expenseid").isNotNull().cast("long").alias("_ids"),
+            F.lit(1).cast("long").alias("_lines"),
+        )
+        .groupBy("file_id", "report_year")
+        .agg(*[F.sum(p).alias(p) for p in ("_spend", "_ids", "_lines")])
+    )
+    with_unit = per_file.join(current.select("file_id", "unit_code"), "file_id")
+    return (
+        with_unit.groupBy("unit_code", "report_year")
+        .agg(*[F.sum(p).alias(p) for p in ("_spend", "_ids", "_lines")])
+        .select(
+            "unit_code",
+            "report_year",
+            F.col("_lines").alias("lines"),
+            transaction_count(),
+            total_spend(),
+        )
+    )

@@ -369,3 +369,26 @@ FROM (SELECT *, lag(file_id) OVER (PARTITION BY path ORDER BY landed_at, file_id
 LEFT JOIN counts c ON c.file_id = f.file_id
 WHERE f.landed_at > {SINCE}"""
 )
+
+SPEND_BY_UNIT_YEAR_SQL = (
+    RAW_LAYERS.replace("SELECT file_id, path, report_year, parsed, landed_at,", "SELECT file_id, path, report_year, parsed, landed_at, unit_code,")
+    + """unit_lines AS (
+  SELECT c.unit_code, l.report_year, l.ExpenseID,
+         """ + line_total_sql(cost_sql("l.Cost"), decimal_sql("l.Quanitity")) + """ AS total_cost
+  FROM landed l JOIN cur c ON l.file_id = c.file_id
+)
+SELECT unit_code, report_year, count(*) AS lines, count(ExpenseID) AS transaction_count,
+       """ + TOTAL_SPEND + """ AS total_spend
+FROM unit_lines GROUP BY unit_code, report_year"""
+)
+LATE_CLAIMS_BY_YEAR_SQL = (
+    LAYERS
+    + f"""SELECT report_year,
+  count(*) FILTER (WHERE date IS NULL) AS undated_lines,
+  count(*) FILTER (WHERE year(date) = report_year) AS in_year_lines,
+  count(*) FILTER (WHERE year(date) < report_year) AS earlier_lines,
+  CAST(round(sum(total_cost) FILTER (WHERE year(date) < report_year), 2) AS DECIMAL(38,2)) AS earlier_spend,
+  count(*) FILTER (WHERE year(date) > report_year) AS later_lines,
+  CAST(round(sum(total_cost) FILTER (WHERE year(date) > report_year), 2) AS DECIMAL(38,2)) AS later_spend
+FROM silver GROUP BY report_year"""
+)

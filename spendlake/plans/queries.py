@@ -28,7 +28,7 @@ from spendlake.functions.dates import parse_date as parse_date_text
 from spendlake.functions.money import line_total, parse_cost as parse_cost_text, parse_quantity, quantity_as_int
 from spendlake.functions.text import clean_category
 from spendlake.operators import approx, quality, ranking, reports, spend
-from spendlake.operators.cleaning import clean_expenses as clean, out_of_year_expenses as out_of_year
+from spendlake.operators.cleaning import clean_expenses as clean, date_offsets_by_year, out_of_year_expenses as out_of_year
 from spendlake.plans import refresh, tables
 from spendlake.sources import landings
 from spendlake.sources.bronze import bronze_rows, every_landing, landed_lines, lines_of_landings
@@ -257,6 +257,19 @@ def monthly_spend_json(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_spend_json(_silver(spark, folder))
 
 
+def spend_by_unit_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, transactions and spend per business unit and report year."""
+    raw = _raw(spark, folder)
+    lines = landed_lines(raw).withColumn("ingestion_timestamp", F.lit(DEFAULT_LOAD_TS).cast("timestamp"))
+    return spend.spend_by_unit_year(clean(lines, keep=("file_id",)), landings.current_files(raw.files))
+
+
+def late_claims_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report year: undated, in-year, earlier-dated and later-dated
+    expenses, with the spend of those dated outside the year."""
+    return date_offsets_by_year(_silver(spark, folder))
+
+
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: whether category, vendor and month totals add up."""
     return refresh.gold_reconciliation(_silver(spark, folder))

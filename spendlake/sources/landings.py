@@ -25,10 +25,10 @@ def tag_source_file(files: DataFrame) -> DataFrame:
 def current_files(files: DataFrame) -> DataFrame:
     """One row per distinct path with the landing that currently counts.
 
-    Columns: path, file_id, report_year, landed_at, parsed, source_file,
-    landings (how many landings share the path).
+    Columns: path, file_id, report_year, landed_at, parsed, unit_code,
+    source_file, landings (how many landings share the path).
     """
-    latest = F.max(F.struct("landed_at", "file_id", "report_year", "parsed"))
+    latest = F.max(F.struct("landed_at", "file_id", "report_year", "parsed", "unit_code"))
     return (
         files.groupBy("path")
         .agg(latest.alias("cur"), F.count(F.lit(1)).alias("landings"))
@@ -38,6 +38,7 @@ def current_files(files: DataFrame) -> DataFrame:
             F.col("cur.report_year").alias("report_year"),
             F.col("cur.landed_at").alias("landed_at"),
             F.col("cur.parsed").alias("parsed"),
+            F.col("cur.unit_code").alias("unit_code"),
             file_name("path").alias("source_file"),
             "landings",
         )

@@ -112,7 +112,7 @@ class BronzeStream:
         if tables.table_exists(spark, name) and spark.table(name).where(F.col("batch_id") == batch_id).limit(1).count():
             return
         rows = batch.select(
-            "file_id", "path", "report_year", "landed_at", "parsed",
+            "file_id", "path", "report_year", "unit_code", "landed_at", "parsed",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.current_timestamp().alias("loaded_at"),
         )

@@ -56,6 +56,8 @@ CASES = [
     ("stream_spend_by_category_year", expected_sql.SPEND_BY_CATEGORY_YEAR_SQL),
     ("stream_spend_by_month", expected_sql.SPEND_BY_MONTH_IN_YEAR_SQL),
     ("stream_gold_combined_report", expected_sql.COMBINED_REPORT_SQL),
+    ("spend_by_unit_year", expected_sql.SPEND_BY_UNIT_YEAR_SQL),
+    ("late_claims_by_year", expected_sql.LATE_CLAIMS_BY_YEAR_SQL),
 ]
 
 
