@@ -6,7 +6,8 @@
   like the category.
 * monthly JSON: each year's monthly spend as one JSON text value.
 
-Each function accepts cleaned rows or a spend cube (see ``spend``).
+Each function accepts cleaned rows, a spend cube or shared rollups (see
+``spend``).
 """
 
 from __future__ import annotations
@@ -46,15 +47,13 @@ def same_name_vendor_spend(df: DataFrame) -> DataFrame:
     )
 
 
-def _attach_vendor_spend(categories: DataFrame, parts: DataFrame) -> DataFrame:
-    vendors = spend_by(parts.where(F.col("vendor").isNotNull()), ["report_year", "vendor"]).select(
+def _attach_vendor_spend(categories: DataFrame, parts) -> DataFrame:
+    vendors = spend_by(parts, ["report_year", "vendor"]).where(F.col("vendor").isNotNull()).select(
         F.col("report_year").alias("_v_year"),
         "vendor",
         F.col("total_spend").alias("total_spend_by_vendor"),
     )
-    cond = (categories["report_year"] == vendors["_v_year"]) & (
-        categories["category"] == vendors["vendor"]
-    )
+    cond = (F.col("report_year") == F.col("_v_year")) & (F.col("category") == F.col("vendor"))
     return categories.join(vendors, cond, "left").drop("_v_year", "vendor")
 
 
@@ -83,3 +82,8 @@ def year_report_with_monthly_json(df: DataFrame) -> DataFrame:
     """The per-year report with the year's monthly JSON on every row."""
     parts = as_partials(df)
     return year_report(parts).join(monthly_spend_json(parts), "report_year", "left")
+
+
+# Key sets each report rolls up, for computing them in one aggregation.
+YEAR_REPORT_SETS = [("report_year", "category"), ("report_year", "vendor")]
+YEAR_REPORT_JSON_SETS = [*YEAR_REPORT_SETS, ("report_year", "month")]

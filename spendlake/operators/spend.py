@@ -8,17 +8,18 @@ Every gold measure is a sum of per-row partials:
   which the exact mean unit cost is taken
 * ``_lines``: 1 per row
 
-Because partials add, the same :func:`rollup` serves both cleaned rows and a
-pre-aggregated cube of them: the gold job aggregates silver once by
-(report_year, category, vendor, month) and rolls every mart up from that
-much smaller cube instead of re-scanning silver per mart. Spark runs each
-rollup as a partial (map-side) then final hash aggregation, so a category or
-vendor holding a third of all rows is combined before the shuffle.
+Because partials add, the same :func:`rollup` serves cleaned rows, a
+pre-aggregated cube of them, and :class:`Rollups`: several rollups of the
+same rows computed by one grouping-sets aggregation (one scan, one shuffle).
+Jobs that need several rollups compute them together and keep the small
+result, instead of scanning silver once per rollup. Spark runs every
+aggregation as a partial (map-side) then final step, so a category or vendor
+holding a third of all rows is combined before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +46,68 @@ def spend_partials(silver: DataFrame) -> DataFrame:
     )
 
 
-def as_partials(df: DataFrame) -> DataFrame:
-    """Cleaned rows or an already aggregated cube, as partial rows."""
-    return df if "_spend" in df.columns else spend_partials(df)
+class Rollups:
+    """Several rollups of the same rows, from one grouping-sets aggregation.
 
+    ``table`` holds every requested key set's groups, told apart by the
+    grouping id; :meth:`get` returns the partials of one key set.
+    """
 
-def rollup(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def __init__(self, table: DataFrame, sets: Sequence[tuple[str, ...]], dims: Sequence[str]):
+        self.table = table
+        self.sets = [tuple(s) for s in sets]
+        self.dims = list(dims)
+
+    def _gid(self, key_set: tuple[str, ...]) -> int:
+        n = len(self.dims)
+        return sum(1 << (n - 1 - i) for i, d in enumerate(self.dims) if d not in key_set)
+
+    def get(self, keys: Sequence[str]) -> DataFrame:
+        covering = [s for s in self.sets if set(keys) <= set(s)]
+        if not covering:
+            raise KeyError(f"no rollup covers {list(keys)}; have {self.sets}")
+        best = min(covering, key=len)
+        rows = self.table.where(F.col("_gid") == self._gid(best)).select(*best, *PARTIALS)
+        if set(best) == set(keys):
+            return rows.select(*keys, *PARTIALS)
+        return rows.groupBy(*keys).agg(*[F.sum(p).alias(p) for p in PARTIALS])
+
+
+def as_partials(df):
+    """Cleaned rows, an aggregated cube or :class:`Rollups`, as partials."""
+    if isinstance(df, Rollups) or "_spend" in df.columns:
+        return df
+    return spend_partials(df)
+
+
+def rollup(df, keys: Sequence[str]) -> DataFrame:
     """Add the partials up by ``keys``; null keys form their own group."""
-    return as_partials(df).groupBy(*keys).agg(*[F.sum(p).alias(p) for p in PARTIALS])
+    parts = as_partials(df)
+    if isinstance(parts, Rollups):
+        return parts.get(keys)
+    return parts.groupBy(*keys).agg(*[F.sum(p).alias(p) for p in PARTIALS])
+
+
+def rollup_sets(
+    df: DataFrame,
+    sets: Sequence[Sequence[str]],
+    share: Callable[[DataFrame], DataFrame] | None = None,
+) -> Rollups:
+    """Compute several rollups in one aggregation with grouping sets.
+
+    ``share`` keeps the (small) result for its several uses, for example by
+    persisting it or writing it to the shared checkpoint folder; without it
+    every use would recompute the aggregation.
+    """
+    parts = as_partials(df)
+    dims = [d for d in DIMENSIONS if any(d in s for s in sets)]
+    grouping = [[F.col(k) for k in s] for s in sets]
+    table = parts.groupingSets(grouping, *[F.col(d) for d in dims]).agg(
+        *[F.sum(p).alias(p) for p in PARTIALS], F.grouping_id().alias("_gid")
+    )
+    if share is not None:
+        table = share(table)
+    return Rollups(table, [tuple(s) for s in sets], dims)
 
 
 def spend_cube(silver: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from spendlake.sources import landings
 from spendlake.sources.bronze import bronze_rows, every_landing, landed_lines, lines_of_landings
 from spendlake.sources.csv_text import csv_scan as scan_text
 from spendlake.sources.inference import infer_column_types
-from spendlake.session import scratch_path
+from spendlake.session import materialize, scratch_path
 from spendlake.sources.raw import RawTables, read_raw
 from spendlake.streaming import refresh as streams
 
@@ -68,6 +68,12 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return clean(_bronze(spark, folder))
 
 
+def _rollups(spark: SparkSession, folder: str, sets) -> spend.Rollups:
+    """Several rollups of the cleaned rows from one aggregation, written
+    once to the shared checkpoint folder for their several uses."""
+    return spend.rollup_sets(_silver(spark, folder), sets, lambda t: materialize(t, "rollups"))
+
+
 def _lake(spark: SparkSession) -> Lakehouse:
     return tables.ensure_databases(spark, Lakehouse.fresh())
 
@@ -249,7 +255,7 @@ def spend_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_name_vendor_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Spend of the vendor spelled like each category, per year."""
-    return reports.same_name_vendor_spend(_silver(spark, folder))
+    return reports.same_name_vendor_spend(_rollups(spark, folder, reports.YEAR_REPORT_SETS))
 
 
 def monthly_spend_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +278,7 @@ def late_claims_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: whether category, vendor and month totals add up."""
-    return refresh.gold_reconciliation(_silver(spark, folder))
+    return refresh.gold_reconciliation(_rollups(spark, folder, refresh.RECONCILIATION_SETS))
 
 
 def approx_distinct_vendors_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +347,7 @@ def gold_year_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_year_report_monthly_json(spark: SparkSession, folder: str) -> DataFrame:
     """Per-year report with the year's monthly spend JSON on every row."""
-    return reports.year_report_with_monthly_json(_silver(spark, folder))
+    return reports.year_report_with_monthly_json(_rollups(spark, folder, reports.YEAR_REPORT_JSON_SETS))
 
 
 def gold_marts(spark: SparkSession, folder: str) -> DataFrame:

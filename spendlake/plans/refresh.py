@@ -30,6 +30,7 @@ from spendlake.config import BRONZE_COLUMNS, SILVER_COLUMNS, Lakehouse
 from spendlake.operators import ranking, reports, spend
 from spendlake.operators.cleaning import clean_expenses
 from spendlake.plans import tables
+from spendlake.session import materialize
 from spendlake.sources.bronze import every_landing, landed_lines, lines_of_landings, with_load_time
 from spendlake.sources.landings import current_files
 from spendlake.sources.raw import RawTables
@@ -113,7 +114,7 @@ def read_silver(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return spark.table(lake.silver_table).select(*SILVER_COLUMNS)
 
 
-def gold_reconciliation(df: DataFrame) -> DataFrame:
+def gold_reconciliation(df) -> DataFrame:
     """Per report year: the year's total and the sums of its category,
     vendor and month totals, and whether all four agree."""
     parts = spend.as_partials(df)
@@ -142,8 +143,19 @@ def gold_reconciliation(df: DataFrame) -> DataFrame:
     )
 
 
-def gold_marts(cube: DataFrame) -> dict[str, DataFrame]:
-    """The five marts, each rolled up from the spend cube."""
+# Key sets of the five marts and of the reconciliation check.
+MART_SETS = [
+    ("report_year", "category"),
+    ("report_year", "vendor"),
+    ("report_year", "month"),
+    ("month",),
+    ("report_year",),
+]
+RECONCILIATION_SETS = [("report_year",), ("report_year", "category"), ("report_year", "vendor"), ("report_year", "month")]
+
+
+def gold_marts(cube) -> dict[str, DataFrame]:
+    """The five marts, each rolled up from shared rollups or a cube."""
     categories = spend.spend_by_category_year(cube)
     return {
         "gold_spend_by_category": categories,
@@ -154,7 +166,14 @@ def gold_marts(cube: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def check_reconciliation(cube: DataFrame) -> None:
+def _shared(df: DataFrame) -> DataFrame:
+    """Keep a small result for several uses as a written copy in the shared
+    checkpoint folder. (A cached copy is not enough: joining two rollups of
+    one cached aggregate makes Spark re-plan one side without the cache.)"""
+    return materialize(df, "rollups")
+
+
+def check_reconciliation(cube) -> None:
     bad = gold_reconciliation(cube).where(~F.col("consistent")).collect()
     if bad:
         raise ReconciliationError(f"gold totals do not add up for years {[r['report_year'] for r in bad]}")
@@ -165,15 +184,12 @@ def publish_marts(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None
     vendor and month totals add up to each year's total. Returns rows
     written per mart."""
     silver = read_silver(spark, lake) if silver is None else silver
-    cube = spend.spend_cube(silver).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        check_reconciliation(cube)
-        return {
-            mart: tables.overwrite_table(df, lake.mart_table(mart), lake.table_format)
-            for mart, df in gold_marts(cube).items()
-        }
-    finally:
-        cube.unpersist()
+    shared = spend.rollup_sets(silver, MART_SETS, _shared)
+    check_reconciliation(shared)
+    return {
+        mart: tables.overwrite_table(df, lake.mart_table(mart), lake.table_format)
+        for mart, df in gold_marts(shared).items()
+    }
 
 
 def publish_combined_report(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> int:
@@ -185,7 +201,8 @@ def publish_combined_report(spark: SparkSession, lake: Lakehouse, silver: DataFr
 def publish_year_reports(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> dict[int, int]:
     """Write one per-year report table per report year of silver."""
     silver = read_silver(spark, lake) if silver is None else silver
-    report = reports.year_report(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = spend.rollup_sets(silver, reports.YEAR_REPORT_SETS, _shared)
+    report = reports.year_report(shared).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         years = sorted(int(r[0]) for r in report.select("report_year").distinct().collect())
         return {
