@@ -392,3 +392,33 @@ LATE_CLAIMS_BY_YEAR_SQL = (
   CAST(round(sum(total_cost) FILTER (WHERE year(date) > report_year), 2) AS DECIMAL(38,2)) AS later_spend
 FROM silver GROUP BY report_year"""
 )
+
+TRIM_CATEGORY_SQL = (
+    "SELECT DISTINCT Category AS raw_category, trim(Category, ' ') AS trimmed "
+    "FROM expense_lines WHERE Category IS NOT NULL"
+)
+STRIP_CURRENCY_SQL = (
+    "SELECT DISTINCT Cost AS raw_cost, replace(replace(Cost, '$', ''), ',', '') AS stripped "
+    "FROM expense_lines WHERE Cost IS NOT NULL"
+)
+FILL_REMARKS_SQL = "SELECT DISTINCT Remarks AS raw_remarks, coalesce(Remarks, 'N/A') AS remarks FROM expense_lines"
+MONTH_KEY_SQL = LAYERS + f"SELECT DISTINCT date, {MONTH} AS month FROM silver"
+TRANSACTION_COUNT_SQL = LAYERS + "SELECT report_year, category, transaction_count FROM cat"
+AVG_COST_PER_ITEM_SQL = LAYERS + "SELECT report_year, category, avg_cost_per_item FROM cat"
+SORT_REPORT_SQL = (
+    LAYERS
+    + "SELECT * FROM combined ORDER BY report_year NULLS FIRST, category NULLS FIRST, top_category NULLS FIRST"
+)
+WRITE_AUDIT_SQL = (
+    LAYERS
+    + """SELECT 'bronze.expenses_' || CAST(c.report_year AS VARCHAR) AS table_name, count(b.report_year) AS rows_written
+FROM (SELECT DISTINCT CAST(report_year AS INTEGER) AS report_year FROM cur) c
+LEFT JOIN bronze b ON b.report_year = c.report_year GROUP BY c.report_year
+UNION ALL SELECT 'silver.expenses', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold.gold_spend_by_category', (SELECT count(*) FROM cat)
+UNION ALL SELECT 'gold.gold_spend_by_vendor', (SELECT count(*) FROM vendor_year)
+UNION ALL SELECT 'gold.gold_spend_by_month', (SELECT count(DISTINCT coalesce(month, '~')) FROM month_year)
+UNION ALL SELECT 'gold.gold_total_spend_by_year', (SELECT count(*) FROM year_total)
+UNION ALL SELECT 'gold.gold_top_spending_category', (SELECT count(*) FROM tops)
+UNION ALL SELECT 'gold.expense_summary', (SELECT count(*) FROM combined)"""
+)

@@ -21,11 +21,14 @@ from spendlake.config import (
     DEFAULT_LOAD_TS,
     DEFAULT_SINCE,
     MART_NAMES,
+    MISSING_REMARK,
     SILVER_COLUMNS,
     Lakehouse,
 )
 from spendlake.functions.dates import parse_date as parse_date_text
+from spendlake.functions.dates import month_key as month_key_of
 from spendlake.functions.money import line_total, parse_cost as parse_cost_text, parse_quantity, quantity_as_int
+from spendlake.functions.money import strip_currency as strip_currency_text
 from spendlake.functions.text import clean_category
 from spendlake.operators import approx, quality, ranking, reports, spend
 from spendlake.operators.cleaning import clean_expenses as clean, date_offsets_by_year, out_of_year_expenses as out_of_year
@@ -168,6 +171,52 @@ def line_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trim_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw category with edge U+0020 spaces removed (tabs and
+    non-breaking spaces stay)."""
+    return _distinct_text(spark, folder, "Category").select(
+        F.col("Category").alias("raw_category"), F.trim("Category").alias("trimmed")
+    )
+
+
+def strip_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw unit price with its '$' and ',' removed, as text."""
+    return _distinct_text(spark, folder, "Cost").select(
+        F.col("Cost").alias("raw_cost"), strip_currency_text("Cost").alias("stripped")
+    )
+
+
+def fill_remarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw remark, null included, with the remark silver keeps
+    ('N/A' for a missing one; a lone space stays)."""
+    return (
+        _raw(spark, folder)
+        .lines.select("Remarks")
+        .distinct()
+        .select(F.col("Remarks").alias("raw_remarks"), F.coalesce("Remarks", F.lit(MISSING_REMARK)).alias("remarks"))
+    )
+
+
+def month_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct cleaned expense date with its 'yyyy-MM' month."""
+    dates = _silver(spark, folder).select("date").distinct()
+    return dates.select("date", month_key_of("date").alias("month"))
+
+
+def transaction_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null expense numbers per report year and category, repeats counted."""
+    return spend.spend_by_category_year(_silver(spark, folder)).select(
+        "report_year", "category", "transaction_count"
+    )
+
+
+def avg_cost_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean unit cost per report year and category, not weighted by quantity."""
+    return spend.spend_by_category_year(_silver(spark, folder)).select(
+        "report_year", "category", "avg_cost_per_item"
+    )
+
+
 def clean_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned expense rows, one per bronze row."""
     return _silver(spark, folder)
@@ -329,6 +378,13 @@ def gold_combined_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(lake.combined_report_table).select(*reports.COMBINED_COLUMNS)
 
 
+def sort_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole combined report ordered by report year, category and top
+    category (nulls first): a distributed sort, no row limit."""
+    ordered = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
+    return combined_report_rows(spark, folder).orderBy(*ordered)
+
+
 def combined_report_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten combined-report rows by year, category, top category."""
     ordered = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
@@ -395,6 +451,18 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def write_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the full refresh and report every table it wrote with the rows
+    written, counted in the same pass as each write."""
+    lake = _lake(spark)
+    _, log = refresh.end_to_end_refresh(spark, _raw(spark, folder), lake, DEFAULT_LOAD_TS)
+    rows = [(f"bronze.expenses_{y}", int(n)) for y, n in sorted(log["bronze"].items())]
+    rows += [("silver.expenses", int(sum(log["silver"].values())))]
+    rows += [(f"gold.{m}", int(n)) for m, n in sorted(log["marts"].items())]
+    rows += [("gold.expense_summary", int(log["combined"]))]
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per report year in bronze, silver and the combined report."""
     bronze = _bronze(spark, folder)

@@ -58,6 +58,14 @@ CASES = [
     ("stream_gold_combined_report", expected_sql.COMBINED_REPORT_SQL),
     ("spend_by_unit_year", expected_sql.SPEND_BY_UNIT_YEAR_SQL),
     ("late_claims_by_year", expected_sql.LATE_CLAIMS_BY_YEAR_SQL),
+    ("trim_category", expected_sql.TRIM_CATEGORY_SQL),
+    ("strip_currency", expected_sql.STRIP_CURRENCY_SQL),
+    ("fill_remarks", expected_sql.FILL_REMARKS_SQL),
+    ("month_key", expected_sql.MONTH_KEY_SQL),
+    ("transaction_count", expected_sql.TRANSACTION_COUNT_SQL),
+    ("avg_cost_per_item", expected_sql.AVG_COST_PER_ITEM_SQL),
+    ("sort_report", expected_sql.SORT_REPORT_SQL),
+    ("write_audit", expected_sql.WRITE_AUDIT_SQL),
 ]
 
 
