@@ -199,20 +199,14 @@ def publish_combined_report(spark: SparkSession, lake: Lakehouse, silver: DataFr
 
 
 def publish_year_reports(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> dict[int, int]:
-    """Write one per-year report table per report year of silver."""
+    """Write one per-year report table per report year of silver, from one
+    partitioned write of the report."""
     silver = read_silver(spark, lake) if silver is None else silver
     shared = spend.rollup_sets(silver, reports.YEAR_REPORT_SETS, _shared)
-    report = reports.year_report(shared).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        years = sorted(int(r[0]) for r in report.select("report_year").distinct().collect())
-        return {
-            y: tables.overwrite_table(
-                report.where(F.col("report_year") == y), lake.year_report_table(y), lake.table_format
-            )
-            for y in years
-        }
-    finally:
-        report.unpersist()
+    years = sorted(int(r[0]) for r in shared.get(["report_year"]).select("report_year").distinct().collect())
+    names = {y: lake.year_report_table(y) for y in years}
+    root = f"{tables.database_location(spark, lake.gold_db)}/year_report_loads"
+    return tables.publish_by_key(spark, reports.year_report(shared), "report_year", names, root, lake.table_format)
 
 
 def end_to_end_refresh(
