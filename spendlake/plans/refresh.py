@@ -179,12 +179,18 @@ def check_reconciliation(cube) -> None:
         raise ReconciliationError(f"gold totals do not add up for years {[r['report_year'] for r in bad]}")
 
 
-def publish_marts(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> dict[str, int]:
-    """Write the five gold marts from silver, after checking that category,
-    vendor and month totals add up to each year's total. Returns rows
-    written per mart."""
+def mart_rollups(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> spend.Rollups:
+    """Every rollup the marts, the reconciliation check and the combined
+    report need, from one aggregation of silver, kept for their uses."""
     silver = read_silver(spark, lake) if silver is None else silver
-    shared = spend.rollup_sets(silver, MART_SETS, _shared)
+    return spend.rollup_sets(silver, MART_SETS, _shared)
+
+
+def publish_marts(spark: SparkSession, lake: Lakehouse, silver=None) -> dict[str, int]:
+    """Write the five gold marts from silver (or from :func:`mart_rollups`),
+    after checking that category, vendor and month totals add up to each
+    year's total. Returns rows written per mart."""
+    shared = silver if isinstance(silver, spend.Rollups) else mart_rollups(spark, lake, silver)
     check_reconciliation(shared)
     return {
         mart: tables.overwrite_table(df, lake.mart_table(mart), lake.table_format)
@@ -192,8 +198,9 @@ def publish_marts(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None
     }
 
 
-def publish_combined_report(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> int:
-    """Write the combined category report; returns rows written."""
+def publish_combined_report(spark: SparkSession, lake: Lakehouse, silver=None) -> int:
+    """Write the combined category report from silver or shared rollups;
+    returns rows written."""
     silver = read_silver(spark, lake) if silver is None else silver
     return tables.overwrite_table(reports.combined_report(silver), lake.combined_report_table, lake.table_format)
 
@@ -220,8 +227,9 @@ def end_to_end_refresh(
     log: dict[str, object] = {}
     log["bronze"] = load_bronze(spark, raw, lake, load_ts)
     log["silver"] = refresh_silver(spark, lake)
-    log["marts"] = publish_marts(spark, lake)
-    log["combined"] = publish_combined_report(spark, lake)
+    shared = mart_rollups(spark, lake)
+    log["marts"] = publish_marts(spark, lake, shared)
+    log["combined"] = publish_combined_report(spark, lake, shared)
     return spark.table(lake.combined_report_table).select(*reports.COMBINED_COLUMNS), log
 
 
