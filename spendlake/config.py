@@ -34,6 +34,11 @@ LINEAGE_FIELDS = ("source_file", "report_year", "ingestion_timestamp")
 
 BRONZE_COLUMNS = RAW_FIELDS + LINEAGE_FIELDS
 
+# Bronze column types: the raw fields stay text.
+BRONZE_DDL = ", ".join(f"{c} string" for c in RAW_FIELDS + ("source_file",)) + (
+    ", report_year int, ingestion_timestamp timestamp"
+)
+
 # Cleaned expense layout, in stored order.
 SILVER_COLUMNS = (
     "expenseid",

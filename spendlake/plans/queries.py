@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spendlake.config import (
     BRONZE_COLUMNS,
+    BRONZE_DDL,
     DEFAULT_LOAD_TS,
     DEFAULT_SINCE,
     MART_NAMES,
@@ -418,15 +419,9 @@ def gold_marts(spark: SparkSession, folder: str) -> DataFrame:
 # --- stored layers and jobs --------------------------------------------------
 
 
-BRONZE_SCHEMA = (
-    "ExpenseID string, Items string, Category string, Cost string, Quanitity string, Date string, "
-    "Remarks string, Vendor string, source_file string, report_year int, ingestion_timestamp timestamp"
-)
-
-
 def _stored_bronze(spark: SparkSession, lake: Lakehouse, years) -> DataFrame:
     if not years:
-        return spark.createDataFrame([], BRONZE_SCHEMA)
+        return spark.createDataFrame([], BRONZE_DDL)
     return refresh.bronze_union(spark, lake, years)
 
 

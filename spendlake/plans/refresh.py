@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.config import BRONZE_COLUMNS, SILVER_COLUMNS, Lakehouse
+from spendlake.config import BRONZE_COLUMNS, BRONZE_DDL, SILVER_COLUMNS, Lakehouse
 from spendlake.operators import ranking, reports, spend
 from spendlake.operators.cleaning import clean_expenses
 from spendlake.plans import tables
@@ -98,9 +98,10 @@ def refresh_silver(spark: SparkSession, lake: Lakehouse) -> dict[int, int]:
     replacing its content. Returns silver rows per year after checking they
     equal bronze rows per year (both counted without re-reading silver)."""
     years = stored_bronze_years(spark, lake)
-    if not years:
-        raise ValueError(f"no bronze tables in {lake.bronze_db}")
-    bronze = bronze_union(spark, lake, years)
+    if years:
+        bronze = bronze_union(spark, lake, years)
+    else:
+        bronze = spark.createDataFrame([], BRONZE_DDL)
     bronze_counts = _counts_by_year(bronze)
     observed, obs = tables.counts_by_value(clean_expenses(bronze), "report_year", years)
     tables.overwrite_table(observed, lake.silver_table, lake.table_format, ["report_year"])
