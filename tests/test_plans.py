@@ -57,3 +57,27 @@ def test_year_filter_prunes_silver_partitions(spark, small_dir):
     one_year = spend.spend_by_category(refresh.read_silver(spark, lake), 2024)
     text = plan(one_year)
     assert "PartitionFilters: [isnotnull(report_year" in text and "(report_year#" in text
+
+
+def test_shuffle_join_path_gives_the_same_rows(spark, small_dir):
+    """With broadcasting off (a manifest too large to broadcast), the
+    manifest joins fall back to shuffle joins and the rows do not change."""
+    from collections import Counter
+
+    raw = read_raw(spark, small_dir)
+    before = Counter(tuple(r) for r in reports.combined_report(clean_expenses(bronze_rows(raw, DEFAULT_LOAD_TS))).collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    old_aqe = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        silver = clean_expenses(bronze_rows(raw, DEFAULT_LOAD_TS))
+        assert "SortMergeJoin" in plan(silver)
+        after = Counter(tuple(r) for r in reports.combined_report(silver).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        if old_aqe is None:
+            spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        else:
+            spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
+    assert after == before
