@@ -7,11 +7,14 @@
 * :func:`refresh_silver` cleans the bronze tables of all years into one
   silver table partitioned by report year and checks silver rows equal
   bronze rows per year.
-* :func:`publish_marts` aggregates silver once into a spend cube and writes
-  the five marts from it; :func:`publish_combined_report` and
-  :func:`publish_year_reports` write the category reports.
-* :func:`end_to_end_refresh` runs the three in order, each step reading what
-  the one before stored, so a failed step leaves earlier tables complete.
+* :func:`mart_rollups` computes every rollup the gold tables need in one
+  grouping-sets aggregation of silver and keeps the small result;
+  :func:`publish_marts` checks that the totals reconcile and writes the five
+  marts from it, :func:`publish_combined_report` the combined report, and
+  :func:`publish_year_reports` one report per year (one partitioned write).
+* :func:`end_to_end_refresh` runs bronze, silver and gold in order, each
+  step reading what the one before stored, so a failed step leaves earlier
+  tables complete.
 * :func:`reload_report_year` and :func:`incremental_file_ingest` replace
   only the report years whose files changed.
 """
