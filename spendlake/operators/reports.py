@@ -12,10 +12,11 @@ Each function accepts cleaned rows, a spend cube or shared rollups (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.operators.ranking import with_top_categories
+from spendlake.functions.money import cents
 from spendlake.operators.spend import as_partials, spend_by, spend_by_category_year
 
 MEASURES = ["total_spend", "transaction_count", "avg_cost_per_item"]
@@ -87,3 +88,39 @@ def year_report_with_monthly_json(df: DataFrame) -> DataFrame:
 # Key sets each report rolls up, for computing them in one aggregation.
 YEAR_REPORT_SETS = [("report_year", "category"), ("report_year", "vendor")]
 YEAR_REPORT_JSON_SETS = [*YEAR_REPORT_SETS, ("report_year", "month")]
+
+VENDOR_CONCENTRATION_SETS = [("report_year",), ("report_year", "vendor")]
+
+# Vendor counts whose combined spend the concentration report shows.
+TOP_VENDOR_COUNTS = (1, 5, 10)
+
+
+def vendor_concentration(df) -> DataFrame:
+    """Per report year: named vendors, total spend, and the spend held by the
+    year's largest 1, 5 and 10 vendors (exact names; null vendor excluded
+    from the ranking but its spend is in the total).
+
+    Only the top vendors per year are needed, so the filter on the row
+    number lets Spark keep each task's local top ones before the shuffle.
+    """
+    parts = as_partials(df)
+    vendors = spend_by(parts, ["report_year", "vendor"]).where(F.col("vendor").isNotNull())
+    largest = Window.partitionBy("report_year").orderBy(F.col("total_spend").desc_nulls_last(), F.col("vendor"))
+    top = (
+        vendors.withColumn("_n", F.row_number().over(largest))
+        .where(F.col("_n") <= max(TOP_VENDOR_COUNTS))
+        .groupBy("report_year")
+        .agg(*[cents(F.sum(F.when(F.col("_n") <= k, F.col("total_spend")))).alias(f"top{k}_spend") for k in TOP_VENDOR_COUNTS])
+    )
+    counts = vendors.groupBy("report_year").agg(F.count(F.lit(1)).alias("vendors"))
+    years = spend_by(parts, ["report_year"])
+    return (
+        years.join(counts, "report_year", "left")
+        .join(top, "report_year", "left")
+        .select(
+            "report_year",
+            F.coalesce("vendors", F.lit(0)).cast("bigint").alias("vendors"),
+            "total_spend",
+            *[f"top{k}_spend" for k in TOP_VENDOR_COUNTS],
+        )
+    )

@@ -422,3 +422,22 @@ UNION ALL SELECT 'gold.gold_total_spend_by_year', (SELECT count(*) FROM year_tot
 UNION ALL SELECT 'gold.gold_top_spending_category', (SELECT count(*) FROM tops)
 UNION ALL SELECT 'gold.expense_summary', (SELECT count(*) FROM combined)"""
 )
+
+VENDOR_CONCENTRATION_BY_YEAR_SQL = (
+    LAYERS
+    + """SELECT y.report_year, coalesce(c.vendors, 0) AS vendors, y.total_spend,
+       t.top1_spend, t.top5_spend, t.top10_spend
+FROM year_total y
+LEFT JOIN (SELECT report_year, count(*) AS vendors FROM vendor_year WHERE vendor IS NOT NULL GROUP BY 1) c
+  USING (report_year)
+LEFT JOIN (
+  SELECT report_year,
+         CAST(round(sum(total_spend) FILTER (WHERE n <= 1), 2) AS DECIMAL(38,2)) AS top1_spend,
+         CAST(round(sum(total_spend) FILTER (WHERE n <= 5), 2) AS DECIMAL(38,2)) AS top5_spend,
+         CAST(round(sum(total_spend) FILTER (WHERE n <= 10), 2) AS DECIMAL(38,2)) AS top10_spend
+  FROM (SELECT report_year, total_spend,
+               row_number() OVER (PARTITION BY report_year ORDER BY total_spend DESC NULLS LAST, vendor) AS n
+        FROM vendor_year WHERE vendor IS NOT NULL)
+  GROUP BY 1
+) t USING (report_year)"""
+)

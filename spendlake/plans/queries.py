@@ -320,6 +320,11 @@ def spend_by_unit_year(spark: SparkSession, folder: str) -> DataFrame:
     return spend.spend_by_unit_year(clean(lines, keep=("file_id",)), landings.current_files(raw.files))
 
 
+def vendor_concentration_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report year: how much of the spend its largest vendors hold."""
+    return reports.vendor_concentration(_rollups(spark, folder, reports.VENDOR_CONCENTRATION_SETS))
+
+
 def late_claims_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per report year: undated, in-year, earlier-dated and later-dated
     expenses, with the spend of those dated outside the year."""

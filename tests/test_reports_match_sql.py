@@ -58,6 +58,7 @@ CASES = [
     ("stream_gold_combined_report", expected_sql.COMBINED_REPORT_SQL),
     ("spend_by_unit_year", expected_sql.SPEND_BY_UNIT_YEAR_SQL),
     ("late_claims_by_year", expected_sql.LATE_CLAIMS_BY_YEAR_SQL),
+    ("vendor_concentration_by_year", expected_sql.VENDOR_CONCENTRATION_BY_YEAR_SQL),
     ("trim_category", expected_sql.TRIM_CATEGORY_SQL),
     ("strip_currency", expected_sql.STRIP_CURRENCY_SQL),
     ("fill_remarks", expected_sql.FILL_REMARKS_SQL),
