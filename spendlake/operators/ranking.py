@@ -40,20 +40,29 @@ def global_spend_rank(totals: DataFrame, ranges: int = RANK_RANGES) -> DataFrame
     last, ties sharing a rank), computed in parallel.
 
     The totals are first materialized (they are one row per group), then
-    cut into value ranges at approximate quantiles. Equal totals
+    cut into value ranges at approximate quantiles; the range of every row
+    is written once, so both uses of it agree. Equal totals
     always fall in the same range, so a row's rank is the number of rows in
     higher ranges plus its rank within its range. Only the per-range counts
     (at most ``ranges`` + 1 rows) are gathered in one place.
     """
     totals = materialize(totals)
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = totals.agg(F.percentile_approx("total_spend", probs, 10000)).scalar()
     value = F.col("total_spend")
-    below = F.size(F.filter(F.col("_cuts"), lambda c: c < value))
-    ranged = (
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = totals.agg(F.percentile_approx("total_spend", probs, 10000)).scalar()
+        below = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < value)), F.lit(0))
+    else:
+        cuts = F.lit(None)
+        below = F.lit(0)
+    # The cut points of an approximate quantile depend on the order in which
+    # partial sketches merge, so ranges are assigned once and written before
+    # their two uses (the per-range counts and the ranked rows).
+    ranged = materialize(
         totals.withColumn("_cuts", cuts)
         .withColumn("_range", F.when(value.isNull(), F.lit(-1)).otherwise(below))
-        .drop("_cuts")
+        .drop("_cuts"),
+        "ranged",
     )
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # Ranges in descending order of value; the null range (-1) comes last.

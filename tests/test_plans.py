@@ -81,3 +81,10 @@ def test_shuffle_join_path_gives_the_same_rows(spark, small_dir):
         else:
             spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
     assert after == before
+
+
+def test_top_k_filters_run_before_the_shuffle(silver):
+    from spendlake.operators import ranking
+
+    assert "WindowGroupLimit" in plan(reports.vendor_concentration(silver))
+    assert "WindowGroupLimit" in plan(ranking.top_category_by_year(spend.spend_by_category_year(silver)))
