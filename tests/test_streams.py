@@ -91,3 +91,16 @@ def test_replayed_batch_registers_once(spark):
     assert bag(spark.table(lake.bronze_table(2024)), ["Items", "Cost"]) == Counter(
         {("Cab", "$9.50"): 1, ("Desk", "$20.00"): 1}
     )
+
+
+def test_stream_queries_match_batch_on_real_tables(spark, small_dir):
+    from spendlake.plans import queries
+
+    raw_cols = RAW_ONLY
+    assert bag(queries.stream_bronze_ingest(spark, small_dir), raw_cols) == bag(
+        queries.bronze_ingest(spark, small_dir), raw_cols
+    )
+    silver_cols = [c for c in queries.SILVER_COLUMNS if c != "ingestion_timestamp"]
+    assert bag(queries.stream_silver_clean(spark, small_dir), silver_cols) == bag(
+        queries.clean_expenses(spark, small_dir), silver_cols
+    )
