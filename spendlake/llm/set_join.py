@@ -32,6 +32,7 @@ from spendlake.session import materialize
 
 MAX_ORDERED = 1 << 20
 FREQUENT = 32
+MAX_BROADCAST_ROWS = 2_000_000  # of two numbers each
 
 
 def shingle_links(
@@ -242,7 +243,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, p
     """The pairs whose whole sets reach the threshold."""
     pairs = materialize(pairs, "shingle-pairs")
     members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(members, "set_key")
+    wanted = materialize(nodes.join(members, "set_key").withColumnRenamed("set_key", "wanted"), "shingle-members")
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
 
     def prepare():
         hasher = WordHasher()
@@ -251,12 +254,15 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, p
             sets = [shingles(hasher.words(t), size) for t in batch]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
-            return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
+            keys = pa.array([_set_key(s) for s in sets], pa.int64())
+            return [keys, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
 
         return compute
 
-    sets = annotate(texts.join(wanted, "doc_id"), "text", "tokens array<long>", prepare, keep=["set_key"])
-    sets = materialize(sets.dropDuplicates(["set_key"]), "shingle-members")
+    sets = annotate(
+        texts.join(wanted, "doc_id"), "text", "set_key long, tokens array<long>", prepare, keep=["wanted"]
+    )
+    sets = materialize(sets.where("set_key = wanted").drop("wanted"), "shingle-members")
     of_a = sets.select(F.col("set_key").alias("a"), F.col("tokens").alias("tokens_a"))
     of_b = sets.select(F.col("set_key").alias("b"), F.col("tokens").alias("tokens_b"))
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
