@@ -32,8 +32,9 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the kept hashes of two fingerprints that both have, 0 to 1."""
-    common, union = F.size(F.array_intersect(a["hash"], b["hash"])), F.size(F.array_union(a["hash"], b["hash"]))
+    """Share of the kept hashes of two fingerprints that both have, 0 to 1.
+    Takes the hashes alone (``fingerprint(text)["hash"]``)."""
+    common, union = F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))
     return F.when(union == 0, F.lit(1.0)).otherwise(common / union)
 
 
