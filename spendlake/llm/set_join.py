@@ -9,8 +9,8 @@ thousands of copies costs links to one of its members instead of all pairs.
 1. Documents with equal sets are one node, named by a hash of the set.
 2. Each node is indexed under its prefix: the first tokens of an order with
    frequent shingles last. Linked sets share a token of their prefixes.
-3. Each node is compared with the first node of its index lists that shares
-   most of its prefix; verified links join nodes into components.
+3. Each node is compared with one other: the most central node of its index
+   lists. Verified links join nodes into components.
 4. Only index lists that still hold several components are joined, between
    components, block by block of similar set sizes; positions bound the
    overlap, and the remaining pairs are verified on the whole sets.
@@ -175,18 +175,23 @@ def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFr
     )
     of_list = Window.partitionBy("shingle")
     return (
-        index.withColumn("head", F.min("set_key").over(of_list))
-        .withColumn("tail", F.max("set_key").over(of_list))
-        .where("head != tail")
-        .drop("tail")
+        index.withColumn("least", F.min("set_key").over(of_list))
+        .withColumn("most", F.max("set_key").over(of_list))
+        .where("least != most")
+        .drop("least", "most")
     )
 
 
 def _closest_in_lists(index: DataFrame, percent: int) -> DataFrame:
-    """For each set, the head of its index lists that it meets most often,
-    if that is in two fifths of its prefix at least."""
+    """For each set, the head of its index lists that it meets most often, if
+    that is in two fifths of its prefix at least. The head of a list is the
+    set that shares the largest part of its own prefix: of the edited copies
+    of a text, the one closest to all others."""
+    shared = index.groupBy("set_key").agg((F.count("*") / F.first("n")).alias("shared"))
+    ranked = index.join(shared, "set_key")
+    heads = ranked.groupBy("shingle").agg(F.max(F.struct("shared", "set_key")).getField("set_key").alias("head"))
     met = (
-        index.where("set_key != head").groupBy("set_key", "head")
+        index.join(heads, "shingle").where("set_key != head").groupBy("set_key", "head")
         .agg(F.count("*").alias("met"), F.first("n").alias("n"))
         .where(F.col("met") * 250 >= (100 - percent) * F.col("n"))
     )
@@ -198,7 +203,7 @@ def _closest_in_lists(index: DataFrame, percent: int) -> DataFrame:
 def _pairs_between(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different components that may still link."""
     entries = (
-        index.drop("head").distinct().join(groups, F.col("set_key") == F.col("node"), "left")
+        index.distinct().join(groups, F.col("set_key") == F.col("node"), "left")
         .select("shingle", "set_key", "n", "position", F.coalesce("root", "set_key").alias("root"))
     )
     sizes = entries.groupBy("shingle", "root").agg(F.count("*").alias("held"))
