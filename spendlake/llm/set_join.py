@@ -9,8 +9,9 @@ thousands of copies costs links to one of its members instead of all pairs.
 1. Documents with equal sets are one node, named by a hash of the set.
 2. Each node is indexed under its prefix: the first tokens of an order with
    frequent shingles last. Linked sets share a token of their prefixes.
-3. Each node is compared with one other: the most central node of its index
-   lists. Verified links join nodes into components.
+3. Each node is compared with one other, the most central node of its index
+   lists, and where that fails with the next ones (``ROUNDS`` in all). Verified
+   links join nodes into components.
 4. Only index lists that still hold several components are joined, between
    components, block by block of similar set sizes; positions bound the
    overlap, and the remaining pairs are verified on the whole sets.
@@ -32,6 +33,7 @@ from spendlake.session import materialize
 
 MAX_ORDERED = 1 << 20
 FREQUENT = 32
+ROUNDS = 3
 MAX_BROADCAST_ROWS = 2_000_000  # of two numbers each
 
 
@@ -52,10 +54,16 @@ def shingle_links(
 
     nodes = summary.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     nodes = materialize(nodes, "shingle-nodes")
-    near = _verified(_closest_in_lists(index, percent), nodes, texts, shingle_words, percent)
-    near = materialize(near, "shingle-links")
-    groups = connected_components(near)
-    rest = _verified(_pairs_between(index, groups, percent), nodes, texts, shingle_words, percent)
+    near = groups = used = None
+    for _ in range(ROUNDS):
+        pairs = materialize(_closest_in_lists(index, percent, groups, used), "shingle-pairs")
+        heads = pairs.select(F.col("b").alias("set_key")).distinct()
+        used = heads if used is None else used.union(heads)
+        linked = materialize(_verified(pairs, nodes, texts, shingle_words, percent), "shingle-links")
+        near = linked if near is None else near.union(linked)
+        groups = connected_components(near)
+    pairs = materialize(_pairs_between(index, groups, percent), "shingle-pairs")
+    rest = _verified(pairs, nodes, texts, shingle_words, percent)
     rest = materialize(rest, "shingle-links")
     if not rest.isEmpty():
         groups = connected_components(near.union(rest))
@@ -182,20 +190,33 @@ def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFr
     )
 
 
-def _closest_in_lists(index: DataFrame, percent: int) -> DataFrame:
+def _closest_in_lists(
+    index: DataFrame, percent: int, groups: DataFrame | None, used: DataFrame | None
+) -> DataFrame:
     """For each set, the head of its index lists that it meets most often, if
-    that is in two fifths of its prefix at least. The head of a list is the
-    set that shares the largest part of its own prefix: of the edited copies
-    of a text, the one closest to all others."""
+    that is in two fifths of its prefix at least and not in its component yet.
+    The head of a list is the set that shares the largest part of its own
+    prefix: of the edited copies of a text, the one closest to all others.
+    Sets that were heads before (``used``) are passed over."""
     shared = index.groupBy("set_key").agg((F.count("*") / F.first("n")).alias("shared"))
-    ranked = index.join(shared, "set_key")
-    heads = ranked.groupBy("shingle").agg(F.max(F.struct("shared", "set_key")).getField("set_key").alias("head"))
+    if groups is None:
+        shared = shared.withColumn("root", F.col("set_key"))
+    else:
+        shared = shared.join(groups, F.col("set_key") == F.col("node"), "left").select(
+            "set_key", "shared", F.coalesce("root", "set_key").alias("root")
+        )
+    able = shared if used is None else shared.join(used, "set_key", "left_anti")
+    heads = index.select("shingle", "set_key").join(able, "set_key").groupBy("shingle").agg(
+        F.max(F.struct("shared", "set_key", "root")).alias("head")
+    )
     met = (
-        index.join(heads, "shingle").where("set_key != head").groupBy("set_key", "head")
+        index.join(heads, "shingle").join(shared.select("set_key", "root"), "set_key")
+        .where("set_key != head.set_key and root != head.root")
+        .groupBy("set_key", F.col("head.set_key").alias("other"))
         .agg(F.count("*").alias("met"), F.first("n").alias("n"))
         .where(F.col("met") * 250 >= (100 - percent) * F.col("n"))
     )
-    return met.groupBy("set_key").agg(F.max_by("head", F.struct("met", "head")).alias("other")).select(
+    return met.groupBy("set_key").agg(F.max_by("other", F.struct("met", "other")).alias("other")).select(
         F.col("set_key").alias("a"), F.col("other").alias("b")
     )
 
@@ -246,7 +267,6 @@ def _pairs_between(index: DataFrame, groups: DataFrame, percent: int) -> DataFra
 
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
-    pairs = materialize(pairs, "shingle-pairs")
     members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     wanted = materialize(nodes.join(members, "set_key").withColumnRenamed("set_key", "wanted"), "shingle-members")
     if wanted.count() <= MAX_BROADCAST_ROWS:
