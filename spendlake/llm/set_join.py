@@ -54,16 +54,18 @@ def shingle_links(
 
     nodes = summary.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     nodes = materialize(nodes, "shingle-nodes")
-    near = groups = used = None
+    near = groups = used = pivots = None
     for _ in range(ROUNDS):
         pairs = materialize(_closest_in_lists(index, percent, groups, used), "shingle-pairs")
         heads = pairs.select(F.col("b").alias("set_key")).distinct()
         used = heads if used is None else used.union(heads)
-        linked = materialize(_verified(pairs, nodes, texts, shingle_words, percent), "shingle-links")
+        compared = materialize(_compared(pairs, nodes, texts, shingle_words, percent), "shingle-links")
+        linked = compared.where("linked").select("a", "b")
         near = linked if near is None else near.union(linked)
+        pivots = compared if pivots is None else pivots.union(compared)
         groups = connected_components(near)
-    pairs = materialize(_pairs_between(index, groups, percent), "shingle-pairs")
-    rest = _verified(pairs, nodes, texts, shingle_words, percent)
+    pairs = materialize(_pairs_between(index, groups, _pivots(pivots), percent), "shingle-pairs")
+    rest = _compared(pairs, nodes, texts, shingle_words, percent).where("linked").select("a", "b")
     rest = materialize(rest, "shingle-links")
     if not rest.isEmpty():
         groups = connected_components(near.union(rest))
@@ -221,11 +223,23 @@ def _closest_in_lists(
     )
 
 
-def _pairs_between(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different components that may still link."""
+def _pivots(compared: DataFrame) -> DataFrame:
+    """For each set that was compared or compared with: the closest such set
+    (a head is its own) and its Jaccard distance."""
+    own = compared.select(F.col("b").alias("near_key"), F.col("b").alias("pivot"), F.lit(0.0).alias("away"))
+    return compared.select("a", "b", "distance").union(own).toDF("near_key", "pivot", "away").groupBy("near_key").agg(
+        F.min(F.struct("away", "pivot")).alias("near")
+    ).select("near_key", "near.pivot", "near.away")
+
+
+def _pairs_between(index: DataFrame, groups: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets from different components that may still link. Two sets
+    compared with the same third one can only link if their distances from it
+    differ by no more than the distance of linked sets."""
     entries = (
         index.distinct().join(groups, F.col("set_key") == F.col("node"), "left")
-        .select("shingle", "set_key", "n", "position", F.coalesce("root", "set_key").alias("root"))
+        .join(pivots, F.col("set_key") == F.col("near_key"), "left")
+        .select("shingle", "set_key", "n", "position", "pivot", "away", F.coalesce("root", "set_key").alias("root"))
     )
     sizes = entries.groupBy("shingle", "root").agg(F.count("*").alias("held"))
     lists = sizes.groupBy("shingle").agg(
@@ -245,11 +259,14 @@ def _pairs_between(index: DataFrame, groups: DataFrame, percent: int) -> DataFra
     left = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
     total = F.col("a.n") + F.col("b.n")
     reachable = (100 + percent) * (least + left) >= percent * total
+    apart = (F.col("a.pivot") == F.col("b.pivot")) & (
+        F.abs(F.col("a.away") - F.col("b.away")) > 1 - percent / 100 + 1e-9
+    )
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.set_key") < F.col("b.set_key"))
     met = a.join(
         b,
         (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.block") == F.col("b.block"))
-        & (F.col("a.root") != F.col("b.root")) & once & reachable,
+        & (F.col("a.root") != F.col("b.root")) & once & reachable & ~F.coalesce(apart, F.lit(False)),
     ).select(
         F.least("a.set_key", "b.set_key").alias("a"),
         F.greatest("a.set_key", "b.set_key").alias("b"),
@@ -265,8 +282,9 @@ def _pairs_between(index: DataFrame, groups: DataFrame, percent: int) -> DataFra
     )
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs with the Jaccard distance of their whole sets, and whether
+    they reach the threshold."""
     members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     wanted = materialize(nodes.join(members, "set_key").withColumnRenamed("set_key", "wanted"), "shingle-members")
     if wanted.count() <= MAX_BROADCAST_ROWS:
@@ -294,8 +312,10 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, p
     total = F.size("tokens_a") + F.size("tokens_b")
     return (
         pairs.join(of_a, "a").join(of_b, "b")
-        .where((100 + percent) * common >= percent * total)
-        .select("a", "b")
+        .select(
+            "a", "b", (1 - common / (total - common)).alias("distance"),
+            ((100 + percent) * common >= percent * total).alias("linked"),
+        )
     )
 
 
