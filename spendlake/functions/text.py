@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 # One CSV field after a leading comma: either a quoted field that ends at the
 # next comma or at the end of the line (doubled quotes inside), or any run of
 # non-comma characters. Matching against "," + line makes every match
-# non-empty, so empty fields are never skipped.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# non-empty, so empty fields are never skipped. The quantifiers inside quotes are
+# possessive: they never step back, so a field of any length needs no stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 # A whole token that is a well-formed quoted field.
-QUOTED_FIELD_PATTERN = r'^"(?:[^"]|"")*"$'
+QUOTED_FIELD_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def _col(c: Column | str) -> Column:
@@ -23,13 +24,19 @@ def clean_category(text: Column | str) -> Column:
     """Strip edge U+0020 spaces, then upper-case the first letter of each
     word and lower-case the rest; a word starts at the beginning or after a
     space, so 'food/drink' gives 'Food/drink' and a leading tab stays."""
-    return F.initcap(F.trim(_col(text)))
+    return F.initcap(_plain_sigma(F.trim(_col(text))))
+
+
+def _plain_sigma(text: Column) -> Column:
+    """Capital sigma as the small letter it has inside a word, so that letter
+    case changes go letter by letter, at the end of a word too."""
+    return F.translate(text, "\u03a3", "\u03c3")
 
 
 def vendor_key(text: Column | str) -> Column:
     """Vendor name with edge spaces removed and letters lower-cased, used to
     find spellings of one supplier that differ only in case or padding."""
-    return F.lower(F.trim(_col(text)))
+    return F.lower(F.translate(F.trim(_col(text)), "\u03a3\u0130", "\u03c3i"))
 
 
 def csv_tokens(line: Column | str) -> Column:

@@ -31,7 +31,7 @@ from spendlake.functions.dates import month_key as month_key_of
 from spendlake.functions.money import line_total, parse_cost as parse_cost_text, parse_quantity, quantity_as_int
 from spendlake.functions.money import strip_currency as strip_currency_text
 from spendlake.functions.text import clean_category
-from spendlake.operators import approx, quality, ranking, reports, spend
+from spendlake.operators import approx, comparisons, quality, ranking, reports, spend
 from spendlake.operators.cleaning import clean_expenses as clean, date_offsets_by_year, out_of_year_expenses as out_of_year
 from spendlake.plans import refresh, tables
 from spendlake.sources import landings
@@ -591,3 +591,18 @@ def stream_gold_combined_report(spark: SparkSession, folder: str) -> DataFrame:
     return _streamed_report(
         spark, folder, "stream_gold_combined_report", reports.combined_report, reports.COMBINED_COLUMNS
     )
+
+
+def category_spend_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's spend compared with the report year before."""
+    return comparisons.category_spend_change(
+        materialize(spend.spend_by_category_year(_silver(spark, folder)), "category-spend")
+    )
+
+
+def cross_report_double_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Expenses of the same vendor, date and amount in more than one current
+    report, which may have been claimed twice."""
+    lines = landed_lines(_raw(spark, folder)).withColumn("ingestion_timestamp", F.lit(DEFAULT_LOAD_TS).cast("timestamp"))
+    cleaned = clean(lines.withColumn("source_file", F.col("file_id").cast("string")))
+    return comparisons.double_claims(cleaned.withColumn("file_id", F.col("source_file").cast("bigint")))

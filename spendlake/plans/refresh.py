@@ -25,7 +25,6 @@ import datetime as dt
 import functools
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,14 +52,15 @@ def landed_years(files: DataFrame) -> list[int]:
     return sorted(int(r[0]) for r in rows)
 
 
+def stored_years(spark: SparkSession, database: str, prefix: str) -> list[int]:
+    """Years that have a table of their own, named ``prefix`` and the year."""
+    names = [t.name for t in spark.catalog.listTables(database)]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
 def stored_bronze_years(spark: SparkSession, lake: Lakehouse) -> list[int]:
     """Report years that have a bronze table."""
-    prefix = lake.bronze_prefix
-    years = []
-    for t in spark.catalog.listTables(lake.bronze_db):
-        if t.name.startswith(prefix) and t.name[len(prefix):].isdigit():
-            years.append(int(t.name[len(prefix):]))
-    return sorted(years)
+    return stored_years(spark, lake.bronze_db, lake.bronze_prefix)
 
 
 def load_bronze(
@@ -70,10 +70,13 @@ def load_bronze(
     load_ts: dt.datetime,
     years: Iterable[int] | None = None,
 ) -> dict[int, int]:
-    """Write one bronze table per report year (all years of current
-    landings, or only ``years``), replacing its rows. Returns rows written
-    per year; a year without data lines gets an empty table."""
-    target = sorted(int(y) for y in years) if years is not None else landed_years(raw.files)
+    """Write one bronze table per report year (all years of current landings
+    and of stored tables, or only ``years``), replacing its rows. Returns rows
+    written per year; a year without data lines gets an empty table, also when
+    all its reports moved to another year."""
+    if years is None:
+        years = {*landed_years(raw.files), *stored_bronze_years(spark, lake)}
+    target = sorted(int(y) for y in years)
     rows = with_load_time(landed_lines(raw, target), load_ts)
     return publish_bronze(spark, lake, rows, target)
 
@@ -211,10 +214,12 @@ def publish_combined_report(spark: SparkSession, lake: Lakehouse, silver=None) -
 
 def publish_year_reports(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> dict[int, int]:
     """Write one per-year report table per report year of silver, from one
-    partitioned write of the report."""
+    partitioned write of the report; the table of a year without rows is emptied."""
     silver = read_silver(spark, lake) if silver is None else silver
     shared = spend.rollup_sets(silver, reports.YEAR_REPORT_SETS, _shared)
-    years = sorted(int(r[0]) for r in shared.get(["report_year"]).select("report_year").distinct().collect())
+    years = {int(r[0]) for r in shared.get(["report_year"]).select("report_year").distinct().collect()}
+    prefix = lake.year_report_table(0).split(".")[-1].removesuffix("0")
+    years |= set(stored_years(spark, lake.gold_db, prefix))
     names = {y: lake.year_report_table(y) for y in years}
     root = f"{tables.database_location(spark, lake.gold_db)}/year_report_loads"
     return tables.publish_by_key(spark, reports.year_report(shared), "report_year", names, root, lake.table_format)
@@ -257,9 +262,9 @@ def reload_report_year(
     return read_silver(spark, lake).where(F.col("report_year") == year)
 
 
-def _landing_lines(raw: RawTables) -> DataFrame:
-    """Data lines of every landing (current or not), by file_id."""
-    lines = lines_of_landings(raw, every_landing(raw.files))
+def _landing_lines(raw: RawTables, since: dt.datetime) -> DataFrame:
+    """Data lines of landings after ``since`` (current or not), by file_id."""
+    lines = lines_of_landings(raw, every_landing(raw.files.where(F.col("landed_at") > F.lit(since))))
     return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
 
@@ -275,7 +280,7 @@ def new_landings(raw: RawTables, since: dt.datetime) -> DataFrame:
         F.lag("file_id").over(order).alias("replaced_file_id"),
         F.lag("report_year").over(order).alias("_replaced_year"),
     ).where(F.col("landed_at") > F.lit(since))
-    return ranked.join(_landing_lines(raw), "file_id", "left").select(
+    return ranked.join(_landing_lines(raw, since), "file_id", "left").select(
         "file_id",
         F.substring_index("path", "/", -1).alias("source_file"),
         "report_year",
@@ -294,34 +299,27 @@ def incremental_file_ingest(
 
     Work is done per affected report year (years of new landings and of the
     landings they replace): the year's bronze table is rebuilt from its
-    current landings, then the year's new landings are appended to the log.
-    A run stopped part-way resumes from the log: landings already logged are
-    not loaded again, and rebuilding a year twice gives the same table.
-    Returns one row per landing after ``since``.
+    current landings. A landing is logged once its year and the year it moved
+    out of are both rebuilt. A run stopped part-way resumes from the log:
+    landings already logged are not loaded again, and rebuilding a year twice
+    gives the same table. Returns one row per landing after ``since``.
     """
     tables.ensure_databases(spark, lake)
-    landings = new_landings(raw, since).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        logged = (
-            spark.table(lake.load_log_table).select("file_id")
-            if tables.table_exists(spark, lake.load_log_table)
-            else None
+    landings = materialize(new_landings(raw, since), "new-landings")
+    pending = landings
+    if tables.table_exists(spark, lake.load_log_table):
+        logged = spark.table(lake.load_log_table).select("file_id")
+        pending = materialize(landings.join(logged, "file_id", "left_anti"), "new-landings")
+    moved_from = F.coalesce("_replaced_year", "report_year")
+    year_rows = pending.select(F.explode(F.array("report_year", moved_from))).distinct().collect()
+    for year in sorted(int(r[0]) for r in year_rows):
+        publish_bronze(spark, lake, with_load_time(landed_lines(raw, [year]), load_ts), [year])
+        done = pending.where(F.greatest("report_year", moved_from) == year).select(
+            "file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id", "landed_at",
+            F.lit(load_ts).cast("timestamp").alias("loaded_at"),
         )
-        pending = landings if logged is None else landings.join(logged, "file_id", "left_anti")
-        year_rows = pending.select(
-            F.explode(F.array_distinct(F.array("report_year", F.coalesce("_replaced_year", "report_year"))))
-        ).distinct().collect()
-        for year in sorted(int(r[0]) for r in year_rows):
-            rows = with_load_time(landed_lines(raw, [year]), load_ts)
-            publish_bronze(spark, lake, rows, [year])
-            done = pending.where(F.col("report_year") == year).select(
-                "file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id", "landed_at",
-                F.lit(load_ts).cast("timestamp").alias("loaded_at"),
-            )
-            tables.append_table(spark, done, lake.load_log_table, lake.table_format)
-        return landings.select("file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id")
-    finally:
-        landings.unpersist()
+        tables.append_table(spark, done, lake.load_log_table, lake.table_format)
+    return landings.select("file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id")
 
 
 def loaded_up_to(spark: SparkSession, lake: Lakehouse) -> dt.datetime | None:

@@ -1,16 +1,15 @@
 """Infer each report file's column types from its values.
 
 The optional typed load of a raw report guesses a type per column from the
-file's values. Here every landing's eight fields are unpivoted to
-(file, column, value) and one grouped aggregation tests, per file and
-column, whether every non-null value reads as each candidate type. The
+file's values. Here one aggregation per file tests, for each column,
+whether every non-null value reads as each candidate type. The
 narrowest type all values satisfy wins, in the order int, bigint, double,
 boolean, date, timestamp, else string; a column with no values is string.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.config import RAW_FIELDS
@@ -38,18 +37,22 @@ CANDIDATES = (
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """One row per file_id and raw column: position, inferred_type and how
     many non-null values the guess rests on."""
-    cells = F.array(
-        *[
-            F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"), F.col(name).alias("value"))
-            for i, name in enumerate(RAW_FIELDS)
-        ]
-    )
-    unpivoted = lines.select("file_id", F.inline(cells))
-    v = F.col("value")
-    aggs = [F.count(v).alias("non_null_values")]
-    for name, test in CANDIDATES:
-        aggs.append(F.count(F.when(v.isNotNull() & ~F.coalesce(test(v), F.lit(False)), 1)).alias(f"_not_{name}"))
-    stats = unpivoted.groupBy("file_id", "column_name", "position").agg(*aggs)
+    # One aggregation over all columns per file, then its single row is unpivoted.
+    def misses(name: str, test) -> Column:
+        value = F.col(name)
+        return F.count(F.when(value.isNotNull() & ~F.coalesce(test(value), F.lit(False)), 1))
+
+    measures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.count(name).alias("non_null_values"),
+            *[misses(name, test).alias(f"_not_{kind}") for kind, test in CANDIDATES],
+        ).alias(f"_{position}")
+        for position, name in enumerate(RAW_FIELDS, start=1)
+    ]
+    per_file = lines.groupBy("file_id").agg(*measures)
+    stats = per_file.select("file_id", F.inline(F.array(*[f"_{i}" for i in range(1, len(RAW_FIELDS) + 1)])))
     choice = F.lit("string")
     for name, _ in reversed(CANDIDATES):
         choice = F.when(F.col(f"_not_{name}") == 0, F.lit(name)).otherwise(choice)

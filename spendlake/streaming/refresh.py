@@ -109,8 +109,8 @@ class BronzeStream:
 
     def _register(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         name = register_table(self.lake)
-        if tables.table_exists(spark, name) and spark.table(name).where(F.col("batch_id") == batch_id).limit(1).count():
-            return
+        if tables.table_exists(spark, name):
+            batch = batch.join(spark.table(name).select("file_id"), "file_id", "left_anti")
         rows = batch.select(
             "file_id", "path", "report_year", "unit_code", "landed_at", "parsed",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
