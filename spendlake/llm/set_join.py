@@ -10,7 +10,7 @@ thousands of copies costs links to one of its members instead of all pairs.
 2. Each node is indexed under its prefix: the first tokens of an order with
    frequent shingles last. Linked sets share a token of their prefixes.
 3. Each node is compared with one other, the most central node of its index
-   lists, and where that fails with the next ones (``ROUNDS`` in all). Verified
+   lists (``ROUNDS`` times, each time with other central ones). Verified
    links join nodes into components.
 4. Only index lists that still hold several components are joined, between
    components, block by block of similar set sizes; positions bound the
@@ -33,7 +33,7 @@ from spendlake.session import materialize
 
 MAX_ORDERED = 1 << 20
 FREQUENT = 32
-ROUNDS = 3
+ROUNDS = 1
 MAX_BROADCAST_ROWS = 2_000_000  # of two numbers each
 
 
