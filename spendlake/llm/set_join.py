@@ -147,7 +147,8 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
 
 def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFrame:
     """The index entries (shingle, set_key, n, position) of every set's
-    prefix, without the shingles that only one set holds there."""
+    prefix, once a set. Lists are ordered by set size, and an entry without a
+    neighbour of a size that it could link with is skipped."""
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def entries(batches):
@@ -183,13 +184,12 @@ def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFr
     index = texts.select(F.col("text").cast("binary")).mapInArrow(
         entries, "shingle long, set_key long, n int, position int"
     )
-    of_list = Window.partitionBy("shingle")
-    return (
-        index.withColumn("least", F.min("set_key").over(of_list))
-        .withColumn("most", F.max("set_key").over(of_list))
-        .where("least != most")
-        .drop("least", "most")
+    of_list = Window.partitionBy("shingle").orderBy("n", "set_key")
+    once = index.withColumn("copy", F.lag("set_key").over(of_list).eqNullSafe(F.col("set_key"))).where("not copy")
+    near = (100 * F.lag("n").over(of_list) >= percent * F.col("n")) | (
+        100 * F.col("n") >= percent * F.lead("n").over(of_list)
     )
+    return once.withColumn("near", near).where("near").drop("copy", "near")
 
 
 def _closest_in_lists(
@@ -237,7 +237,7 @@ def _pairs_between(index: DataFrame, groups: DataFrame, pivots: DataFrame, perce
     compared with the same third one can only link if their distances from it
     differ by no more than the distance of linked sets."""
     entries = (
-        index.distinct().join(groups, F.col("set_key") == F.col("node"), "left")
+        index.join(groups, F.col("set_key") == F.col("node"), "left")
         .join(pivots, F.col("set_key") == F.col("near_key"), "left")
         .select("shingle", "set_key", "n", "position", "pivot", "away", F.coalesce("root", "set_key").alias("root"))
     )
