@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from spendlake.llm.texts import WordHasher, annotate, most_frequent, shingles
 from spendlake.session import materialize
@@ -52,11 +52,13 @@ def shingle_links(
     index = _shared_index(texts, shingle_words, percent, order)
     index = materialize(index, "shingle-index")
 
-    nodes = summary.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    nodes = summary.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    )
     nodes = materialize(nodes, "shingle-nodes")
     near = groups = used = pivots = None
     for _ in range(ROUNDS):
-        pairs = materialize(_closest_in_lists(index, percent, groups, used), "shingle-pairs")
+        pairs = materialize(_closest_in_lists(index, nodes, percent, groups, used), "shingle-pairs")
         heads = pairs.select(F.col("b").alias("set_key")).distinct()
         used = heads if used is None else used.union(heads)
         compared = materialize(_compared(pairs, nodes, texts, shingle_words, percent), "shingle-links")
@@ -147,8 +149,8 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
 
 def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFrame:
     """The index entries (shingle, set_key, n, position) of every set's
-    prefix, once a set. Lists are ordered by set size, and an entry without a
-    neighbour of a size that it could link with is skipped."""
+    prefix, once a set. Lists are ordered by set size, and an entry is skipped
+    if no other one has a size and position that it could link with."""
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def entries(batches):
@@ -186,21 +188,30 @@ def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFr
     )
     of_list = Window.partitionBy("shingle").orderBy("n", "set_key")
     once = index.withColumn("copy", F.lag("set_key").over(of_list).eqNullSafe(F.col("set_key"))).where("not copy")
-    near = (100 * F.lag("n").over(of_list) >= percent * F.col("n")) | (
-        100 * F.col("n") >= percent * F.lead("n").over(of_list)
-    )
+    early = _is_early(F.col("n"), F.col("position"), percent)
+    smaller = F.max(F.when(early, F.col("n"))).over(of_list.rowsBetween(Window.unboundedPreceding, -1))
+    larger = F.lead("n").over(of_list)
+    near = (100 * smaller >= percent * F.col("n")) | (early & (100 * F.col("n") >= percent * larger))
     return once.withColumn("near", near).where("near").drop("copy", "near")
 
 
+def _is_early(n: Column, position: Column, percent: int) -> Column:
+    """Whether a position can hold the first token that a set shares with a
+    linked set of its size or larger."""
+    return (100 + percent) * (n - position) >= 2 * percent * n
+
+
 def _closest_in_lists(
-    index: DataFrame, percent: int, groups: DataFrame | None, used: DataFrame | None
+    index: DataFrame, nodes: DataFrame, percent: int, groups: DataFrame | None, used: DataFrame | None
 ) -> DataFrame:
     """For each set, the head of its index lists that it meets most often, if
-    that is in two fifths of its prefix at least and not in its component yet.
-    The head of a list is the set that shares the largest part of its own
-    prefix: of the edited copies of a text, the one closest to all others.
-    Sets that were heads before (``used``) are passed over."""
-    shared = index.groupBy("set_key").agg((F.count("*") / F.first("n")).alias("shared"))
+    that is in two fifths of its early places at least and not in its component
+    yet. The head of a list is the set that shares the largest part of its own
+    prefix, times its exact copies: of the versions of a text, the one closest
+    to all others. Sets that were heads before (``used``) are passed over."""
+    shared = index.groupBy("set_key").agg((F.count("*") / F.first("n")).alias("part")).join(
+        nodes.select("set_key", "copies"), "set_key"
+    ).select("set_key", (F.col("part") * F.col("copies")).alias("shared"))
     if groups is None:
         shared = shared.withColumn("root", F.col("set_key"))
     else:
@@ -216,7 +227,7 @@ def _closest_in_lists(
         .where("set_key != head.set_key and root != head.root")
         .groupBy("set_key", F.col("head.set_key").alias("other"))
         .agg(F.count("*").alias("met"), F.first("n").alias("n"))
-        .where(F.col("met") * 250 >= (100 - percent) * F.col("n"))
+        .where(F.col("met") * 450 >= (100 - percent) * F.col("n"))
     )
     return met.groupBy("set_key").agg(F.max_by("other", F.struct("met", "other")).alias("other")).select(
         F.col("set_key").alias("a"), F.col("other").alias("b")
@@ -258,7 +269,11 @@ def _pairs_between(index: DataFrame, groups: DataFrame, pivots: DataFrame, perce
     least = F.least(F.col("a.position"), F.col("b.position"))
     left = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
     total = F.col("a.n") + F.col("b.n")
-    reachable = (100 + percent) * (least + left) >= percent * total
+    a_smaller = F.struct("a.n", "a.set_key") < F.struct("b.n", "b.set_key")
+    early = F.when(a_smaller, _is_early(F.col("a.n"), F.col("a.position"), percent)).otherwise(
+        _is_early(F.col("b.n"), F.col("b.position"), percent)
+    )
+    reachable = early & ((100 + percent) * (least + left) >= percent * total)
     apart = (F.col("a.pivot") == F.col("b.pivot")) & (
         F.abs(F.col("a.away") - F.col("b.away")) > 1 - percent / 100 + 1e-9
     )
@@ -273,7 +288,7 @@ def _pairs_between(index: DataFrame, groups: DataFrame, pivots: DataFrame, perce
         total.alias("total"),
         left.alias("left"),
     )
-    # Every shared token up to the last one of both prefixes has been met, so
+    # Every shared token up to the last one met has been met as well, so
     # the overlap is at most those met plus what is left after the last.
     return (
         met.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("left").alias("left"), F.first("total").alias("total"))
