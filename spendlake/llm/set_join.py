@@ -13,8 +13,9 @@ thousands of copies costs links to one of its members instead of all pairs.
    lists (``ROUNDS`` times, each time with other central ones). Verified
    links join nodes into components.
 4. Only index lists that still hold several components are joined, between
-   components, block by block of similar set sizes; positions bound the
-   overlap, and the remaining pairs are verified on the whole sets.
+   components, block by block of similar set sizes. Positions bound the
+   overlap, and parity bits of the sets bound the number of shingles that only
+   one of them has. The remaining pairs are verified on the whole sets.
 5. Components of all verified links are returned.
 
 Nulls and texts without words have no shingles and link with nothing. Rows
@@ -35,6 +36,7 @@ MAX_ORDERED = 1 << 20
 FREQUENT = 32
 ROUNDS = 1
 MAX_BROADCAST_ROWS = 2_000_000  # of two numbers each
+MARK_BITS = 512  # parity bits carried in index lists, for sets of up to as many shingles
 
 
 def shingle_links(
@@ -53,22 +55,19 @@ def shingle_links(
     index = materialize(index, "shingle-index")
 
     nodes = summary.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("mark").alias("mark")
     )
     nodes = materialize(nodes, "shingle-nodes")
-    near = groups = used = pivots = None
+    near = groups = used = None
     for _ in range(ROUNDS):
         pairs = materialize(_closest_in_lists(index, nodes, percent, groups, used), "shingle-pairs")
         heads = pairs.select(F.col("b").alias("set_key")).distinct()
         used = heads if used is None else used.union(heads)
-        compared = materialize(_compared(pairs, nodes, texts, shingle_words, percent), "shingle-links")
-        linked = compared.where("linked").select("a", "b")
+        linked = materialize(_linked(pairs, nodes, texts, shingle_words, percent), "shingle-links")
         near = linked if near is None else near.union(linked)
-        pivots = compared if pivots is None else pivots.union(compared)
         groups = connected_components(near)
-    pairs = materialize(_pairs_between(index, groups, _pivots(pivots), percent), "shingle-pairs")
-    rest = _compared(pairs, nodes, texts, shingle_words, percent).where("linked").select("a", "b")
-    rest = materialize(rest, "shingle-links")
+    pairs = materialize(_pairs_between(index, groups, nodes, percent), "shingle-pairs")
+    rest = materialize(_linked(pairs, nodes, texts, shingle_words, percent), "shingle-links")
     if not rest.isEmpty():
         groups = connected_components(near.union(rest))
 
@@ -97,18 +96,29 @@ def _set_key(tokens: np.ndarray) -> int:
     return int(np.int64(np.uint64(total)))
 
 
+def _parity(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """For each remainder of the tokens by ``bits`` (a power of two from 64 on)
+    whether it occurs an odd number of times, packed into 64-bit numbers. Two
+    sets differ in at least as many tokens as these bits differ."""
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(texts: DataFrame, size: int) -> DataFrame:
     def prepare():
         hasher = WordHasher()
 
         def compute(batch):
             sets = (shingles(hasher.words(t), size) for t in batch)
-            rows = [(len(s), _set_key(s)) for s in sets]
-            return [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())]
+            rows = [
+                (len(s), _set_key(s), _parity(s, MARK_BITS) if 0 < len(s) <= MARK_BITS else None) for s in sets
+            ]
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)]
 
         return compute
 
-    return annotate(texts, "text", "n_shingles long, set_key long", prepare, keep=["doc_id"])
+    return annotate(texts, "text", "n_shingles long, set_key long, mark array<long>", prepare, keep=["doc_id"])
 
 
 def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,23 +244,12 @@ def _closest_in_lists(
     )
 
 
-def _pivots(compared: DataFrame) -> DataFrame:
-    """For each set that was compared or compared with: the closest such set
-    (a head is its own) and its Jaccard distance."""
-    own = compared.select(F.col("b").alias("near_key"), F.col("b").alias("pivot"), F.lit(0.0).alias("away"))
-    return compared.select("a", "b", "distance").union(own).toDF("near_key", "pivot", "away").groupBy("near_key").agg(
-        F.min(F.struct("away", "pivot")).alias("near")
-    ).select("near_key", "near.pivot", "near.away")
-
-
-def _pairs_between(index: DataFrame, groups: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different components that may still link. Two sets
-    compared with the same third one can only link if their distances from it
-    differ by no more than the distance of linked sets."""
+def _pairs_between(index: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets from different components that may still link."""
     entries = (
         index.join(groups, F.col("set_key") == F.col("node"), "left")
-        .join(pivots, F.col("set_key") == F.col("near_key"), "left")
-        .select("shingle", "set_key", "n", "position", "pivot", "away", F.coalesce("root", "set_key").alias("root"))
+        .join(nodes.select("set_key", "mark"), "set_key")
+        .select("shingle", "set_key", "n", "position", "mark", F.coalesce("root", "set_key").alias("root"))
     )
     sizes = entries.groupBy("shingle", "root").agg(F.count("*").alias("held"))
     lists = sizes.groupBy("shingle").agg(
@@ -274,9 +273,10 @@ def _pairs_between(index: DataFrame, groups: DataFrame, pivots: DataFrame, perce
         _is_early(F.col("b.n"), F.col("b.position"), percent)
     )
     reachable = early & ((100 + percent) * (least + left) >= percent * total)
-    apart = (F.col("a.pivot") == F.col("b.pivot")) & (
-        F.abs(F.col("a.away") - F.col("b.away")) > 1 - percent / 100 + 1e-9
+    differing = sum(
+        F.bit_count(F.get("a.mark", F.lit(i)).bitwiseXOR(F.get("b.mark", F.lit(i)))) for i in range(MARK_BITS // 64)
     )
+    apart = (100 + percent) * differing > (100 - percent) * total
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.set_key") < F.col("b.set_key"))
     met = a.join(
         b,
@@ -297,11 +297,13 @@ def _pairs_between(index: DataFrame, groups: DataFrame, pivots: DataFrame, perce
     )
 
 
-def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs with the Jaccard distance of their whole sets, and whether
-    they reach the threshold."""
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets reach the threshold. Only pairs whose parity
+    bits allow a link have their sets brought together."""
     members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    wanted = materialize(nodes.join(members, "set_key").withColumnRenamed("set_key", "wanted"), "shingle-members")
+    wanted = materialize(
+        nodes.join(members, "set_key").select("doc_id", F.col("set_key").alias("wanted")), "shingle-members"
+    )
     if wanted.count() <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
@@ -313,27 +315,56 @@ def _compared(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, p
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
             keys = pa.array([_set_key(s) for s in sets], pa.int64())
-            return [keys, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
+            bits = [_parity(s, max(64, 1 << (4 * len(s)).bit_length())) for s in sets]
+            return [
+                keys,
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                pa.array(bits, pa.list_(pa.int64())),
+            ]
 
         return compute
 
     sets = annotate(
-        texts.join(wanted, "doc_id"), "text", "set_key long, tokens array<long>", prepare, keep=["wanted"]
+        texts.join(wanted, "doc_id"), "text", "set_key long, tokens array<long>, bits array<long>", prepare,
+        keep=["wanted"],
     )
     sets = materialize(sets.where("set_key = wanted").drop("wanted"), "shingle-members")
-    of_a = sets.select(F.col("set_key").alias("a"), F.col("tokens").alias("tokens_a"))
-    of_b = sets.select(F.col("set_key").alias("b"), F.col("tokens").alias("tokens_b"))
+
+    # Joining the pairs to each side first moves only the sets that a pair needs.
+    def with_sets(pairs: DataFrame, values: str) -> DataFrame:
+        of_a, of_b = (
+            pairs.join(sets, F.col(side) == F.col("set_key")).select(
+                "a", "b", F.size("tokens").alias(f"n_{side}"), F.col(values).alias(f"{values}_{side}")
+            )
+            for side in ("a", "b")
+        )
+        return of_a.join(of_b, ["a", "b"])
+
+    differing = F.aggregate(_differing_bits("bits_a", "bits_b"), F.lit(0), lambda total, n: total + n)
+    possible = with_sets(pairs, "bits").where(
+        (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    )
+    possible = materialize(possible.select("a", "b"), "shingle-pairs")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    total = F.size("tokens_a") + F.size("tokens_b")
     return (
-        pairs.join(of_a, "a").join(of_b, "b")
-        .select(
-            "a", "b", (1 - common / (total - common)).alias("distance"),
-            ((100 + percent) * common >= percent * total).alias("linked"),
-        )
+        with_sets(possible, "tokens")
+        .where((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b")))
+        .select("a", "b")
     )
 
 
+def _differing_bits(a: str, b: str) -> Column:
+    """How many parity bits differ, for each 64 of them. Of two sets that can
+    link, one may have twice as many bits; its halves are laid over each other."""
+    length = F.least(F.size(a), F.size(b))
+
+    def folded(bits: str) -> Column:
+        halves = F.slice(bits, F.lit(1), length), F.slice(bits, length + 1, length)
+        return F.when(F.size(bits) > length, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+
+    return F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b); root is the smallest
     node of its component. Alternates large and small stars, each a grouped
