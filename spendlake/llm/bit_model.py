@@ -8,6 +8,10 @@ looks up its counts in a table under a hash of the context and the place in the
 tree. The predictions are log odds, added up with weights that a gate chooses by
 the place in the word.
 
+Code tree, tables and weights come from the characters of all training
+words, each with its context and how often it occurs. The tables grow with the
+number of different ones.
+
 While a text is read, a second predictor offers the words that this text had
 before; how far it is trusted follows how often it was right so far.
 """
@@ -19,21 +23,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-TABLE_BITS = 21
+LEAST_TABLE_BITS = 21
+SLOTS_PER_CHARACTER = 8
 ORDERS = (2, 3, 4)
 CONTEXTS = len(ORDERS)
 GATES = 6
 SCALE = 16.0
-GROUP_BYTES = 1 << 18
 END = b""
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_PART = 1 << 16  # decisions computed at once
 
 
 @dataclass(frozen=True)
 class CodeTree:
     """The decisions of all byte values one after another: per byte where its
     decisions start and how many there are, per decision its place in the
-    tree (hashed to a table slot) and its answer."""
+    tree (hashed to 64 bits) and its answer."""
 
     starts: np.ndarray
     lengths: np.ndarray
@@ -58,22 +63,35 @@ class CodeTree:
         steps = [step for path in paths for step in reversed(path)]
         nodes = np.array([s[0] for s in steps], np.uint64)
         return cls(
-            np.cumsum(lengths) - lengths, lengths, _slots(nodes), np.array([s[1] for s in steps], np.int32)
+            np.cumsum(lengths) - lengths, lengths, _scrambled(nodes), np.array([s[1] for s in steps], np.int32)
         )
 
 
-def _slots(values: np.ndarray) -> np.ndarray:
-    """Hash 64-bit values to table slots."""
+def _scrambled(values: np.ndarray) -> np.ndarray:
     values = (values + np.uint64(1)) * _ODD
     values ^= values >> np.uint64(29)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    return (values >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
+    return values * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def characters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of the words, made of its gate, the four
+    characters before it in the word and itself; and where each word starts.
+    ``END`` is the end of a text."""
+    data = np.frombuffer(b"".join(w + b" " if w else b"\n" for w in words), np.uint8)
+    sizes = np.array([len(w) + 1 for w in words], np.int64)
+    firsts = np.cumsum(sizes) - sizes
+    depth = np.arange(len(data)) - np.repeat(firsts, sizes)
+    wide = data.astype(np.int64) + 1
+    codes = wide | np.minimum(depth, GATES - 1) << 45
+    for back in range(1, ORDERS[-1] + 1):
+        codes[back:] |= np.where(depth[back:] >= back, wide[:-back], 0) << 9 * back
+    return codes, firsts
 
 
 @dataclass(frozen=True)
 class Decisions:
-    """All decisions of some words: table slots per context, gates, answers,
-    and where each word starts."""
+    """All decisions of some characters: table slots per context, gates,
+    answers, and where each character starts."""
 
     slots: np.ndarray
     gates: np.ndarray
@@ -81,55 +99,20 @@ class Decisions:
     starts: np.ndarray
 
 
-def groups(words: list[bytes]) -> list[list[bytes]]:
-    """Consecutive words together, up to about ``GROUP_BYTES`` bytes."""
-    found: list[list[bytes]] = []
-    held = GROUP_BYTES
-    for word in words:
-        if held >= GROUP_BYTES:
-            found.append([])
-            held = 0
-        found[-1].append(word)
-        held += len(word) + 1
-    return found
-
-
-def decisions(words: list[bytes], tree: CodeTree) -> Decisions:
-    """The decisions that spell the words; ``END`` is the end of a text."""
-    data = np.frombuffer(b"".join(w + b" " if w else b"\n" for w in words), np.uint8)
-    sizes = np.array([len(w) + 1 for w in words])
-    firsts = np.cumsum(sizes) - sizes
-    depth = np.arange(len(data)) - np.repeat(firsts, sizes)
-    wide = data.astype(np.uint64) + np.uint64(1)
-
-    contexts = []
-    for order in ORDERS:
-        recent = np.zeros(len(data), np.uint64)
-        for back in range(1, order + 1):
-            recent[back:] |= np.where(depth[back:] >= back, wide[:-back], 0) << np.uint64(9 * (back - 1))
-        contexts.append(recent)
+def decisions(codes: np.ndarray, tree: CodeTree, table_bits: int) -> Decisions:
+    """The decisions that spell the characters."""
+    data = (codes & 511) - 1
     lengths = tree.lengths[data]
-    ends = np.cumsum(lengths)
-    steps = np.repeat(tree.starts[data] - ends + lengths, lengths)
+    starts = np.cumsum(lengths) - lengths
+    steps = np.repeat(tree.starts[data] - starts, lengths)
     steps += np.arange(len(steps))
-    places = tree.places[steps]
+    shift = np.uint64(64 - table_bits)
+    places = (tree.places >> shift).astype(np.int32)[steps]
     slots = np.empty((CONTEXTS, len(steps)), np.int32)
-    for i, context in enumerate(contexts):
-        np.bitwise_xor(np.repeat(_slots(context + np.uint64(i << 60)), lengths), places, out=slots[i])
-    gates = np.repeat(np.minimum(depth, GATES - 1).astype(np.uint8), lengths)
-    return Decisions(slots, gates, tree.answers[steps], (ends - lengths)[firsts])
-
-
-def empty_counts() -> np.ndarray:
-    """Counts of answer 0 and 1 per slot, one row per context."""
-    return np.zeros((CONTEXTS, 2 << TABLE_BITS), np.float32)
-
-
-def add_counts(counts: np.ndarray, found: Decisions, times: np.ndarray) -> None:
-    """Count the answers of words that occur ``times`` times each."""
-    weights = np.repeat(times, np.diff(found.starts, append=len(found.answers)))
-    for row, slots in zip(counts, found.slots):
-        np.add.at(row, slots * 2 + found.answers, weights.astype(row.dtype))
+    for i, order in enumerate(ORDERS):
+        context = (codes >> 9 & (1 << 9 * order) - 1).astype(np.uint64) + np.uint64(i << 60)
+        np.bitwise_xor(np.repeat((_scrambled(context) >> shift).astype(np.int32), lengths), places, out=slots[i])
+    return Decisions(slots, np.repeat((codes >> 45).astype(np.uint8), lengths), tree.answers[steps], starts)
 
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -137,46 +120,90 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.log((ones + 0.4) / (zeros + 0.4)) * SCALE), -127, 127).astype(np.int8)
 
 
-def tables_from(counts: np.ndarray) -> np.ndarray:
-    return log_odds(counts[:, ::2], counts[:, 1::2])
+@dataclass(frozen=True)
+class Model:
+    """Code tree, log odds per context and slot, and mixing weights."""
 
+    tree: CodeTree
+    tables: np.ndarray
+    weights: np.ndarray
 
-def fit_weights(found: Decisions, times: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Mixing weights per gate for words that occur ``times`` times, each
-    predicted from the counts without one of its own occurrences."""
+    @classmethod
+    def train(cls, codes: np.ndarray, times: np.ndarray) -> Model:
+        """The model of different characters that occur ``times`` times each."""
+        tree = CodeTree.from_counts(np.bincount((codes & 511) - 1, times, minlength=256))
+        bits = max(LEAST_TABLE_BITS, int(SLOTS_PER_CHARACTER * len(codes)).bit_length())
+        found = decisions(codes, tree, bits)
+        often = np.repeat(times, np.diff(found.starts, append=len(found.answers))).astype(float)
+        tables = np.empty((CONTEXTS, 1 << bits), np.int8)
+        inputs = np.empty(found.slots.shape, np.int8)
+        for i, slots in enumerate(found.slots):
+            zeros, ones = (
+                np.bincount(slots[found.answers == k], often[found.answers == k], minlength=1 << bits) for k in (0, 1)
+            )
+            tables[i] = log_odds(zeros, ones)
+            # To fit the weights, a decision is predicted without one of its own occurrences.
+            inputs[i] = log_odds(zeros[slots] - (found.answers == 0), ones[slots] - (found.answers == 1))
+        return cls(tree, tables, _fit_weights(inputs, found.gates, found.answers, often))
+
+    def inputs(self, codes: np.ndarray) -> Inputs:
+        found = decisions(codes, self.tree, int(self.tables.shape[1]).bit_length() - 1)
+        signs = (2 * found.answers - 1).astype(np.int8)
+        values = np.stack([table[slots] * signs for table, slots in zip(self.tables, found.slots)])
+        return Inputs(values, found.gates, found.starts, np.diff(found.starts, append=len(signs)))
+
+
+def _fit_weights(inputs: np.ndarray, gates: np.ndarray, answers: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Mixing weights per gate for decisions that occur ``often`` times each."""
     weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS)
-    often = np.repeat(times, np.diff(found.starts, append=len(found.answers))).astype(float)
-    inputs = np.empty(found.slots.shape)
-    for i, slots in enumerate(found.slots):
-        zeros, ones = counts[i][slots * 2], counts[i][slots * 2 + 1]
-        inputs[i] = log_odds(
-            np.maximum(zeros - (found.answers == 0), 0), np.maximum(ones - (found.answers == 1), 0)
-        ) / SCALE
     for gate in range(GATES):
-        here = found.gates == gate
-        x, y, n = inputs[:, here], found.answers[here], often[here]
-        for _ in range(rounds if len(y) else 0):
-            p = 1 / (1 + np.exp(-np.clip(weights[gate] @ x, -30, 30)))
-            slope = x @ (n * (y - p)) - (weights[gate] - 1 / CONTEXTS)
-            change = np.linalg.solve((x * (n * p * (1 - p))) @ x.T + np.eye(CONTEXTS), slope)
+        here = np.flatnonzero(gates == gate)
+        for _ in range(30 if len(here) else 0):
+            slope, bend = 1 / CONTEXTS - weights[gate], np.eye(CONTEXTS)
+            for low in range(0, len(here), _PART):
+                part = here[low : low + _PART]
+                x, n = inputs[:, part] / SCALE, often[part]
+                p = 1 / (1 + np.exp(-np.clip(weights[gate] @ x, -30, 30)))
+                slope = slope + x @ (n * (answers[part] - p))
+                bend = bend + (x * (n * p * (1 - p))) @ x.T
+            change = np.linalg.solve(bend, slope)
             weights[gate] += change
             if np.abs(change).max() < 1e-4:
                 break
     return weights.astype(np.float32)
 
 
-def word_log_probabilities(found: Decisions, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Natural log probability of each word, spelled out."""
-    mixed = np.zeros(len(found.answers), np.float32)
-    for i, slots in enumerate(found.slots):
-        mixed += (weights[:, i] / np.float32(SCALE))[found.gates] * tables[i][slots]
-    mixed *= 1 - 2 * found.answers
-    return -np.add.reduceat(np.logaddexp(np.float32(0), mixed), found.starts).astype(float)
+@dataclass(frozen=True)
+class Inputs:
+    """Log odds of the right answers of some characters' decisions, per
+    context, with gates, and each character's first decision and number."""
+
+    values: np.ndarray
+    gates: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def judge(self, weights: np.ndarray) -> np.ndarray:
+        """Natural log probability of each character."""
+        gates = np.repeat(self.gates[self.starts], self.lengths)
+        mixed = sum((weights[:, i] / np.float32(SCALE))[gates] * v for i, v in enumerate(self.values))
+        return -np.add.reduceat(np.logaddexp(np.float32(0), -mixed), self.starts)
+
+
+def spell(texts: list[np.ndarray], words: list[bytes], model: Model) -> list[np.ndarray]:
+    """Natural log probability of each word of each text, spelled out. Texts
+    are given as numbers of ``words``."""
+    codes, firsts = characters(words)
+    distinct, places = np.unique(codes, return_inverse=True)
+    known = model.inputs(distinct).judge(model.weights)
+    spelled = np.add.reduceat(known[places].astype(float), firsts)
+    return [spelled[text] for text in texts]
 
 
-def text_log_probability(words: np.ndarray, spelled: np.ndarray, end: float) -> float:
-    """Natural log probability of a text given as word numbers, with the log
-    probability of each as spelled out, and that of the text's end."""
+def read_text(words: np.ndarray, spelled: np.ndarray, end: float) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of each word of a text and of its end, and of
+    each not being offered as a repeated word. The text is given as word numbers,
+    with the log probability of each as a new word, and that of the text's end."""
     count = len(words)
     order = np.argsort(words, kind="stable")
     ordered = words[order]
@@ -190,4 +217,4 @@ def text_log_probability(words: np.ndarray, spelled: np.ndarray, end: float) ->
     with np.errstate(divide="ignore"):
         again = np.log(trust[:-1] * before / np.maximum(seen[:-1], 1))
     new_text = np.log1p(-trust)
-    return float(np.logaddexp(again, new_text[:-1] + spelled).sum() + new_text[-1] + end)
+    return np.r_[np.logaddexp(again, new_text[:-1] + spelled), new_text[-1] + end], new_text

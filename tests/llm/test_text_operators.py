@@ -7,11 +7,13 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from spendlake.llm import (
-    context_mixing, decontaminate, licenses, mixing, quality, set_join, sharding, url_filter, warc, winnowing,
+    bit_model, context_mixing, decontaminate, licenses, mixing, quality, set_join, sharding, url_filter, warc,
+    winnowing,
 )
 from spendlake.session import materialize, scratch_path
 
@@ -212,3 +214,24 @@ def test_language_model(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 1.05
     assert got[900].n_tokens == 1 and got[901].bits_per_byte > 2 * max(r.bits_per_byte for r in held if r.n_tokens > 20)
     assert all(r.score <= 0 for r in got.values())
+
+
+def test_language_model_knows_rare_words(spark, monkeypatch):
+    rows = [(i, t) for i, t in enumerate(made_up(60, 7))] + [(900, None), (901, "x" * 5000), (902, "once met")]
+    docs = materialize(spark.createDataFrame(rows, "doc_id long, text string"), "texts")
+
+    def scores():
+        scored = context_mixing.score_documents(docs, held_out=F.col("doc_id") % 5 == 1)
+        return {r.doc_id: (r.n_known, r.base_score, r.score) for r in scored.collect()}
+
+    whole = scores()
+    monkeypatch.setattr(context_mixing, "MAX_FREQUENT", 0)
+    joined = scores()
+    assert whole.keys() == joined.keys()
+    assert all(joined[i] == pytest.approx(whole[i], rel=1e-9) for i in whole)
+
+
+def test_language_model_tables_grow():
+    codes = np.unique(np.random.default_rng(1).integers(1, 257, (500_000, 5)) @ (1 << 9 * np.arange(5)))
+    model = bit_model.Model.train(codes, np.ones(len(codes), np.int64))
+    assert model.tables.shape[1] >= bit_model.SLOTS_PER_CHARACTER * len(codes) > 1 << bit_model.LEAST_TABLE_BITS
