@@ -8,9 +8,10 @@ looks up its counts in a table under a hash of the context and the place in the
 tree. The predictions are log odds, added up with weights that a gate chooses by
 the place in the word.
 
-Code tree, tables and weights come from the characters of all training
+Code tree, tables and first weights come from the characters of all training
 words, each with its context and how often it occurs. The tables grow with the
-number of different ones.
+number of different ones. Every text starts from the first weights and refines
+them by a gradient step after each ``BLOCK_WORDS`` of its words.
 
 While a text is read, a second predictor offers the words that this text had
 before; how far it is trusted follows how often it was right so far.
@@ -29,6 +30,8 @@ ORDERS = (2, 3, 4)
 CONTEXTS = len(ORDERS)
 GATES = 6
 SCALE = 16.0
+BLOCK_WORDS = 256
+RATE = 0.5
 END = b""
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _PART = 1 << 16  # decisions computed at once
@@ -122,7 +125,7 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """Code tree, log odds per context and slot, and mixing weights."""
+    """Code tree, log odds per context and slot, and the first weights."""
 
     tree: CodeTree
     tables: np.ndarray
@@ -183,21 +186,75 @@ class Inputs:
     starts: np.ndarray
     lengths: np.ndarray
 
-    def judge(self, weights: np.ndarray) -> np.ndarray:
-        """Natural log probability of each character."""
-        gates = np.repeat(self.gates[self.starts], self.lengths)
-        mixed = sum((weights[:, i] / np.float32(SCALE))[gates] * v for i, v in enumerate(self.values))
-        return -np.add.reduceat(np.logaddexp(np.float32(0), -mixed), self.starts)
+    def judge(self, chosen: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of each chosen character under the weights
+        of its owner, and its slope by the weights of its gate."""
+        flat = np.ascontiguousarray(weights.reshape(-1, CONTEXTS).T) / np.float32(SCALE)
+        result, slopes = np.empty(len(chosen), np.float32), np.empty((CONTEXTS, len(chosen)), np.float32)
+        lengths = self.lengths[chosen]
+        ends = np.cumsum(lengths)
+        cuts = np.searchsorted(ends, np.arange(_PART, (ends[-1] if len(ends) else 0) + _PART, _PART), "right")
+        bounds = np.unique(np.r_[0, cuts, len(chosen)])
+        for low, high in zip(bounds, bounds[1:]):
+            some, size = chosen[low:high], lengths[low:high]
+            firsts = np.cumsum(size) - size
+            steps = np.repeat(self.starts[some] - firsts, size)
+            steps += np.arange(len(steps))
+            rows = np.repeat(owners[low:high] * GATES + self.gates[self.starts[some]], size)
+            x = [v[steps].astype(np.float32) for v in self.values]
+            mixed = sum(w[rows] * v for w, v in zip(flat, x))
+            odds = np.exp(np.minimum(-mixed, np.float32(80)))
+            whole = odds + np.float32(1)
+            result[low:high] = -np.add.reduceat(np.log(whole), firsts)
+            wrong = odds / whole
+            for i, v in enumerate(x):
+                slopes[i, low:high] = np.add.reduceat(wrong * v, firsts) / np.float32(SCALE)
+        return result, slopes
 
 
 def spell(texts: list[np.ndarray], words: list[bytes], model: Model) -> list[np.ndarray]:
     """Natural log probability of each word of each text, spelled out. Texts
-    are given as numbers of ``words``."""
+    are given as numbers of ``words``. Each text refines its own weights."""
     codes, firsts = characters(words)
     distinct, places = np.unique(codes, return_inverse=True)
-    known = model.inputs(distinct).judge(model.weights)
-    spelled = np.add.reduceat(known[places].astype(float), firsts)
-    return [spelled[text] for text in texts]
+    inputs = model.inputs(distinct)
+    sizes = np.diff(firsts, append=len(codes))
+    gates = distinct >> 45
+    decided = inputs.lengths
+
+    # All texts have the same weights in their first block.
+    known, slopes = inputs.judge(np.arange(len(distinct)), model.weights[None], np.zeros(len(distinct), np.int64))
+    first = np.add.reduceat(known[places].astype(float), firsts)
+    results = [first[text] for text in texts]
+
+    going = [i for i, text in enumerate(texts) if len(text) > BLOCK_WORDS]
+    weights = np.repeat(model.weights[None], len(going), axis=0)
+    low = 0
+    while going:
+        blocks = [texts[i][low : low + BLOCK_WORDS] for i in going]
+        owners = np.repeat(np.arange(len(going)), [len(b) for b in blocks])
+        pairs, back = np.unique(owners * len(words) + np.concatenate(blocks), return_inverse=True)
+        owner, word = np.divmod(pairs, len(words))
+        size = sizes[word]
+        starts = np.cumsum(size) - size
+        at = places[np.repeat(firsts[word] - starts, size) + np.arange(size.sum())]
+        owner = np.repeat(owner, size)
+        if low:
+            found, slope = inputs.judge(at, weights, owner)
+            spelled = np.add.reduceat(found.astype(float), starts)[back]
+            for i, part in zip(going, np.split(spelled, np.cumsum([len(b) for b in blocks])[:-1])):
+                results[i][low : low + BLOCK_WORDS] = part
+        else:
+            slope = slopes[:, at]
+        # One step up the mean slope of the block's different words.
+        rows = owner * GATES + gates[at]
+        count = np.bincount(rows, decided[at], minlength=len(going) * GATES) + 100.0
+        step = np.stack([np.bincount(rows, s, minlength=len(count)) / count for s in slope], axis=1)
+        weights = weights + np.float32(RATE) * step.reshape(weights.shape).astype(np.float32)
+        low += BLOCK_WORDS
+        stay = [k for k, i in enumerate(going) if len(texts[i]) > low]
+        going, weights = [going[k] for k in stay], weights[stay]
+    return results
 
 
 def read_text(words: np.ndarray, spelled: np.ndarray, end: float) -> tuple[np.ndarray, np.ndarray]:

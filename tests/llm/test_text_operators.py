@@ -235,3 +235,19 @@ def test_language_model_tables_grow():
     codes = np.unique(np.random.default_rng(1).integers(1, 257, (500_000, 5)) @ (1 << 9 * np.arange(5)))
     model = bit_model.Model.train(codes, np.ones(len(codes), np.int64))
     assert model.tables.shape[1] >= bit_model.SLOTS_PER_CHARACTER * len(codes) > 1 << bit_model.LEAST_TABLE_BITS
+
+
+def test_language_model_refines_weights(monkeypatch):
+    # Made-up words; the text spells in a way that the training words do not.
+    known = sorted({w.encode() for t in made_up(50, 8) for w in t.split()})
+    codes, _ = bit_model.characters(known)
+    model = bit_model.Model.train(*np.unique(codes, return_counts=True))
+    rng = random.Random(9)
+    words = [bit_model.END, *("".join(rng.choices("kaslot", k=6)).encode() for _ in range(2000))]
+    text = np.arange(1, len(words))
+    refined, short = bit_model.spell([text, text[:100]], words, model)
+    monkeypatch.setattr(bit_model, "RATE", 0.0)
+    fixed = bit_model.spell([text], words, model)[0]
+    size = bit_model.BLOCK_WORDS
+    assert np.allclose(refined[:size], fixed[:size]) and np.allclose(short, fixed[:100])
+    assert refined[size:].sum() > 0.98 * fixed[size:].sum()
