@@ -8,7 +8,8 @@ The weights are realised as block permutations. In each epoch the documents of
 a source lie in an order given by a hash of the epoch and the document, cut
 into ``BLOCKS`` blocks. A source contributes whole epochs and then the first
 blocks of one more, the last of them document by document, until its tokens
-reach its share of the budget (the document that would pass it is left out).
+reach its share of the budget. The document that passes it is drawn if that
+lands closer to the share, or if the source would have no token otherwise.
 
 Tokens are white-space separated words; null and empty texts have none and
 come along in every epoch that holds their place. A null source is a source
@@ -132,7 +133,8 @@ def mixing_exponent(
 
 def _with_last_place(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Adds ``last_place``: how far the last, partial epoch of a source goes."""
-    last = sized.join(plan.where("rest > 0"), "mix_source").withColumn("at", _place("epochs", "mix_id"))
+    partial = (F.col("rest") > 0) | ((F.col("epochs") == 0) & (F.col("repeats") > 0))
+    last = sized.join(plan.where(partial), "mix_source").withColumn("at", _place("epochs", "mix_id"))
     last = last.withColumn("block", F.floor(F.col("at") / (2**32 // BLOCKS)))
     blocks = last.groupBy("mix_source", "rest", "block").agg(F.sum("mix_tokens").alias("held"))
     before = F.sum("held").over(Window.partitionBy("mix_source").orderBy("block"))
@@ -144,10 +146,19 @@ def _with_last_place(sized: DataFrame, plan: DataFrame) -> DataFrame:
     )
     inside = last.select("mix_source", "block", "at", "mix_tokens").join(edge, ["mix_source", "block"])
     run = F.sum("mix_tokens").over(Window.partitionBy("mix_source", "block").orderBy("at"))
-    fits = inside.withColumn("upto", run).where("upto <= left").groupBy("mix_source").agg(F.max("at").alias("inner"))
+    fits = F.col("upto") <= F.col("left")
+    ends = inside.withColumn("upto", run).groupBy("mix_source").agg(
+        F.first("left").alias("left"),
+        F.max(F.when(fits, F.col("at"))).alias("inner"),
+        F.coalesce(F.max(F.when(fits, F.col("upto"))), F.lit(0)).alias("held"),
+        F.min(F.when(~fits, F.struct("at", "upto"))).alias("passing"),
+    )
+    closer = F.col("passing.upto") - F.col("left") < F.col("left") - F.col("held")
+    empty = (F.col("epochs") == 0) & (F.col("left") == F.col("rest")) & (F.col("held") == 0)
+    end = F.when(closer | empty, F.col("passing.at")).otherwise(F.coalesce("inner", "start"))
     start = edge.select("mix_source", (F.col("block") * (2**32 // BLOCKS) - 1).alias("start"))
     return (
-        plan.join(start, "mix_source", "left").join(fits, "mix_source", "left")
-        .withColumn("last_place", F.when(F.col("rest") > 0, F.coalesce("inner", "start", F.lit(2**32))).otherwise(-1))
+        plan.join(start, "mix_source", "left").join(ends, "mix_source", "left")
+        .withColumn("last_place", F.when(partial, F.coalesce(end, F.lit(2**32))).otherwise(-1))
         .select("mix_source", "epochs", "repeats", F.col("last_place").cast("long").alias("last_place"))
     )

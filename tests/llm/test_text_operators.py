@@ -176,6 +176,20 @@ def test_mix_reaches_entropy_and_budget(spark):
     assert mixing.mix_sources(empty(spark)).count() == 0
 
 
+def test_mix_lands_near_every_share(spark):
+    # One source is a single text, one has a text as long as all its others.
+    sizes = [("many", 10)] * 300 + [("one", 900)] + [("long", 400)] + [("long", 10)] * 40
+    rows = [(i, "word " * n, source) for i, (source, n) in enumerate(sizes)]
+    docs = materialize(spark.createDataFrame(rows, "doc_id long, text string, source string"), "texts")
+    for budget in (40, 1000, 2000, 3000):
+        drawn = mixing.mix_sources(docs, evenness=0.0, budget=budget).groupBy("source").agg(F.sum("draw.tokens"))
+        got = dict(map(tuple, drawn.collect()))
+        for source, whole, longest in (("many", 3000, 10), ("one", 900, 900), ("long", 800, 400)):
+            share = budget * whole / 4700
+            assert got[source] > 0
+            assert abs(got[source] - share) <= longest / 2 + 1 or got[source] <= longest
+
+
 def test_url_rules_and_model(spark):
     model = url_filter.train(url_filter.labelled_urls(spark))
     urls = ["http://a.example.com/x", "http://example.com/en/1", "https://WWW.example.com/en/1?q", "x://a.net/es/", None,
