@@ -2,9 +2,10 @@
 
 Two documents link when their shingle sets overlap by the threshold share of
 their union. The join follows the set-relation method: index lists are
-compared only where size and position still allow a link, and a set that is
-highly similar to another takes over that set's answers, so a group of
-thousands of copies costs links to one of its members instead of all pairs.
+compared only where size and position still allow a link. The result is the
+components of the links, not the links: sets already in one component are not
+compared again, so a group of thousands of copies costs links to one of its
+members instead of all pairs, and links inside it are neither listed nor counted.
 
 1. Documents with equal sets are one node, named by a hash of the set.
 2. Each node is indexed under its prefix: the first tokens of an order with
