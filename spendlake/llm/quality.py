@@ -27,8 +27,9 @@ from spendlake.llm.texts import annotate
 
 STATISTICS = (
     "length", "letters", "capitals", "digits", "marks", "blanks", "long_words", "short_words",
-    "distinct_words", "distinct_start", "repeats", "top_word", "lines", "repeated_lines",
+    "distinct_words", "distinct_nearby", "repeats", "top_word", "lines", "repeated_lines",
 )
+NEARBY_WORDS = 50
 SHRINK_TO_COMMON = 0.2
 SHRINK_TO_DIAGONAL = 0.1
 ACCEPT = 0.7
@@ -58,7 +59,8 @@ def text_statistics(text: bytes | None) -> list[float]:
     for word in words:
         counts[word] = counts.get(word, 0) + 1
     lines = [line for line in text.split(b"\n") if line.strip()]
-    start = words[:50]
+    blocks = [words[i : i + NEARBY_WORDS] for i in range(0, count, NEARBY_WORDS)]
+    nearby = sum(len(set(block)) for block in blocks)
     return [
         float(np.log1p(count)),
         _log_odds(small, size, 0.8),
@@ -69,7 +71,7 @@ def text_statistics(text: bytes | None) -> list[float]:
         _log_odds(sum(len(w) > 14 for w in counts), len(counts), 0.05),
         _log_odds(sum(len(w) < 4 for w in words), count, 0.3),
         _log_odds(len(counts), count, 0.8),
-        _log_odds(len(set(start)), len(start), 0.8),
+        _log_odds(nearby / max(len(blocks), 1), count / max(len(blocks), 1), 0.8),
         _log_odds(sum(a == b for a, b in zip(words, words[1:])), count, 0.01),
         _log_odds(max(counts.values(), default=0), count, 0.06),
         _log_odds(len(lines), count, 0.02),

@@ -129,6 +129,14 @@ def test_quality_tells_noise_from_prose(spark):
     assert quality.fit(quality.with_statistics(rows.where("quality = 1")), "quality") is None
 
 
+def test_quality_reads_repetition_everywhere():
+    at = quality.STATISTICS.index("distinct_nearby")
+    varied, same = b" ".join(b"w%d" % i for i in range(100)), b"again " * 100
+    opening, ending = (quality.text_statistics(t)[at] for t in (same + varied, varied + b" " + same))
+    assert opening == pytest.approx(ending)
+    assert quality.text_statistics(same)[at] < ending < quality.text_statistics(varied)[at]
+
+
 def test_fingerprints(spark, docs):
     fp = winnowing.fingerprint(F.col("text"))
     rows = docs.select("doc_id", "text", fp.alias("fp")).collect()
