@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spendlake.llm import (
-    context_mixing, decontaminate, licenses, mixing, quality, set_join, sharding, url_filter, warc,
+    context_mixing, decontaminate, licenses, middle_filling, mixing, quality, set_join, sharding, url_filter,
+    vector_graph, warc,
 )
 from spendlake.session import materialize, scratch_path
 
@@ -109,3 +110,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by links of shingle sets."""
     return set_join.shingle_links(_table(spark, folder, "documents"))
+
+
+def middle_filling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its form, the
+    digest of the output and that of the text restored from it."""
+    documents = _table(spark, folder, "documents")
+    found = middle_filling.digests(middle_filling.arranged_pieces(documents))
+    return found.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType)).withColumnRenamed(
+        "n_units", "n"
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings by links of a cosine of 0.95 or more; the first vector
+    of each group is kept."""
+    found = vector_graph.near_duplicates(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
