@@ -39,6 +39,11 @@ BRONZE_DDL = ", ".join(f"{c} string" for c in RAW_FIELDS + ("source_file",)) + (
     ", report_year int, ingestion_timestamp timestamp"
 )
 
+# Stored bronze and silver tables are split by a hash of the report's path, so that
+# an amended report rewrites one bucket of its year. Bronze also keeps the landing.
+PATH_BUCKET = "path_bucket"
+STORED_BRONZE_COLUMNS = BRONZE_COLUMNS + ("file_id", PATH_BUCKET)
+
 # Cleaned expense layout, in stored order.
 SILVER_COLUMNS = (
     "expenseid",
@@ -95,13 +100,15 @@ class Lakehouse:
     Each layer is one database of the session catalog. Bronze keeps one table
     per report year, silver one table partitioned by report year, gold one
     table per report (the combined report, one per-year report for each year,
-    and the five marts).
+    and the five marts). ``path_buckets`` is the number of parts that a year's
+    reports are stored in.
     """
 
     bronze_db: str = "bronze"
     silver_db: str = "silver"
     gold_db: str = "gold"
     table_format: str = "parquet"
+    path_buckets: int = 8
 
     def __post_init__(self) -> None:
         for name in (self.bronze_db, self.silver_db, self.gold_db):
@@ -141,6 +148,10 @@ class Lakehouse:
             raise ValueError(f"unknown mart {mart!r}")
         return f"{self.gold_db}.{mart}"
 
+    @property
+    def rollups_table(self) -> str:
+        return f"{self.gold_db}.spend_rollups"
+
     @property
     def load_log_table(self) -> str:
         return f"{self.bronze_db}.load_log"

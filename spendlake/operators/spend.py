@@ -24,15 +24,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.config import PATH_BUCKET
 from spendlake.functions.dates import month_key
 from spendlake.functions.money import cents, mean_in_cents
 
 PARTIALS = ("_spend", "_ids", "_cost_sum", "_cost_n", "_lines")
 DIMENSIONS = ("report_year", "category", "vendor", "month")
+STORED_DIMENSIONS = (*DIMENSIONS, PATH_BUCKET)
 
 
 def spend_partials(silver: DataFrame) -> DataFrame:
-    """One partial row per cleaned expense, with the four dimensions."""
+    """One partial row per cleaned expense, with the four dimensions and the
+    bucket of its report if the rows have it."""
     return silver.select(
         "report_year",
         "category",
@@ -43,6 +46,7 @@ def spend_partials(silver: DataFrame) -> DataFrame:
         F.col("cost").alias("_cost_sum"),
         F.col("cost").isNotNull().cast("long").alias("_cost_n"),
         F.lit(1).cast("long").alias("_lines"),
+        *[c for c in silver.columns if c == PATH_BUCKET],
     )
 
 
@@ -100,7 +104,7 @@ def rollup_sets(
     every use would recompute the aggregation.
     """
     parts = as_partials(df)
-    dims = [d for d in DIMENSIONS if any(d in s for s in sets)]
+    dims = [d for d in STORED_DIMENSIONS if any(d in s for s in sets)]
     grouping = [[F.col(k) for k in s] for s in sets]
     table = parts.groupingSets(grouping, *[F.col(d) for d in dims]).agg(
         *[F.sum(p).alias(p) for p in PARTIALS], F.grouping_id().alias("_gid")

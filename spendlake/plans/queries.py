@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.config import (
-    BRONZE_COLUMNS,
-    BRONZE_DDL,
     DEFAULT_LOAD_TS,
     DEFAULT_SINCE,
     MART_NAMES,
@@ -31,7 +29,9 @@ from spendlake.functions.dates import month_key as month_key_of
 from spendlake.functions.money import line_total, parse_cost as parse_cost_text, parse_quantity, quantity_as_int
 from spendlake.functions.money import strip_currency as strip_currency_text
 from spendlake.functions.text import clean_category
-from spendlake.operators import approx, comparisons, quality, ranking, reports, spend
+from spendlake.operators import (
+    amendments, approx, comparisons, quality, ranking, reports, spend, suggestions, vendors,
+)
 from spendlake.operators.cleaning import clean_expenses as clean, date_offsets_by_year, out_of_year_expenses as out_of_year
 from spendlake.plans import refresh, tables
 from spendlake.sources import landings
@@ -43,6 +43,7 @@ from spendlake.sources.raw import RawTables, read_raw
 from spendlake.streaming import refresh as streams
 
 DEFAULT_YEAR = 2024
+LATEST_YEAR = 2025
 
 # Sort order of the repeatable samples.
 PREVIEW_ORDER = ["report_year", "category", "top_category"]
@@ -252,6 +253,25 @@ def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.category_spelling_variants(_bronze(spark, folder))
 
 
+def similar_vendor_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor names one typing slip apart, with their lines and spend."""
+    return vendors.similar_vendor_names(_silver(spark, folder))
+
+
+def report_amendment_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines added, removed or changed by each amended report."""
+    return amendments.report_amendment_diff(_raw(spark, folder))
+
+
+def suggest_categories_for(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    return suggestions.suggest_categories(_silver(spark, folder), year)
+
+
+def suggest_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories for the expenses of report year 2025, learned from earlier ones."""
+    return suggest_categories_for(spark, folder, LATEST_YEAR)
+
+
 def vendor_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Vendors spelled several ways that differ only in case or padding."""
     return quality.vendor_case_variants(_silver(spark, folder))
@@ -424,17 +444,11 @@ def gold_marts(spark: SparkSession, folder: str) -> DataFrame:
 # --- stored layers and jobs --------------------------------------------------
 
 
-def _stored_bronze(spark: SparkSession, lake: Lakehouse, years) -> DataFrame:
-    if not years:
-        return spark.createDataFrame([], BRONZE_DDL)
-    return refresh.bronze_union(spark, lake, years)
-
-
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land every current file into per-year bronze tables; read them back."""
     lake = _lake(spark)
     counts = refresh.load_bronze(spark, _raw(spark, folder), lake, DEFAULT_LOAD_TS)
-    return _stored_bronze(spark, lake, sorted(counts)).select(*BRONZE_COLUMNS)
+    return refresh.bronze_union(spark, lake, sorted(counts))
 
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,17 +478,16 @@ def write_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per report year in bronze, silver and the combined report."""
-    bronze = _bronze(spark, folder)
-    silver = clean(bronze)
-    gold = reports.combined_report(silver)
-
-    def counted(df: DataFrame, layer: str) -> DataFrame:
-        return df.groupBy("report_year").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), "report_year", "row_count"
-        )
-
-    return counted(bronze, "bronze").unionByName(counted(silver, "silver")).unionByName(counted(gold, "gold"))
+    """Rows per report year in bronze, silver and the combined report, from one
+    aggregation: silver keeps each bronze row, and the report is made of its groups."""
+    groups = materialize(
+        spend.rollup(_silver(spark, folder), ["report_year", "category"]), "category-groups"
+    )
+    lines = groups.groupBy("report_year").agg(F.sum("_lines").alias("row_count"))
+    gold = reports.combined_report(groups).groupBy("report_year").agg(F.count("*").alias("row_count"))
+    layers = [(lines, "bronze"), (lines, "silver"), (gold, "gold")]
+    counted = [df.select(F.lit(layer).alias("layer"), "report_year", "row_count") for df, layer in layers]
+    return functools.reduce(DataFrame.unionByName, counted)
 
 
 def reload_report_year_for(spark: SparkSession, folder: str, year: int) -> DataFrame:
@@ -503,6 +516,28 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return incremental_file_ingest_for(spark, folder, DEFAULT_SINCE)
 
 
+def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """A fingerprint of each year of the stored silver table, load times aside."""
+    lake = _lake(spark)
+    refresh.load_bronze(spark, _raw(spark, folder), lake, DEFAULT_LOAD_TS)
+    refresh.refresh_silver(spark, lake)
+    return tables.row_fingerprints(refresh.read_silver(spark, lake), "report_year", ["ingestion_timestamp"])
+
+
+def incremental_gold_refresh_for(spark: SparkSession, folder: str, since: dt.datetime) -> DataFrame:
+    raw = _raw(spark, folder)
+    lake = _lake(spark)
+    before = raw.only_files(raw.files.where(F.col("landed_at") <= F.lit(since)))
+    refresh.end_to_end_refresh(spark, before, lake, DEFAULT_LOAD_TS)
+    return refresh.incremental_gold_refresh(spark, raw, lake, since, DEFAULT_LOAD_TS)
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """From all layers as refreshed up to the cut-off, take in later landings; the
+    category totals that they changed."""
+    return incremental_gold_refresh_for(spark, folder, DEFAULT_SINCE)
+
+
 def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver with an extra column, overwrite without it, read back."""
     lake = _lake(spark)
@@ -561,7 +596,7 @@ def _streamed_report(spark: SparkSession, folder: str, name: str, report, column
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the manifest as a stream of landings; the bronze tables after."""
     lake, _ = _streamed_bronze(spark, folder)
-    return _stored_bronze(spark, lake, refresh.stored_bronze_years(spark, lake)).select(*BRONZE_COLUMNS)
+    return refresh.bronze_union(spark, lake, refresh.stored_bronze_years(spark, lake))
 
 
 def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,11 @@
 * :func:`end_to_end_refresh` runs bronze, silver and gold in order, each
   step reading what the one before stored, so a failed step leaves earlier
   tables complete.
-* :func:`reload_report_year` and :func:`incremental_file_ingest` replace
-  only the report years whose files changed.
+* :func:`reload_report_year` replaces one report year.
+* :func:`incremental_file_ingest` and :func:`incremental_gold_refresh` read only new
+  landings. Each year's reports are stored in buckets by a hash of their path, so an
+  amended report rewrites its bucket; the stored rollups of that bucket are renewed,
+  and the gold rows of its year are derived from them.
 """
 
 from __future__ import annotations
@@ -25,15 +28,18 @@ import datetime as dt
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.config import BRONZE_COLUMNS, BRONZE_DDL, SILVER_COLUMNS, Lakehouse
+from spendlake.config import (
+    BRONZE_COLUMNS, BRONZE_DDL, PATH_BUCKET, SILVER_COLUMNS, STORED_BRONZE_COLUMNS, Lakehouse,
+)
 from spendlake.operators import ranking, reports, spend
 from spendlake.operators.cleaning import clean_expenses
 from spendlake.plans import tables
 from spendlake.session import materialize
-from spendlake.sources.bronze import every_landing, landed_lines, lines_of_landings, with_load_time
+from spendlake.sources.bronze import every_landing, lines_of_landings, with_load_time
+from spendlake.sources.csv_files import with_source_paths
 from spendlake.sources.landings import current_files
 from spendlake.sources.raw import RawTables
 
@@ -77,44 +83,70 @@ def load_bronze(
     if years is None:
         years = {*landed_years(raw.files), *stored_bronze_years(spark, lake)}
     target = sorted(int(y) for y in years)
-    rows = with_load_time(landed_lines(raw, target), load_ts)
-    return publish_bronze(spark, lake, rows, target)
+    current = current_files(raw.files).where(F.col("report_year").isin(target))
+    return publish_bronze(spark, lake, stored_bronze_rows(raw, lake, current, load_ts), target)
+
+
+def load_report_files(
+    spark: SparkSession, reports: Iterable[tuple[str, int]], lake: Lakehouse, load_ts: dt.datetime
+) -> dict[int, int]:
+    """Load CSV files, given as (path, report year), into the bronze tables of their
+    years, replacing the tables' rows. Returns rows written per year."""
+    reports = list(reports)
+    rows = with_path_bucket(with_source_paths(spark, reports, load_ts), lake)
+    rows = rows.withColumn("file_id", F.lit(None).cast("bigint"))
+    return publish_bronze(spark, lake, rows, {year for _, year in reports})
+
+
+def with_path_bucket(landings: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Landings (path, ...) with the bucket that their rows are stored in."""
+    return landings.withColumn(PATH_BUCKET, F.pmod(F.xxhash64("path"), F.lit(lake.path_buckets)).cast("int"))
+
+
+def stored_bronze_rows(raw: RawTables, lake: Lakehouse, landings: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """The lines of ``landings`` as bronze tables store them."""
+    lines = lines_of_landings(raw, with_path_bucket(landings, lake), keep=(PATH_BUCKET,))
+    return with_load_time(lines, load_ts, keep=("file_id", PATH_BUCKET))
 
 
 def publish_bronze(spark: SparkSession, lake: Lakehouse, rows: DataFrame, years: Iterable[int]) -> dict[int, int]:
-    """Replace the bronze tables of ``years`` with ``rows`` (bronze layout),
+    """Replace the bronze tables of ``years`` with ``rows`` (stored bronze layout),
     reading the rows once for all years."""
     names = {int(y): lake.bronze_table(y) for y in years}
     root = f"{tables.database_location(spark, lake.bronze_db)}/expenses_loads"
-    return tables.publish_by_key(spark, rows.select(*BRONZE_COLUMNS), "report_year", names, root, lake.table_format)
+    rows = rows.select(*STORED_BRONZE_COLUMNS)
+    return tables.publish_by_key(spark, rows, "report_year", names, root, lake.table_format, (PATH_BUCKET, range(lake.path_buckets)))
 
 
-def bronze_union(spark: SparkSession, lake: Lakehouse, years: Iterable[int]) -> DataFrame:
+def bronze_union(
+    spark: SparkSession, lake: Lakehouse, years: Iterable[int], columns: tuple[str, ...] = BRONZE_COLUMNS
+) -> DataFrame:
     """The bronze tables of ``years`` stacked by column name."""
-    frames = [spark.table(lake.bronze_table(y)).select(*BRONZE_COLUMNS) for y in years]
-    return functools.reduce(DataFrame.unionByName, frames)
-
-
-def _counts_by_year(df: DataFrame) -> dict[int, int]:
-    return {int(r[0]): int(r[1]) for r in df.groupBy("report_year").count().collect()}
+    frames = [spark.table(lake.bronze_table(y)).select(*columns) for y in years]
+    empty = spark.createDataFrame([], f"{BRONZE_DDL}, file_id bigint, {PATH_BUCKET} int").select(*columns)
+    return functools.reduce(DataFrame.unionByName, frames) if frames else empty
 
 
 def refresh_silver(spark: SparkSession, lake: Lakehouse) -> dict[int, int]:
-    """Rebuild silver from every bronze table, partitioned by report year,
-    replacing its content. Returns silver rows per year after checking they
-    equal bronze rows per year (both counted without re-reading silver)."""
+    """Rebuild silver from every bronze table, partitioned by report year and
+    bucket, replacing its content. Returns silver rows per year after checking they
+    equal bronze rows per year (both counted in the pass that writes silver)."""
     years = stored_bronze_years(spark, lake)
-    if years:
-        bronze = bronze_union(spark, lake, years)
-    else:
-        bronze = spark.createDataFrame([], BRONZE_DDL)
-    bronze_counts = _counts_by_year(bronze)
-    observed, obs = tables.counts_by_value(clean_expenses(bronze), "report_year", years)
-    tables.overwrite_table(observed, lake.silver_table, lake.table_format, ["report_year"])
-    silver_counts = {y: n for y, n in tables.observed_counts(obs, years).items() if n}
-    if silver_counts != bronze_counts:
-        raise LayerCountError(f"silver rows {silver_counts} differ from bronze rows {bronze_counts}")
-    return silver_counts
+    bronze, read = tables.counts_by_value(
+        bronze_union(spark, lake, years, STORED_BRONZE_COLUMNS), "report_year", years
+    )
+    cleaned, written = tables.counts_by_value(clean_expenses(bronze, keep=(PATH_BUCKET,)), "report_year", years)
+    tables.overwrite_table(cleaned, lake.silver_table, lake.table_format, SILVER_PARTITIONS)
+    check_layer_counts(tables.observed_counts(read, years), tables.observed_counts(written, years))
+    return {y: n for y, n in tables.observed_counts(written, years).items() if n}
+
+
+SILVER_PARTITIONS = ["report_year", PATH_BUCKET]
+
+
+def check_layer_counts(bronze: dict, silver: dict) -> None:
+    if silver != bronze:
+        raise LayerCountError(f"silver rows {silver} differ from bronze rows {bronze}")
 
 
 def read_silver(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -151,13 +183,7 @@ def gold_reconciliation(df) -> DataFrame:
 
 
 # Key sets of the five marts and of the reconciliation check.
-MART_SETS = [
-    ("report_year", "category"),
-    ("report_year", "vendor"),
-    ("report_year", "month"),
-    ("month",),
-    ("report_year",),
-]
+MART_SETS = [("report_year", "category"), ("report_year", "vendor"), ("report_year", "month"), ("report_year",)]
 RECONCILIATION_SETS = [("report_year",), ("report_year", "category"), ("report_year", "vendor"), ("report_year", "month")]
 
 
@@ -186,11 +212,27 @@ def check_reconciliation(cube) -> None:
         raise ReconciliationError(f"gold totals do not add up for years {[r['report_year'] for r in bad]}")
 
 
+STORED_SETS = [(*keys, PATH_BUCKET) for keys in MART_SETS]
+
+
 def mart_rollups(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> spend.Rollups:
     """Every rollup the marts, the reconciliation check and the combined
-    report need, from one aggregation of silver, kept for their uses."""
-    silver = read_silver(spark, lake) if silver is None else silver
-    return spend.rollup_sets(silver, MART_SETS, _shared)
+    report need, from one aggregation of silver. The rollups of stored silver
+    are kept in a table, apart for each bucket of reports, so that a later
+    refresh renews only those of changed buckets."""
+    if silver is not None:
+        return spend.rollup_sets(silver, MART_SETS, _shared)
+    rollups = spend.rollup_sets(spark.table(lake.silver_table), STORED_SETS)
+    tables.overwrite_table(rollups.table, lake.rollups_table, lake.table_format, SILVER_PARTITIONS)
+    return stored_rollups(spark, lake)
+
+
+def stored_rollups(spark: SparkSession, lake: Lakehouse, years: Iterable[int] | None = None) -> spend.Rollups:
+    """The stored rollups, of all report years or of ``years``."""
+    table = spark.table(lake.rollups_table)
+    if years is not None:
+        table = table.where(F.col("report_year").isin(list(years)))
+    return spend.Rollups(table, STORED_SETS, [d for d in spend.STORED_DIMENSIONS if any(d in s for s in STORED_SETS)])
 
 
 def publish_marts(spark: SparkSession, lake: Lakehouse, silver=None) -> dict[str, int]:
@@ -200,16 +242,21 @@ def publish_marts(spark: SparkSession, lake: Lakehouse, silver=None) -> dict[str
     shared = silver if isinstance(silver, spend.Rollups) else mart_rollups(spark, lake, silver)
     check_reconciliation(shared)
     return {
-        mart: tables.overwrite_table(df, lake.mart_table(mart), lake.table_format)
+        mart: tables.overwrite_table(df, lake.mart_table(mart), lake.table_format, year_partition(df))
         for mart, df in gold_marts(shared).items()
     }
 
 
+def year_partition(df: DataFrame) -> list[str] | None:
+    return ["report_year"] if "report_year" in df.columns else None
+
+
 def publish_combined_report(spark: SparkSession, lake: Lakehouse, silver=None) -> int:
     """Write the combined category report from silver or shared rollups;
     returns rows written."""
     silver = read_silver(spark, lake) if silver is None else silver
-    return tables.overwrite_table(reports.combined_report(silver), lake.combined_report_table, lake.table_format)
+    report = reports.combined_report(silver)
+    return tables.overwrite_table(report, lake.combined_report_table, lake.table_format, ["report_year"])
 
 
 def publish_year_reports(spark: SparkSession, lake: Lakehouse, silver: DataFrame | None = None) -> dict[int, int]:
@@ -242,10 +289,6 @@ def end_to_end_refresh(
     return spark.table(lake.combined_report_table).select(*reports.COMBINED_COLUMNS), log
 
 
-def _ensure_silver(spark: SparkSession, lake: Lakehouse, like: DataFrame) -> None:
-    tables.create_empty_like(spark, like, lake.silver_table, lake.table_format, ["report_year"])
-
-
 def reload_report_year(
     spark: SparkSession, raw: RawTables, lake: Lakehouse, year: int, load_ts: dt.datetime
 ) -> DataFrame:
@@ -254,14 +297,29 @@ def reload_report_year(
     Returns the year's stored silver rows."""
     tables.ensure_databases(spark, lake)
     year = int(year)
-    rows = with_load_time(landed_lines(raw, [year]), load_ts)
-    publish_bronze(spark, lake, rows, [year])
-    cleaned = clean_expenses(spark.table(lake.bronze_table(year)).select(*BRONZE_COLUMNS))
-    _ensure_silver(spark, lake, cleaned)
-    tables.overwrite_partition(spark, cleaned, lake.silver_table, "report_year", year)
+    load_bronze(spark, raw, lake, load_ts, [year])
+    renew_silver(spark, lake, [(year, bucket) for bucket in range(lake.path_buckets)])
     return read_silver(spark, lake).where(F.col("report_year") == year)
 
 
+def renew_silver(spark: SparkSession, lake: Lakehouse, changed: list[tuple[int, int]]) -> None:
+    """Clean the bronze rows of the changed (report year, bucket) parts again and
+    replace these parts of silver; the others are untouched."""
+    bronze = _parts(bronze_union(spark, lake, sorted({y for y, _ in changed}), STORED_BRONZE_COLUMNS), changed)
+    read = Observation()
+    cleaned = clean_expenses(bronze.observe(read, F.count("*").alias("n")), keep=(PATH_BUCKET,))
+    tables.create_empty_like(spark, cleaned, lake.silver_table, lake.table_format, SILVER_PARTITIONS)
+    written = tables.replace_partitions(spark, cleaned, lake.silver_table, SILVER_PARTITIONS, changed, lake.table_format)
+    check_layer_counts({"changed": int(read.get["n"])}, {"changed": written})
+
+
+def _parts(rows: DataFrame, changed: list[tuple[int, int]]) -> DataFrame:
+    """Rows of some (report year, bucket) parts, as a filter that prunes partitions."""
+    by_year = {year: [b for y, b in changed if y == year] for year, _ in changed}
+    wanted = [(F.col("report_year") == y) & F.col(PATH_BUCKET).isin(buckets) for y, buckets in by_year.items()]
+    return rows.where(functools.reduce(lambda a, b: a | b, wanted, F.lit(False)))
+
+
 def _landing_lines(raw: RawTables, since: dt.datetime) -> DataFrame:
     """Data lines of landings after ``since`` (current or not), by file_id."""
     lines = lines_of_landings(raw, every_landing(raw.files.where(F.col("landed_at") > F.lit(since))))
@@ -278,7 +336,6 @@ def new_landings(raw: RawTables, since: dt.datetime) -> DataFrame:
         "report_year",
         "landed_at",
         F.lag("file_id").over(order).alias("replaced_file_id"),
-        F.lag("report_year").over(order).alias("_replaced_year"),
     ).where(F.col("landed_at") > F.lit(since))
     return ranked.join(_landing_lines(raw, since), "file_id", "left").select(
         "file_id",
@@ -287,39 +344,135 @@ def new_landings(raw: RawTables, since: dt.datetime) -> DataFrame:
         F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
         "replaced_file_id",
         "landed_at",
-        "_replaced_year",
+        "path",
     )
 
 
+LANDING_COLUMNS = ["file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id"]
+
+
+def replace_landings(
+    spark: SparkSession, raw: RawTables, lake: Lakehouse, files: DataFrame, paths: DataFrame, load_ts: dt.datetime
+) -> list[tuple[int, int]]:
+    """Make bronze hold the current landing of each of ``paths`` (path), by the
+    manifest ``files``, and no other landing of them.
+
+    Only lines of these landings are read from the raw tables. The other reports of
+    a changed bucket are kept as stored, with their load times. ``files`` may have
+    each landing's own load time in ``loaded_at``. Doing it twice gives the same
+    tables. Returns the changed (report year, bucket) parts.
+    """
+    affected = materialize(with_path_bucket(files.join(paths, "path", "left_semi"), lake), "affected-landings")
+    changed = sorted(tuple(r) for r in affected.select("report_year", PATH_BUCKET).distinct().collect())
+    current = current_files(affected)
+    staged = stored_bronze_rows(raw, lake, current, load_ts)
+    if "loaded_at" in files.columns:
+        times = affected.select("file_id", "loaded_at")
+        staged = staged.join(times, "file_id").withColumn("ingestion_timestamp", F.col("loaded_at"))
+    staged = materialize(staged.select(*STORED_BRONZE_COLUMNS), "landed-rows")
+    for year in sorted({y for y, _ in changed}):
+        name, rows = lake.bronze_table(year), staged.where(F.col("report_year") == year)
+        if not tables.table_exists(spark, name):
+            publish_bronze(spark, lake, rows, [year])
+            continue
+        parts = [(bucket,) for y, bucket in changed if y == year]
+        stored = spark.table(name).select(*STORED_BRONZE_COLUMNS).where(F.col(PATH_BUCKET).isin([b for b, in parts]))
+        kept = stored.join(affected.select("file_id"), "file_id", "left_anti").select(*STORED_BRONZE_COLUMNS)
+        tables.replace_partitions(spark, kept.unionByName(rows), name, [PATH_BUCKET], parts, lake.table_format)
+    return changed
+
+
+def _not_loaded(spark: SparkSession, lake: Lakehouse, landings: DataFrame) -> DataFrame:
+    """Landings that the load log does not list yet."""
+    if not tables.table_exists(spark, lake.load_log_table):
+        return landings
+    return materialize(landings.join(spark.table(lake.load_log_table), "file_id", "left_anti"), "new-landings")
+
+
+def _log_landings(spark: SparkSession, lake: Lakehouse, landings: DataFrame, load_ts: dt.datetime) -> None:
+    loaded = landings.select(*LANDING_COLUMNS, "landed_at", F.lit(load_ts).cast("timestamp").alias("loaded_at"))
+    tables.append_table(spark, loaded, lake.load_log_table, lake.table_format)
+
+
 def incremental_file_ingest(
     spark: SparkSession, raw: RawTables, lake: Lakehouse, since: dt.datetime, load_ts: dt.datetime
 ) -> DataFrame:
     """Load landings after ``since`` into bronze, replacing earlier landings
     of the same paths, and record them in the load log.
 
-    Work is done per affected report year (years of new landings and of the
-    landings they replace): the year's bronze table is rebuilt from its
-    current landings. A landing is logged once its year and the year it moved
-    out of are both rebuilt. A run stopped part-way resumes from the log:
-    landings already logged are not loaded again, and rebuilding a year twice
-    gives the same table. Returns one row per landing after ``since``.
+    Only buckets with such landings are rewritten. Landings are logged once they are
+    stored, and those logged are not loaded again; a run stopped before that loads
+    its landings anew, with the same result. Returns one row per landing after
+    ``since``.
     """
     tables.ensure_databases(spark, lake)
     landings = materialize(new_landings(raw, since), "new-landings")
-    pending = landings
-    if tables.table_exists(spark, lake.load_log_table):
-        logged = spark.table(lake.load_log_table).select("file_id")
-        pending = materialize(landings.join(logged, "file_id", "left_anti"), "new-landings")
-    moved_from = F.coalesce("_replaced_year", "report_year")
-    year_rows = pending.select(F.explode(F.array("report_year", moved_from))).distinct().collect()
-    for year in sorted(int(r[0]) for r in year_rows):
-        publish_bronze(spark, lake, with_load_time(landed_lines(raw, [year]), load_ts), [year])
-        done = pending.where(F.greatest("report_year", moved_from) == year).select(
-            "file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id", "landed_at",
-            F.lit(load_ts).cast("timestamp").alias("loaded_at"),
-        )
-        tables.append_table(spark, done, lake.load_log_table, lake.table_format)
-    return landings.select("file_id", "source_file", "report_year", "rows_loaded", "replaced_file_id")
+    pending = _not_loaded(spark, lake, landings)
+    if not pending.isEmpty():
+        replace_landings(spark, raw, lake, raw.files, pending.select("path"), load_ts)
+        _log_landings(spark, lake, pending, load_ts)
+    return landings.select(*LANDING_COLUMNS)
+
+
+def incremental_gold_refresh(
+    spark: SparkSession, raw: RawTables, lake: Lakehouse, since: dt.datetime, load_ts: dt.datetime
+) -> DataFrame:
+    """Take landings after ``since`` into bronze, silver, the marts and the combined
+    report, and return the category totals that changed: report_year, category, and
+    spend and transactions before and after, null where the category is missing.
+
+    Stored rows of report years without such landings are left alone; the monthly
+    mart, which runs across report years, is derived anew from the stored rollups.
+    Landings are logged at the end, so a stopped run is repeated in full; every step
+    gives the same tables when repeated. Without new landings nothing is written.
+    """
+    pending = _not_loaded(spark, lake, materialize(new_landings(raw, since), "new-landings"))
+    if pending.isEmpty():
+        return spark.createDataFrame([], CATEGORY_CHANGES)
+    touched = raw.files.join(pending.select("path"), "path", "left_semi")
+    years = sorted(int(r[0]) for r in touched.select("report_year").distinct().collect())
+    mart = lake.mart_table("gold_spend_by_category")
+    before = materialize(spark.table(mart).where(F.col("report_year").isin(years)), "category-spend")
+
+    changed = replace_landings(spark, raw, lake, raw.files, pending.select("path"), load_ts)
+    renew_silver(spark, lake, changed)
+    renewed = spend.rollup_sets(_parts(spark.table(lake.silver_table), changed), STORED_SETS).table
+    tables.replace_partitions(spark, renewed, lake.rollups_table, SILVER_PARTITIONS, changed, lake.table_format)
+    rollups = stored_rollups(spark, lake, years)
+    check_reconciliation(rollups)
+    reports_of_years = {lake.mart_table(name): df for name, df in gold_marts(rollups).items()}
+    reports_of_years[lake.combined_report_table] = reports.combined_report(rollups)
+    for name, df in reports_of_years.items():
+        if year_partition(df):
+            values = [(year,) for year in years]
+            tables.replace_partitions(spark, df, name, ["report_year"], values, lake.table_format)
+    months = spend.spend_by_month(stored_rollups(spark, lake))
+    tables.overwrite_table(months, lake.mart_table("gold_spend_by_month"), lake.table_format)
+    _log_landings(spark, lake, pending, load_ts)
+    after = spark.table(mart).where(F.col("report_year").isin(years))
+    return materialize(category_changes(before, after), "category-changes")
+
+
+CATEGORY_CHANGES = (
+    "report_year int, category string, spend_before decimal(38,2), spend_after decimal(38,2), "
+    "transactions_before bigint, transactions_after bigint"
+)
+
+
+def category_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Categories whose spend or transaction count differs between two states of
+    :func:`spendlake.operators.spend.spend_by_category_year`. Nulls are equal."""
+    measures = {"total_spend": "spend", "transaction_count": "transactions"}
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        values = [F.col(c).alias(f"{short}_{name}") for c, short in measures.items()]
+        return df.select("report_year", "category", *values, F.lit(True).alias(f"in_{name}"))
+
+    both = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
+    pairs = [(f"{short}_before", f"{short}_after") for short in (*measures.values(), "in")]
+    joined = both.groupBy("report_year", "category").agg(*[F.max(c).alias(c) for pair in pairs for c in pair])
+    same = functools.reduce(lambda x, y: x & y, [F.col(b).eqNullSafe(F.col(a)) for b, a in pairs])
+    return joined.where(~same).select("report_year", "category", *pairs[0], *pairs[1])
 
 
 def loaded_up_to(spark: SparkSession, lake: Lakehouse) -> dt.datetime | None:

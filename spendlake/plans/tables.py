@@ -98,6 +98,58 @@ def create_empty_like(spark: SparkSession, df: DataFrame, name: str, table_forma
         overwrite_table(df.limit(0), name, table_format, partition_by)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"]
+
+
+def _condition(columns: Sequence[str], value: tuple, glue: str) -> str:
+    return glue.join(f"`{c}` = {int(v)}" for c, v in zip(columns, value))
+
+
+def point_partitions(spark: SparkSession, name: str, columns: Sequence[str], paths: dict, gone: set | None = None) -> None:
+    """Make partitions of a table read the files under ``paths`` (by the values of
+    ``columns``), and drop those in ``gone``, or all others if that is None."""
+    stored = {tuple(int(p.split("=")[1]) for p in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    part = {v: f"PARTITION ({_condition(columns, v, ', ')})" for v in stored | paths.keys()}
+    for v in sorted(stored & paths.keys()):
+        spark.sql(f"ALTER TABLE {name} {part[v]} SET LOCATION '{paths[v]}'")
+    new = " ".join(f"{part[v]} LOCATION '{paths[v]}'" for v in sorted(paths.keys() - stored))
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {new}")
+    old = ", ".join(part[v] for v in sorted((stored if gone is None else stored & gone) - paths.keys()))
+    if old:
+        spark.sql(f"ALTER TABLE {name} DROP {old}")
+    spark.catalog.refreshTable(name)
+
+
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, name: str, columns: Sequence[str], values: Sequence[tuple], table_format: str
+) -> int:
+    """Make the partitions ``values`` (of ``columns``) of a table hold exactly
+    ``rows``; other partitions are untouched.
+
+    The rows are written to a new folder in one pass, then the partitions are
+    pointed at it. So ``rows`` may come from the same table, a stopped write changes
+    nothing, and readers see each partition either old or new. Returns the number of
+    rows written."""
+    stored = [f.name for f in spark.table(name).schema.fields]
+    keys = {value: "/".join(f"{c}={v}" for c, v in zip(columns, value)) for value in values}
+    part = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in columns])
+    obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
+    observed = rows.select(*stored).observe(obs, *[F.count_if(part == k).alias(k) for k in keys.values()])
+    if table_format not in FOLDER_FORMATS:
+        where = " OR ".join(f"({_condition(columns, v, ' AND ')})" for v in values)
+        observed.write.format(table_format).mode("overwrite").option("replaceWhere", where).saveAsTable(name)
+        return sum(observed_counts(obs, keys.values()).values())
+    db, table = name.split(".")
+    folder = f"{database_location(spark, db)}/{table}_loads/load-{uuid.uuid4().hex[:12]}"
+    observed.write.format(table_format).mode("errorifexists").partitionBy(*columns).save(folder)
+    counts = observed_counts(obs, keys.values())
+    point_partitions(spark, name, columns, {v: f"{folder}/{k}" for v, k in keys.items() if counts[k]}, set(values))
+    return sum(counts.values())
+
+
 def counts_by_value(df: DataFrame, key: str, values) -> tuple[DataFrame, Observation]:
     """Observe, in the pass that consumes ``df``, how many rows carry each
     of ``values`` in column ``key``."""
@@ -117,15 +169,20 @@ def database_location(spark: SparkSession, db: str) -> str:
     return spark.catalog.getDatabase(db).locationUri.rstrip("/")
 
 
-def point_table_at(spark: SparkSession, name: str, path: str, schema, table_format: str) -> None:
-    """Make ``name`` read the files under ``path``: create it, or move an
-    existing table there. Moving is a catalog change, so readers see either
-    the old rows or the new ones, never a half-written table."""
+def point_table_at(
+    spark: SparkSession, name: str, path: str, schema, table_format: str, within: str | None = None
+) -> None:
+    """Make ``name`` read the files under ``path``, partitioned by ``within``:
+    create it, or move an existing table there. Moving is a catalog change, so
+    readers see old rows or new ones, never half-written ones."""
     if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
-    else:
+    elif within is None:
         spark.catalog.createTable(name, path=path, source=table_format, schema=schema)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {table_format} PARTITIONED BY (`{within}`) LOCATION '{path}'")
 
 
 # Formats whose folders are readable tables on their own, so one partitioned
@@ -140,36 +197,47 @@ def publish_by_key(
     names: dict,
     root: str,
     table_format: str = "parquet",
+    within: tuple[str, Sequence[int]] | None = None,
 ) -> dict:
     """Write ``rows`` once, split by ``key``, and make table ``names[v]``
     hold exactly the rows whose key is ``v``, replacing what it held.
 
     The rows go to a new folder under ``root``, partitioned by a copy of the
     key so that every partition folder keeps all columns; each table is then
-    pointed at its partition folder. A value without rows gets an empty
-    folder. Earlier folders are left in place for readers still using them.
+    pointed at its partition folder. ``within``, a column and its possible values,
+    partitions each table further. A value without rows gets an empty folder. Earlier folders are left in place for readers still using them.
     Returns the rows written per value, counted in the same pass.
     """
     values = sorted(names)
-    observed, obs = counts_by_value(rows, key, values)
+    inner, parts = within or (None, [None])
+    combined = F.concat_ws("/", F.col(key).cast("string"), *([F.col(inner).cast("string")] if inner else []))
+    obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
+    wanted = {(v, p): f"{v}/{p}" if inner else f"{v}" for v in values for p in parts}
+    metrics = [F.count_if(combined == k).alias(k) for k in wanted.values()] or [F.count("*").alias("_rows")]
+    observed = rows.observe(obs, *metrics)
     if table_format not in FOLDER_FORMATS:
         staged = f"{root}/staged-{uuid.uuid4().hex[:12]}"
         observed.write.mode("errorifexists").partitionBy(key).parquet(staged)
         copy = spark.read.schema(rows.schema).option("basePath", staged).parquet(staged)
         for v in values:
-            overwrite_table(copy.where(F.col(key) == v).select(*rows.columns), names[v], table_format)
-        return observed_counts(obs, values)
+            mine = copy.where(F.col(key) == v).select(*rows.columns)
+            overwrite_table(mine, names[v], table_format, [inner] if inner else None)
+        found = observed_counts(obs, wanted.values())
+        return {v: sum(found[wanted[v, p]] for p in parts) for v in values}
     part = f"_{key}_part"
     folder = f"{root}/load-{uuid.uuid4().hex[:12]}"
-    observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(part).save(
-        folder
-    )
-    counts = observed_counts(obs, values)
+    by = [part, inner] if inner else [part]
+    observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(*by).save(folder)
+    found = observed_counts(obs, wanted.values())
+    counts = {v: sum(found[wanted[v, p]] for p in parts) for v in values}
     for v in values:
         path = f"{folder}/{part}={v}"
         if counts[v] == 0:
-            rows.limit(0).write.format(table_format).mode("errorifexists").save(path)
-        point_table_at(spark, names[v], path, rows.schema, table_format)
+            rows.limit(0).drop(inner or "").write.format(table_format).mode("errorifexists").save(path)
+        point_table_at(spark, names[v], path, rows.schema, table_format, inner)
+        if inner:
+            paths = {(p,): f"{path}/{inner}={p}" for p in parts if found[wanted[v, p]]}
+            point_partitions(spark, names[v], [inner], paths)
     return counts
 
 
@@ -178,6 +246,21 @@ def table_row_count(spark: SparkSession, name: str) -> int:
     return int(spark.table(name).count())
 
 
+def row_fingerprints(table: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
+    """Per value of ``key``: the number of rows and a text that two tables share only
+    if they hold the same rows equally often, in whatever order and files.
+
+    Each row is hashed with its column names, and parts of the hashes are added up
+    exactly. A sum, unlike a parity, tells two copies of a row from none.
+    """
+    columns = [c for c in table.columns if c not in ignore]
+    row = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary"), 256)
+    hashed = table.select(key, row.alias("row"))
+    parts = [F.conv(F.substring("row", 1 + 15 * i, 15), 16, 10).cast("decimal(20,0)") for i in range(4)]
+    sums = F.concat_ws("-", F.count("*"), *[F.sum(p).cast("string") for p in parts])
+    return hashed.groupBy(key).agg(F.count("*").alias("row_count"), F.sha2(sums.cast("binary"), 256).alias("fingerprint"))
+
+
 def verify_table(spark: SparkSession, name: str, order_by: Sequence[str], rows: int = 5) -> DataFrame:
     """A repeatable sample of a stored table with its total row count.
 

@@ -26,14 +26,15 @@ from spendlake.sources.landings import current_files
 from spendlake.sources.raw import RawTables
 
 
-def lines_of_landings(raw: RawTables, landings: DataFrame) -> DataFrame:
+def lines_of_landings(raw: RawTables, landings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data lines of the given landings (file_id, parsed, source_file,
-    report_year): file_id, the eight raw fields, source_file, report_year."""
-    lineage = ["file_id", "source_file", "report_year"]
+    report_year): file_id, the eight raw fields, source_file, report_year and the
+    ``keep`` columns of the landings."""
+    lineage = ["file_id", "source_file", "report_year", *keep]
     parsed = raw.lines.join(landings.where(F.col("parsed")).select(*lineage), "file_id")
     text_files = landings.where(~F.col("parsed")).select(*lineage)
     text = csv_scan(raw.text_lines.join(text_files, "file_id"), keep=lineage[1:])
-    columns = ["file_id", *RAW_FIELDS, "source_file", "report_year"]
+    columns = ["file_id", *RAW_FIELDS, *lineage[1:]]
     return parsed.select(*columns).unionByName(text.select(*columns))
 
 
@@ -51,15 +52,16 @@ def landed_lines(raw: RawTables, years: Iterable[int] | None = None) -> DataFram
     return lines_of_landings(raw, current)
 
 
-def with_load_time(lines: DataFrame, load_ts: dt.datetime) -> DataFrame:
+def with_load_time(lines: DataFrame, load_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bronze layout: the raw fields, source_file, report_year and the run's
-    load time on every row."""
+    load time on every row, then the ``keep`` columns of the lines."""
     return lines.select(
         *RAW_FIELDS,
         "source_file",
         "report_year",
         F.lit(load_ts).cast("timestamp").alias("ingestion_timestamp"),
-    ).select(*BRONZE_COLUMNS)
+        *keep,
+    ).select(*BRONZE_COLUMNS, *keep)
 
 
 def bronze_rows(raw: RawTables, load_ts: dt.datetime, years: Iterable[int] | None = None) -> DataFrame:

@@ -1,50 +1,82 @@
 """Load expense reports from CSV files, given each file's path and report year.
 
-Files with the same header line and report year are read together, by Spark's
-CSV reader, as text. Columns are bound by name, so their order, a correctly
-spelled ``Quantity`` and further columns do not matter; a column that a file
-lacks is null. Quoted fields may hold commas, doubled quotes and line breaks.
+One job reads the header lines of all files. Files with the same header are then
+read together by Spark's CSV reader, as text. Columns are bound by name, so their
+order, a correctly spelled ``Quantity`` and further columns do not matter; a column
+that a file lacks is null. Quoted fields may hold commas, doubled quotes and line
+breaks. Files without any line give no rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import functools
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.config import BRONZE_COLUMNS, BRONZE_DDL, HEADER_ALIASES, RAW_FIELDS
+from spendlake.functions.text import csv_fields, file_name
 
 # With a null text that no report holds, "" stays empty text and an empty field is null.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\u0000", "emptyValue": ""}
 
 
+def exact_path(path: str) -> str:
+    """A path whose brackets, braces and stars stand for themselves when Spark reads it."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _location(path: str) -> str:
+    """A path without scheme and host, which Spark may add or drop."""
+    return re.sub("/+", "/", re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path))
+
+
+def _source_path() -> Column:
+    """The location of a row's file; Spark gives it percent-encoded, except for '+'."""
+    encoded = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), "/+", "/")
+
+
+def _headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """Column names of each file that has a line, by location."""
+    lines = spark.read.text([exact_path(p) for p in paths]).where("_metadata.file_block_start = 0")
+    first = lines.select(_source_path().alias("path"), "value", F.monotonically_increasing_id().alias("n")).groupBy(
+        "path"
+    ).agg(F.min_by("value", "n").alias("value"))
+    return {r["path"]: tuple(r["names"]) for r in first.select("path", csv_fields("value").alias("names")).collect()}
+
+
 def read_report_files(spark: SparkSession, reports: Iterable[tuple[str, int]], load_ts: dt.datetime) -> DataFrame:
     """Bronze rows of the files in ``reports`` (path, report year)."""
+    return with_source_paths(spark, reports, load_ts).select(*BRONZE_COLUMNS)
+
+
+def with_source_paths(spark: SparkSession, reports: Iterable[tuple[str, int]], load_ts: dt.datetime) -> DataFrame:
+    """Bronze rows with the ``path`` of their file."""
+    reports = {_location(path): (path, int(year)) for path, year in reports}
     layouts: dict[tuple, list[str]] = defaultdict(list)
-    for path, year in reports:
-        header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-        layouts[tuple(header), int(year)].append(path)
-    frames = [_read(spark, header, year, paths, load_ts) for (header, year), paths in layouts.items()]
-    return functools.reduce(DataFrame.unionByName, frames, spark.createDataFrame([], BRONZE_DDL))
-
-
-def _read(spark: SparkSession, header: tuple, year: int, paths: list[str], load_ts: dt.datetime) -> DataFrame:
-    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in header)
-    rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
-
-    def field(name: str):
-        present = [n for n in (name, *HEADER_ALIASES.get(name, ())) if n in header]
-        return (F.col(f"`{present[0]}`") if present else F.lit(None).cast("string")).alias(name)
-
-    # The name comes percent-encoded, except for '+'.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return rows.select(
-        *[field(name) for name in RAW_FIELDS],
-        file_name.alias("source_file"),
-        F.lit(year).cast("int").alias("report_year"),
-        F.lit(load_ts).cast("timestamp").alias("ingestion_timestamp"),
-    ).select(*BRONZE_COLUMNS)
+    if reports:
+        for location, header in _headers(spark, [path for path, _ in reports.values()]).items():
+            layouts[header].append(reports[location][0])
+    empty = spark.createDataFrame([], f"path string, {BRONZE_DDL}")
+    years = spark.createDataFrame([(p, y) for p, (_, y) in reports.items()], "path string, report_year int")
+    rows = [_read(spark, header, paths).join(years, "path") for header, paths in layouts.items()]
+    stamped = [
+        df.withColumns({"source_file": file_name("path"), "ingestion_timestamp": F.lit(load_ts).cast("timestamp")}) for df in rows
+    ]
+    return functools.reduce(DataFrame.unionByName, stamped, empty)
+
+
+def _read(spark: SparkSession, header: tuple, paths: list[str]) -> DataFrame:
+    names = [f"_{i}" for i in range(len(header))]
+    rows = spark.read.schema(", ".join(f"{n} string" for n in names)).options(**CSV_OPTIONS).csv([exact_path(p) for p in paths])
+
+    def field(name: str) -> Column:
+        at = next((header.index(n) for n in (name, *HEADER_ALIASES.get(name, ())) if n in header), None)
+        return (F.lit(None).cast("string") if at is None else F.col(names[at])).alias(name)
+
+    return rows.select(*[field(name) for name in RAW_FIELDS], _source_path().alias("path"))

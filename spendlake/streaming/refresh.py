@@ -3,27 +3,25 @@
 Landings arrive as a stream of manifest rows. Three chained streaming
 queries keep the layers current:
 
-1. **bronze**: each micro-batch of landings is added to a landing register;
-   the report years it touches (its own years and those of the landings it
-   supersedes) get their bronze tables rebuilt from their current landings,
-   each landing's rows stamped with the time that landing was first loaded.
-   The touched years are appended to a bronze change feed.
-2. **silver**: reads the bronze change feed as a stream and replaces the
-   silver partition of every touched year with its cleaned bronze rows,
-   then appends the years to a silver change feed.
+1. **bronze**: each micro-batch of landings is added to a landing register, and
+   its lines replace those of the landings it supersedes. Only the buckets of
+   reports that it touches are rewritten; their (report year, bucket) parts are
+   appended to a bronze change feed. Rows carry the time their landing was loaded.
+2. **silver**: reads the bronze change feed as a stream and replaces every touched
+   part of silver with its cleaned bronze rows, then appends the parts to a
+   silver change feed.
 3. **published reports**: read the silver change feed as a stream and
    replace the touched years' partitions of a report table (spend by
    category and year, by month, the combined report) with the report
    recomputed over those years' silver rows.
 
-Replacing whole report years is what makes superseded landings stop
-counting and lets a late row change a year's top category; the work per
-micro-batch is bounded by the touched years, never the whole history.
+Replacing whole parts is what makes superseded landings stop counting; reports are
+recomputed for touched years, which lets a late row change a year's top category.
 
 Every sink is ``foreachBatch`` with a checkpoint: Spark records each
 micro-batch's offsets before running it and replays an unfinished batch
 after a restart. All writes a batch makes are idempotent (the landing
-register skips a batch already registered, table rebuilds and partition
+register skips a landing already registered, table rebuilds and partition
 overwrites give the same rows twice), so a replayed batch loads nothing
 twice and a restart loses nothing.
 """
@@ -37,19 +35,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlake.config import BRONZE_COLUMNS, RAW_FIELDS, SILVER_COLUMNS, Lakehouse
-from spendlake.operators.cleaning import clean_expenses
+from spendlake.config import DEFAULT_LOAD_TS, PATH_BUCKET, SILVER_COLUMNS, Lakehouse
 from spendlake.plans import tables
-from spendlake.plans.refresh import publish_bronze
-from spendlake.sources.bronze import lines_of_landings
-from spendlake.sources.landings import current_files
+from spendlake.plans.refresh import renew_silver, replace_landings
 from spendlake.sources.raw import RawTables
 
 LANDING_SCHEMA = (
     "file_id bigint, path string, report_year int, unit_code string, landed_at timestamp, "
     "header string, parsed boolean"
 )
-FEED_SCHEMA = "batch_id bigint, report_year int"
+FEED_SCHEMA = f"batch_id bigint, report_year int, {PATH_BUCKET} int"
 
 
 @dataclass(frozen=True)
@@ -85,14 +80,14 @@ def _ensure_feed(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], FEED_SCHEMA).write.mode("append").parquet(path)
 
 
-def _append_feed(spark: SparkSession, path: str, batch_id: int, years: list[int]) -> None:
-    if years:
-        rows = [(int(batch_id), int(y)) for y in years]
+def _append_feed(spark: SparkSession, path: str, batch_id: int, parts: list[tuple[int, int]]) -> None:
+    if parts:
+        rows = [(int(batch_id), *part) for part in parts]
         spark.createDataFrame(rows, FEED_SCHEMA).write.mode("append").parquet(path)
 
 
-def _touched_years(batch: DataFrame) -> list[int]:
-    return sorted(int(r[0]) for r in batch.select("report_year").distinct().collect())
+def _touched_parts(batch: DataFrame) -> list[tuple[int, int]]:
+    return sorted(tuple(r) for r in batch.select("report_year", PATH_BUCKET).distinct().collect())
 
 
 def register_table(lake: Lakehouse) -> str:
@@ -122,20 +117,12 @@ class BronzeStream:
         spark = batch.sparkSession
         self._register(spark, batch, batch_id)
         register = spark.table(register_table(self.lake))
-        paths = batch.select("path").distinct()
-        touched = register.join(paths, "path", "left_semi").select("report_year").distinct().collect()
-        years = sorted(int(r[0]) for r in touched)
-        current = current_files(register.drop("batch_id", "loaded_at"))
-        stamps = register.select("file_id", "loaded_at")
-        landings = current.where(F.col("report_year").isin(years))
-        lines = lines_of_landings(self.raw, landings).join(stamps, "file_id")
-        rows = lines.select(*RAW_FIELDS, "source_file", "report_year", F.col("loaded_at").alias("ingestion_timestamp"))
-        publish_bronze(spark, self.lake, rows, years)
-        _append_feed(spark, self.feed, batch_id, years)
+        parts = replace_landings(spark, self.raw, self.lake, register, batch.select("path"), DEFAULT_LOAD_TS)
+        _append_feed(spark, self.feed, batch_id, parts)
 
 
 class SilverStream:
-    """foreachBatch handler that re-cleans the touched years into silver."""
+    """foreachBatch handler that re-cleans the touched parts into silver."""
 
     def __init__(self, lake: Lakehouse, locations: StreamLocations):
         self.lake = lake
@@ -143,12 +130,10 @@ class SilverStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        years = _touched_years(batch)
-        for year in years:
-            cleaned = clean_expenses(spark.table(self.lake.bronze_table(year)).select(*BRONZE_COLUMNS))
-            tables.create_empty_like(spark, cleaned, self.lake.silver_table, self.lake.table_format, ["report_year"])
-            tables.overwrite_partition(spark, cleaned, self.lake.silver_table, "report_year", year)
-        _append_feed(spark, self.feed, batch_id, years)
+        parts = _touched_parts(batch)
+        if parts:
+            renew_silver(spark, self.lake, parts)
+        _append_feed(spark, self.feed, batch_id, parts)
 
 
 class PublishStream:
@@ -162,14 +147,14 @@ class PublishStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        years = _touched_years(batch)
+        years = sorted({year for year, _ in _touched_parts(batch)})
         if not years:
             return
         silver = spark.table(self.lake.silver_table).select(*SILVER_COLUMNS)
         result = self.report(silver.where(F.col("report_year").isin(years)))
         tables.create_empty_like(spark, result, self.table, self.lake.table_format, ["report_year"])
-        for year in years:
-            tables.overwrite_partition(spark, result.where(F.col("report_year") == year), self.table, "report_year", year)
+        values = [(year,) for year in years]
+        tables.replace_partitions(spark, result, self.table, ["report_year"], values, self.lake.table_format)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -67,14 +67,14 @@ def test_incremental_load_stopped_between_two_years(spark, monkeypatch):
     lake = tables.ensure_databases(spark, Lakehouse.fresh("i"))
     since = utc(2025, 1, 15)
     refresh.load_bronze(spark, raw.only_files(raw.files.where("file_id < 3")), lake, DEFAULT_LOAD_TS)
-    publish = refresh.publish_bronze
+    replace = tables.replace_partitions
 
-    def stops(spark, lake, rows, years):
-        if list(years) == [2025]:
+    def stops(spark, rows, name, *more):
+        if name == lake.bronze_table(2025):
             raise RuntimeError("stopped")
-        return publish(spark, lake, rows, years)
+        return replace(spark, rows, name, *more)
 
-    monkeypatch.setattr(refresh, "publish_bronze", stops)
+    monkeypatch.setattr(tables, "replace_partitions", stops)
     with pytest.raises(RuntimeError):
         refresh.incremental_file_ingest(spark, raw, lake, since, DEFAULT_LOAD_TS)
     monkeypatch.undo()
@@ -105,6 +105,21 @@ def test_csv_files_bind_by_header(spark):
     assert (b.ExpenseID, b.Items, b.Quanitity, b.Remarks, b.Vendor, b.report_year) == (None, "C:\\x", "3", "", "Acme", 2025)
 
 
+def test_csv_files_with_pattern_characters_and_without_lines(spark):
+    folder = Path(tempfile.mkdtemp(prefix="reports [x]{1}-"))
+    names = ["Report [1].csv", "Report *.csv", "Report 1.csv", "a{b,c}%20?.csv"]
+    for name in names:
+        (folder / name).write_text(f"{HEADER}\n{name[7:8]},Pen,,,,,,\n")
+    (folder / "empty.csv").write_text("")
+    (folder / "header [only].csv").write_text(HEADER)
+    reports = [(f"{folder}/{n}", 2020 + i) for i, n in enumerate([*names, "empty.csv", "header [only].csv"])]
+    rows = read_report_files(spark, reports, DEFAULT_LOAD_TS).collect()
+    assert sorted((r.source_file, r.ExpenseID, r.report_year) for r in rows) == sorted(
+        (n, n[7:8], 2020 + i) for i, n in enumerate(names)
+    )
+    assert read_report_files(spark, [], DEFAULT_LOAD_TS).count() == 0
+
+
 def test_spend_change_and_double_claims(spark):
     d = Decimal
     spend = [(2020, "A", d("100.00")), (2021, "A", d("100.01")), (2021, None, d("5.00")), (2020, "B", d("-8.00")),
