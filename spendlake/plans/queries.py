@@ -33,7 +33,7 @@ from spendlake.operators import (
     amendments, approx, comparisons, quality, ranking, reports, spend, suggestions, vendors,
 )
 from spendlake.operators.cleaning import clean_expenses as clean, date_offsets_by_year, out_of_year_expenses as out_of_year
-from spendlake.plans import refresh, tables
+from spendlake.plans import refresh, retention, tables
 from spendlake.sources import landings
 from spendlake.sources.bronze import bronze_rows, every_landing, landed_lines, lines_of_landings
 from spendlake.sources.csv_text import csv_scan as scan_text
@@ -516,6 +516,21 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return incremental_file_ingest_for(spark, folder, DEFAULT_SINCE)
 
 
+def remove_replaced_loads_for(spark: SparkSession, folder: str, load_ts: dt.datetime) -> DataFrame:
+    raw = _raw(spark, folder)
+    housekeeping = retention.Housekeeping()
+    lake = _lake(spark)
+    refresh.end_to_end_refresh(spark, raw, lake, load_ts)
+    refresh.end_to_end_refresh(spark, raw, lake, load_ts)
+    housekeeping.remove_unused(spark, lake)
+    return refresh.read_silver(spark, lake)
+
+
+def remove_replaced_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all layers twice, delete what the first run stored, and read silver."""
+    return remove_replaced_loads_for(spark, folder, DEFAULT_LOAD_TS)
+
+
 def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """A fingerprint of each year of the stored silver table, load times aside."""
     lake = _lake(spark)

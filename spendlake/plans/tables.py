@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.config import Lakehouse
+from spendlake.session import new_folder
 
 
 def ensure_databases(spark: SparkSession, lake: Lakehouse) -> Lakehouse:
@@ -143,7 +144,7 @@ def replace_partitions(
         observed.write.format(table_format).mode("overwrite").option("replaceWhere", where).saveAsTable(name)
         return sum(observed_counts(obs, keys.values()).values())
     db, table = name.split(".")
-    folder = f"{database_location(spark, db)}/{table}_loads/load-{uuid.uuid4().hex[:12]}"
+    folder = new_folder(f"{database_location(spark, db)}/{table}_loads", "load")
     observed.write.format(table_format).mode("errorifexists").partitionBy(*columns).save(folder)
     counts = observed_counts(obs, keys.values())
     point_partitions(spark, name, columns, {v: f"{folder}/{k}" for v, k in keys.items() if counts[k]}, set(values))
@@ -216,7 +217,7 @@ def publish_by_key(
     metrics = [F.count_if(combined == k).alias(k) for k in wanted.values()] or [F.count("*").alias("_rows")]
     observed = rows.observe(obs, *metrics)
     if table_format not in FOLDER_FORMATS:
-        staged = f"{root}/staged-{uuid.uuid4().hex[:12]}"
+        staged = new_folder(root, "staged")
         observed.write.mode("errorifexists").partitionBy(key).parquet(staged)
         copy = spark.read.schema(rows.schema).option("basePath", staged).parquet(staged)
         for v in values:
@@ -225,7 +226,7 @@ def publish_by_key(
         found = observed_counts(obs, wanted.values())
         return {v: sum(found[wanted[v, p]] for p in parts) for v in values}
     part = f"_{key}_part"
-    folder = f"{root}/load-{uuid.uuid4().hex[:12]}"
+    folder = new_folder(root, "load")
     by = [part, inner] if inner else [part]
     observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(*by).save(folder)
     found = observed_counts(obs, wanted.values())

@@ -46,9 +46,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+_new_folders: list[str] = []
+
+
+def new_folder(parent: str, purpose: str) -> str:
+    """A folder name under ``parent`` that nobody has used, remembered for
+    :class:`spendlake.plans.retention.Housekeeping`."""
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _new_folders.append(path)
+    return path
+
+
+def new_folders(since: int = 0) -> list[str]:
+    """Folders named by :func:`new_folder` in this process, from number ``since`` on."""
+    return _new_folders[since:]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the shared checkpoint folder for one run."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return new_folder(checkpoint_root(spark), purpose)
 
 
 def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
