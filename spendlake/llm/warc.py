@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
+from spendlake.session import materialize
+
 CHUNK_BYTES = 1 << 14
 REVISIT_FROM = 1000
 FILE_BYTES = 1 << 28
@@ -55,7 +57,9 @@ def with_revisits(
         .join(first, ["digest", "size"]).where("record_id < first")
         .select("record_id", F.col("first").alias("refers_to"))
     )
-    return records.join(repeats, "record_id", "left")
+    # Written first, so that Spark knows their size: few repeats are sent to the records,
+    # and the payloads stay where they are.
+    return records.join(materialize(repeats, "warc-repeats"), "record_id", "left")
 
 
 def in_chunks(records: DataFrame) -> DataFrame:
@@ -228,5 +232,9 @@ def _fields(source: io.BufferedReader) -> tuple[dict[str, str], int]:
         size += len(line)
         if not line.rstrip(b"\r\n"):
             return fields, size
-        name, _, value = line.decode("latin-1").partition(":")
+        try:
+            text = line.decode("utf-8")
+        except UnicodeDecodeError:  # archives of other writers
+            text = line.decode("latin-1")
+        name, _, value = text.partition(":")
         fields[name.lower()] = value.strip()
