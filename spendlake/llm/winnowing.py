@@ -2,7 +2,8 @@
 
 A text is cut into tokens: single ideographs, and runs of other non-blank
 characters, of at most twelve each so that text without blanks has tokens too.
-Every run of ``GRAM`` tokens is hashed; of each ``WINDOW`` consecutive hashes the
+Each token is hashed once, and a run of ``GRAM`` tokens has the polynomial of its
+tokens' hashes as its own, as a rolling hash does; of each ``WINDOW`` consecutive hashes the
 smallest is kept, the rightmost one on ties, with its position. Two texts that
 share ``WINDOW + GRAM - 1`` tokens in a row therefore share a kept hash, and no
 match shorter than ``GRAM`` tokens is ever reported.
@@ -14,6 +15,7 @@ and texts of blanks alone have an empty fingerprint; two empty ones are alike
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, functions as F
@@ -22,6 +24,8 @@ GRAM = 5
 WINDOW = 16
 TOKEN = r"\p{IsIdeographic}|[^\s\p{IsIdeographic}]{1,12}"
 _LAST = (1 << 32) - 1
+_BASE = 1_000_003
+_POWERS = [pow(_BASE, GRAM - 1 - i, (1 << 28) - 57) for i in range(GRAM)]
 
 
 def fingerprint(text: Column) -> Column:
@@ -53,11 +57,16 @@ def _gram_hashes(tokens: Column) -> Column:
     position, so that the smallest number is the rightmost smallest hash."""
     starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - GRAM, F.lit(0)))
 
-    def pack(start: Column) -> Column:
-        gram = F.xxhash64(*[F.get(tokens, start + i) for i in range(GRAM)])
+    # 31 bits times 28 bits, five times, stays below 63 bits.
+    once = F.transform(tokens, lambda t: F.shiftrightunsigned(F.xxhash64(t), 33))
+
+    def pack(hashes: Column, start: Column) -> Column:
+        terms = [F.coalesce(F.get(hashes, start + i), F.lit(0)) * power for i, power in enumerate(_POWERS)]
+        gram = F.xxhash64(functools.reduce(lambda a, b: a + b, terms))
         return F.shiftleft(F.shiftrightunsigned(gram, 33), 32) + (F.lit(_LAST) - start)
 
-    return F.when(F.size(tokens) == 0, F.array().cast("array<bigint>")).otherwise(F.transform(starts, pack))
+    grams = _let(once, lambda hashes: F.transform(starts, lambda start: pack(hashes, start)))
+    return F.when(F.size(tokens) == 0, F.array().cast("array<bigint>")).otherwise(grams)
 
 
 def _window_minima(hashes: Column) -> Column:
