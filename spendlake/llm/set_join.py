@@ -1,43 +1,46 @@
 """Exact Jaccard join of documents on their word shingles.
 
 Two documents link when their shingle sets overlap by the threshold share of
-their union. The join follows the set-relation method: index lists are
-compared only where size and position still allow a link. The result is the
-components of the links, not the links: sets already in one component are not
-compared again, so a group of thousands of copies costs links to one of its
-members instead of all pairs, and links inside it are neither listed nor counted.
+their union. The result is the components of the links: copies are not expanded into
+pairs, so a group of thousands of copies costs a row for each of them.
 
 1. Documents with equal sets are one node, named by a hash of the set.
-2. Each node is indexed under its prefix: the first tokens of an order with
-   frequent shingles last. Linked sets share a token of their prefixes.
-3. Each node is compared with one other, the most central node of its index
-   lists (``ROUNDS`` times, each time with other central ones). Verified
-   links join nodes into components.
-4. Only index lists that still hold several components are joined, between
-   components, block by block of similar set sizes. Positions bound the
-   overlap, and parity bits of the sets bound the number of shingles that only
-   one of them has. The remaining pairs are verified on the whole sets.
-5. Components of all verified links are returned.
-
-Nulls and texts without words have no shingles and link with nothing. Rows
-are kept as they are: repeated rows each return one row. An empty table
-returns an empty table. Shingles and sets are compared by 64-bit hashes.
+2. Each set is indexed under its prefix: the first tokens of an order with frequent
+   shingles last. Linked sets share a token of their prefixes. An entry is skipped if no
+   other one in its list has a size and position that it could link with.
+3. Each list is headed by the set that most others are close to. Sets with a list of
+   the same head form a group; as copies and versions of a text share the head of nearly
+   all their lists, a set is in few groups, and linked sets are in a common one.
+4. Each group's whole sets are brought together once. There a set's overlaps with all
+   others are derived from those of a similar set that was answered before: only lists
+   of the shingles in which the two differ are read. Sets that are in the component of
+   the group's head already need no answer.
+5. A group with many shingles is dealt into parts, and each pair of parts is a task.
+   Tasks return links that join components, at most one for each set.
+
+Nulls and texts without words have no shingles and link with nothing. A row without an
+id has the component of an equal text, but joins no other ones. Repeated rows each return
+one row. An empty table returns an empty table. Shingles and sets are compared by 64-bit
+hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from spendlake.llm.texts import WordHasher, annotate, most_frequent, shingles
+from spendlake.llm.texts import WordHasher, most_frequent, shingles
 from spendlake.session import materialize
 
 MAX_ORDERED = 1 << 20
 FREQUENT = 32
-ROUNDS = 1
-MAX_BROADCAST_ROWS = 2_000_000  # of two numbers each
-MARK_BITS = 512  # parity bits carried in index lists, for sets of up to as many shingles
+MAX_BROADCAST_ROWS = 500_000  # of an id and the groups of a set
+PART_TOKENS = 2_000_000  # shingles of one part of a group
+SLICE_BYTES = 1 << 22
 
 
 def shingle_links(
@@ -49,29 +52,17 @@ def shingle_links(
 ) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``, the
     smallest id reachable by links."""
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     summary = materialize(_summaries(texts, shingle_words), "shingle-sets")
-    order = _frequent_shingles(texts, shingle_words)
-    index = _shared_index(texts, shingle_words, percent, order)
-    index = materialize(index, "shingle-index")
-
-    nodes = summary.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("mark").alias("mark")
+    nodes = materialize(
+        summary.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        "shingle-nodes",
     )
-    nodes = materialize(nodes, "shingle-nodes")
-    near = groups = used = None
-    for _ in range(ROUNDS):
-        pairs = materialize(_closest_in_lists(index, nodes, percent, groups, used), "shingle-pairs")
-        heads = pairs.select(F.col("b").alias("set_key")).distinct()
-        used = heads if used is None else used.union(heads)
-        linked = materialize(_linked(pairs, nodes, texts, shingle_words, percent), "shingle-links")
-        near = linked if near is None else near.union(linked)
-        groups = connected_components(near)
-    pairs = materialize(_pairs_between(index, groups, nodes, percent), "shingle-pairs")
-    rest = materialize(_linked(pairs, nodes, texts, shingle_words, percent), "shingle-links")
-    if not rest.isEmpty():
-        groups = connected_components(near.union(rest))
-
+    order = _frequent_shingles(texts, shingle_words)
+    index = materialize(_shared_index(texts, shingle_words, percent, order), "shingle-index")
+    cells = materialize(_cells(index, nodes), "shingle-groups")
+    links = materialize(_links(cells, nodes, texts, shingle_words, percent), "shingle-links")
+    groups = connected_components(links)
     rooted = nodes.join(groups, nodes.set_key == groups.node, "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root")
     )
@@ -97,29 +88,30 @@ def _set_key(tokens: np.ndarray) -> int:
     return int(np.int64(np.uint64(total)))
 
 
-def _parity(tokens: np.ndarray, bits: int) -> np.ndarray:
-    """For each remainder of the tokens by ``bits`` (a power of two from 64 on)
-    whether it occurs an odd number of times, packed into 64-bit numbers. Two
-    sets differ in at least as many tokens as these bits differ."""
-    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of batches with a ``text`` in slices of about SLICE_BYTES of text."""
+    for batch in batches:
+        start = size = 0
+        for i, length in enumerate(pc.binary_length(batch["text"]).to_pylist()):
+            size += length or 0
+            if size >= SLICE_BYTES:
+                yield batch.slice(start, i + 1 - start)
+                start, size = i + 1, 0
+        if start < len(batch):
+            yield batch.slice(start)
 
 
 def _summaries(texts: DataFrame, size: int) -> DataFrame:
-    def prepare():
+    def run(batches):
         hasher = WordHasher()
+        for batch in _sliced(batches):
+            sets = (shingles(hasher.words(t), size) for t in batch["text"].to_pylist())
+            rows = [(len(s), _set_key(s)) for s in sets]
+            counts, keys = (pa.array([r[i] for r in rows], pa.int64()) for i in range(2))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, keys], ["doc_id", "n_shingles", "set_key"])
 
-        def compute(batch):
-            sets = (shingles(hasher.words(t), size) for t in batch)
-            rows = [
-                (len(s), _set_key(s), _parity(s, MARK_BITS) if 0 < len(s) <= MARK_BITS else None) for s in sets
-            ]
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)]
-
-        return compute
-
-    return annotate(texts, "text", "n_shingles long, set_key long, mark array<long>", prepare, keep=["doc_id"])
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_key long")
 
 
 def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,11 +125,11 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
     def count(batches):
         hasher = WordHasher()
         pending, held = [], 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
+        for batch in _sliced(batches):
+            for text in batch["text"].to_pylist():
                 pending.append(shingles(hasher.words(text), size))
                 held += len(pending[-1])
-                if held >= 8_000_000:
+                if held >= 4_000_000:
                     yield report(pending)
                     pending, held = [], 0
         if pending:
@@ -153,7 +145,7 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
             [pa.array(values[starts[often]].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "times"]
         )
 
-    counted = texts.select(F.col("text").cast("binary")).mapInArrow(count, "shingle long, times long")
+    counted = texts.select("text").mapInArrow(count, "shingle long, times long")
     often = counted.groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT)
     return most_frequent(materialize(often, "shingle-counts"), "shingle", "times", MAX_ORDERED)
 
@@ -161,19 +153,22 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
 def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFrame:
     """The index entries (shingle, set_key, n, position) of every set's
     prefix, once a set. Lists are ordered by set size, and an entry is skipped
-    if no other one has a size and position that it could link with."""
+    if no other one has a size and position that it could link with. A task indexes
+    a set once, so thousands of copies do not meet in one list."""
     known = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def entries(batches):
         hasher = WordHasher()
         values, times = known.value
-        for batch in batches:
+        indexed = set()
+        for batch in _sliced(batches):
             rows = []
-            for text in batch.column(0).to_pylist():
+            for text in batch["text"].to_pylist():
                 tokens = shingles(hasher.words(text), size)
-                n = len(tokens)
-                if not n:
+                n, key = len(tokens), _set_key(tokens)
+                if not n or key in indexed:
                     continue
+                indexed.add(key)
                 length = n - -(-percent * n // 100) + 1
                 if len(values):
                     at = np.minimum(np.searchsorted(values, tokens), len(values) - 1)
@@ -181,7 +176,7 @@ def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFr
                     prefix = tokens[np.argsort(weight, kind="stable")[:length]]
                 else:
                     prefix = tokens[:length]
-                rows.append((prefix, _set_key(tokens), n))
+                rows.append((prefix, key, n))
             if rows:
                 lengths = [len(r[0]) for r in rows]
                 yield pa.RecordBatch.from_arrays(
@@ -194,7 +189,7 @@ def _shared_index(texts: DataFrame, size: int, percent: int, frequent) -> DataFr
                     ["shingle", "set_key", "n", "position"],
                 )
 
-    index = texts.select(F.col("text").cast("binary")).mapInArrow(
+    index = texts.select("text").mapInArrow(
         entries, "shingle long, set_key long, n int, position int"
     )
     of_list = Window.partitionBy("shingle").orderBy("n", "set_key")
@@ -212,158 +207,104 @@ def _is_early(n: Column, position: Column, percent: int) -> Column:
     return (100 + percent) * (n - position) >= 2 * percent * n
 
 
-def _closest_in_lists(
-    index: DataFrame, nodes: DataFrame, percent: int, groups: DataFrame | None, used: DataFrame | None
-) -> DataFrame:
-    """For each set, the head of its index lists that it meets most often, if
-    that is in two fifths of its early places at least and not in its component
-    yet. The head of a list is the set that shares the largest part of its own
-    prefix, times its exact copies: of the versions of a text, the one closest
-    to all others. Sets that were heads before (``used``) are passed over."""
-    shared = index.groupBy("set_key").agg((F.count("*") / F.first("n")).alias("part")).join(
-        nodes.select("set_key", "copies"), "set_key"
-    ).select("set_key", (F.col("part") * F.col("copies")).alias("shared"))
-    if groups is None:
-        shared = shared.withColumn("root", F.col("set_key"))
-    else:
-        shared = shared.join(groups, F.col("set_key") == F.col("node"), "left").select(
-            "set_key", "shared", F.coalesce("root", "set_key").alias("root")
-        )
-    able = shared if used is None else shared.join(used, "set_key", "left_anti")
-    heads = index.select("shingle", "set_key").join(able, "set_key").groupBy("shingle").agg(
-        F.max(F.struct("shared", "set_key", "root")).alias("head")
-    )
-    met = (
-        index.join(heads, "shingle").join(shared.select("set_key", "root"), "set_key")
-        .where("set_key != head.set_key and root != head.root")
-        .groupBy("set_key", F.col("head.set_key").alias("other"))
-        .agg(F.count("*").alias("met"), F.first("n").alias("n"))
-        .where(F.col("met") * 450 >= (100 - percent) * F.col("n"))
-    )
-    return met.groupBy("set_key").agg(F.max_by("other", F.struct("met", "other")).alias("other")).select(
-        F.col("set_key").alias("a"), F.col("other").alias("b")
-    )
-
-
-def _pairs_between(index: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different components that may still link."""
-    entries = (
-        index.join(groups, F.col("set_key") == F.col("node"), "left")
-        .join(nodes.select("set_key", "mark"), "set_key")
-        .select("shingle", "set_key", "n", "position", "mark", F.coalesce("root", "set_key").alias("root"))
-    )
-    sizes = entries.groupBy("shingle", "root").agg(F.count("*").alias("held"))
-    lists = sizes.groupBy("shingle").agg(
-        F.max_by("root", F.struct("held", "root")).alias("main"), F.count("*").alias("roots")
-    ).where("roots > 1").drop("roots")
-    entries = materialize(
-        entries.join(lists, "shingle").withColumn(
-            "block", F.floor(F.log(F.col("n").cast("double")) / float(np.log(105 / percent))).cast("int")
-        ),
-        "shingle-lists",
-    )
-    a = entries.where("root != main").withColumn(
-        "block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1))
-    ).alias("a")
-    b = entries.alias("b")
-    least = F.least(F.col("a.position"), F.col("b.position"))
-    left = F.least(F.col("a.n") - F.col("a.position"), F.col("b.n") - F.col("b.position"))
-    total = F.col("a.n") + F.col("b.n")
-    a_smaller = F.struct("a.n", "a.set_key") < F.struct("b.n", "b.set_key")
-    early = F.when(a_smaller, _is_early(F.col("a.n"), F.col("a.position"), percent)).otherwise(
-        _is_early(F.col("b.n"), F.col("b.position"), percent)
-    )
-    reachable = early & ((100 + percent) * (least + left) >= percent * total)
-    differing = sum(
-        F.bit_count(F.get("a.mark", F.lit(i)).bitwiseXOR(F.get("b.mark", F.lit(i)))) for i in range(MARK_BITS // 64)
+def _cells(index: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(set_key, head, low, high): the groups of each set. Parts ``low`` and ``high``
+    of a group meet in one cell."""
+    close = index.groupBy("set_key").agg((F.count("*") / F.first("n")).alias("part")).join(nodes, "set_key").select(
+        "set_key", (F.col("part") * F.col("copies")).alias("close")
     )
-    apart = (100 + percent) * differing > (100 - percent) * total
-    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.set_key") < F.col("b.set_key"))
-    met = a.join(
-        b,
-        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.block") == F.col("b.block"))
-        & (F.col("a.root") != F.col("b.root")) & once & reachable & ~F.coalesce(apart, F.lit(False)),
-    ).select(
-        F.least("a.set_key", "b.set_key").alias("a"),
-        F.greatest("a.set_key", "b.set_key").alias("b"),
-        total.alias("total"),
-        left.alias("left"),
-    )
-    # Every shared token up to the last one met has been met as well, so
-    # the overlap is at most those met plus what is left after the last.
-    return (
-        met.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("left").alias("left"), F.first("total").alias("total"))
-        .where((100 + percent) * (F.col("met") + F.col("left") - 1) >= percent * F.col("total"))
-        .select("a", "b")
+    heads = index.select("shingle", "set_key").join(close, "set_key").groupBy("shingle").agg(
+        F.max_by("set_key", F.struct("close", "set_key")).alias("head")
     )
+    members = index.join(heads, "shingle").groupBy("head", "set_key").agg(F.first("n").cast("long").alias("n"))
+    sizes = members.groupBy("head").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / PART_TOKENS).alias("parts"))
+    placed = members.join(sizes.where("sets > 1"), "head").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return met.select("set_key", "head", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the threshold. Only pairs whose parity
-    bits allow a link have their sets brought together."""
-    members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+def _links(cells: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the sets of each group into components."""
     wanted = materialize(
-        nodes.join(members, "set_key").select("doc_id", F.col("set_key").alias("wanted")), "shingle-members"
+        cells.groupBy("set_key").agg(F.collect_list(F.struct("head", "low", "high")).alias("cells"))
+        .join(nodes.select("set_key", "doc_id"), "set_key"),
+        "shingle-members",
     )
     if wanted.count() <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
-    def prepare():
+    def read(batches):
         hasher = WordHasher()
-
-        def compute(batch):
-            sets = [shingles(hasher.words(t), size) for t in batch]
+        for batch in _sliced(batches):
+            sets = [shingles(hasher.words(t), size) for t in batch["text"].to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            values = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
+            tokens = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
             keys = pa.array([_set_key(s) for s in sets], pa.int64())
-            bits = [_parity(s, max(64, 1 << (4 * len(s)).bit_length())) for s in sets]
-            return [
-                keys,
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
-                pa.array(bits, pa.list_(pa.int64())),
-            ]
-
-        return compute
-
-    sets = annotate(
-        texts.join(wanted, "doc_id"), "text", "set_key long, tokens array<long>, bits array<long>", prepare,
-        keep=["wanted"],
-    )
-    sets = materialize(sets.where("set_key = wanted").drop("wanted"), "shingle-members")
-
-    # Joining the pairs to each side first moves only the sets that a pair needs.
-    def with_sets(pairs: DataFrame, values: str) -> DataFrame:
-        of_a, of_b = (
-            pairs.join(sets, F.col(side) == F.col("set_key")).select(
-                "a", "b", F.size("tokens").alias(f"n_{side}"), F.col(values).alias(f"{values}_{side}")
+            yield pa.RecordBatch.from_arrays(
+                [batch["set_key"], batch["cells"], keys, pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))],
+                ["set_key", "cells", "own_key", "tokens"],
             )
-            for side in ("a", "b")
-        )
-        return of_a.join(of_b, ["a", "b"])
 
-    differing = F.aggregate(_differing_bits("bits_a", "bits_b"), F.lit(0), lambda total, n: total + n)
-    possible = with_sets(pairs, "bits").where(
-        (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    )
-    possible = materialize(possible.select("a", "b"), "shingle-pairs")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return (
-        with_sets(possible, "tokens")
-        .where((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b")))
-        .select("a", "b")
+    cell_type = "array<struct<head: long, low: long, high: long>>"
+    sets = texts.join(wanted, "doc_id").select("text", "set_key", "cells").mapInArrow(
+        read, f"set_key long, cells {cell_type}, own_key long, tokens array<long>"
     )
 
-
-def _differing_bits(a: str, b: str) -> Column:
-    """How many parity bits differ, for each 64 of them. Of two sets that can
-    link, one may have twice as many bits; its halves are laid over each other."""
-    length = F.least(F.size(a), F.size(b))
-
-    def folded(bits: str) -> Column:
-        halves = F.slice(bits, F.lit(1), length), F.slice(bits, length + 1, length)
-        return F.when(F.size(bits) > length, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
-
-    return F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    def link(table: pa.Table) -> pa.Table:
+        tokens = table["tokens"].combine_chunks()
+        pairs = joining_links(tokens.flatten().to_numpy(), np.diff(tokens.offsets.to_numpy()), percent)
+        keys = table["set_key"].to_numpy()
+        return pa.table({"a": keys[pairs[:, 0]], "b": keys[pairs[:, 1]]})
+
+    # An id that repeats may bring another text than that of the set.
+    in_cells = sets.where("own_key = set_key").select("set_key", "tokens", F.inline("cells"))
+    return in_cells.groupBy("head", "low", "high").applyInArrow(link, "a long, b long")
+
+
+def joining_links(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of positions of linked sets, enough to join all components. The sets'
+    distinct tokens follow each other in ``tokens``."""
+    count = len(sizes)
+    _, names = np.unique(tokens, return_inverse=True)
+    owners = np.repeat(np.arange(count), sizes)
+    order = np.argsort(names, kind="stable")
+    listed, held = owners[order], np.bincount(names, minlength=1)
+    starts = np.cumsum(held) - held
+    ends = np.cumsum(sizes)
+    shared = [np.sort(own[held[own] > 1]) for own in np.split(names, ends[:-1])]
+
+    def overlaps(some: np.ndarray) -> np.ndarray:
+        """How many of some tokens each set has."""
+        lengths = held[some]
+        before = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(starts[some] - before, lengths)
+        return np.bincount(listed[at], minlength=count)
+
+    # The set with the most shared tokens first, then similar ones, which have the same
+    # smallest tokens, after each other.
+    weight = np.array([held[s].sum() for s in shared])
+    main = int(np.argmax(weight))
+    near = sorted(range(count), key=lambda i: (i != main, shared[i][:2].tolist()))
+    label, pairs = np.arange(count), []
+    answered, common = np.empty(0, np.int64), np.zeros(count, np.int64)
+    for one in near:
+        if not len(shared[one]) or (one != main and label[one] == label[main]):
+            continue
+        new = np.setdiff1d(shared[one], answered, assume_unique=True)
+        old = np.setdiff1d(answered, shared[one], assume_unique=True)
+        if held[new].sum() + held[old].sum() < weight[one]:
+            common = common + overlaps(new) - overlaps(old)
+        else:
+            common = overlaps(shared[one])
+        answered = shared[one]
+        linked = np.flatnonzero((100 + percent) * common >= percent * (sizes + sizes[one]))
+        labels, first = np.unique(label[linked], return_index=True)
+        others = labels != label[one]
+        if others.any():
+            pairs += [(one, other) for other in linked[first[others]]]
+            labels = np.append(labels, label[one])
+            label[np.isin(label, labels)] = label[main] if label[main] in labels else label[one]
+    return np.array(pairs, np.int64).reshape(-1, 2)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
