@@ -11,11 +11,13 @@ pairs, so a group of thousands of copies costs a row for each of them.
 3. Each list is headed by the set that most others are close to. Sets with a list of
    the same head form a group; as copies and versions of a text share the head of nearly
    all their lists, a set is in few groups, and linked sets are in a common one.
-4. Each group's whole sets are brought together once. There a set's overlaps with all
+4. In each group, sets are first compared by parity bits, which bound how much two sets
+   differ; those that can link with no other one leave the group.
+5. Each group's whole sets are brought together once. There a set's overlaps with all
    others are derived from those of a similar set that was answered before: only lists
    of the shingles in which the two differ are read. Sets that are in the component of
    the group's head already need no answer.
-5. A group with many shingles is dealt into parts, and each pair of parts is a task.
+6. A group with many shingles is dealt into parts, and each pair of parts is a task.
    Tasks return links that join components, at most one for each set.
 
 Nulls and texts without words have no shingles and link with nothing. A row without an
@@ -40,6 +42,7 @@ MAX_ORDERED = 1 << 20
 FREQUENT = 32
 MAX_BROADCAST_ROWS = 500_000  # of an id and the groups of a set
 PART_TOKENS = 2_000_000  # shingles of one part of a group
+PART_SETS = 8192
 SLICE_BYTES = 1 << 22
 
 
@@ -55,12 +58,15 @@ def shingle_links(
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     summary = materialize(_summaries(texts, shingle_words), "shingle-sets")
     nodes = materialize(
-        summary.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+        summary.where("n_shingles > 0").groupBy("set_key").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"),
+            F.first("mark").alias("mark"),
+        ),
         "shingle-nodes",
     )
     order = _frequent_shingles(texts, shingle_words)
     index = materialize(_shared_index(texts, shingle_words, percent, order), "shingle-index")
-    cells = materialize(_cells(index, nodes), "shingle-groups")
+    cells = materialize(_that_can_link(_cells(index, nodes), nodes, percent), "shingle-groups")
     links = materialize(_links(cells, nodes, texts, shingle_words, percent), "shingle-links")
     groups = connected_components(links)
     rooted = nodes.join(groups, nodes.set_key == groups.node, "left").select(
@@ -68,7 +74,7 @@ def shingle_links(
     )
     first = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = rooted.join(first, "root").select("set_key", "component_id")
-    return summary.join(components, "set_key", "left").select(
+    return summary.drop("mark").join(components, "set_key", "left").select(
         F.col("doc_id").alias(id_column),
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -106,12 +112,21 @@ def _summaries(texts: DataFrame, size: int) -> DataFrame:
         hasher = WordHasher()
         for batch in _sliced(batches):
             sets = (shingles(hasher.words(t), size) for t in batch["text"].to_pylist())
-            rows = [(len(s), _set_key(s)) for s in sets]
-            counts, keys = (pa.array([r[i] for r in rows], pa.int64()) for i in range(2))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], counts, keys], ["doc_id", "n_shingles", "set_key"])
+            rows = [(len(s), _set_key(s), parity_bits(s)) for s in sets]
+            values = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *values], ["doc_id", "n_shingles", "set_key", "mark"])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_key long")
+    return texts.mapInArrow(run, f"doc_id {id_type}, n_shingles long, set_key long, mark binary")
+
+
+def parity_bits(tokens: np.ndarray) -> bytes:
+    """For each remainder of the tokens, by the first power of two from 64 on that is
+    at least their number, whether it occurs an odd number of times. Two sets differ in
+    at least as many tokens as these bits differ."""
+    bits = max(64, 1 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
 def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,12 +232,48 @@ def _cells(index: DataFrame, nodes: DataFrame) -> DataFrame:
         F.max_by("set_key", F.struct("close", "set_key")).alias("head")
     )
     members = index.join(heads, "shingle").groupBy("head", "set_key").agg(F.first("n").cast("long").alias("n"))
-    sizes = members.groupBy("head").agg(F.count("*").alias("sets"), F.ceil(F.sum("n") / PART_TOKENS).alias("parts"))
+    parts = F.ceil(F.greatest(F.sum("n") / PART_TOKENS, F.count("*") / PART_SETS))
+    sizes = members.groupBy("head").agg(F.count("*").alias("sets"), parts.alias("parts"))
     placed = members.join(sizes.where("sets > 1"), "head").withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     return met.select("set_key", "head", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
+def _that_can_link(cells: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The cells without sets whose parity bits rule out a link with any other one."""
+
+    def choose(table: pa.Table) -> pa.Table:
+        return table.select(["set_key", "head", "low", "high"]).filter(
+            pa.array(possible_links(table["mark"].to_pylist(), table["n"].to_numpy(), percent))
+        )
+
+    marked = cells.join(nodes.select("set_key", "n", "mark"), "set_key")
+    return marked.groupBy("head", "low", "high").applyInArrow(choose, "set_key long, head long, low long, high long")
+
+
+def possible_links(marks: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may link with another one, by sizes and :func:`parity_bits`."""
+    possible = np.zeros(len(marks), bool)
+    lengths = np.array([len(m) for m in marks])
+    for length in np.unique(lengths):
+        own, double = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        bits = np.frombuffer(b"".join(marks[i] for i in own), np.uint64).reshape(len(own), -1)
+        # The halves of a mark of twice the length laid over each other.
+        longer = np.frombuffer(b"".join(marks[i] for i in double), np.uint64).reshape(-1, 2, length // 8)
+        others, all_bits = np.append(own, double), np.concatenate([bits, longer[:, 0] ^ longer[:, 1]])
+        rows = max(1, (1 << 21) // all_bits.size)
+        for start in range(0, len(own), rows):
+            some = own[start : start + rows]
+            apart = np.bitwise_count(bits[start : start + rows, None] ^ all_bits).sum(axis=2, dtype=np.int64)
+            total = sizes[some][:, None] + sizes[others]
+            near = (100 + percent) * apart <= (100 - percent) * total
+            near &= (100 + percent) * np.minimum(sizes[some][:, None], sizes[others]) >= percent * total
+            near &= some[:, None] != others
+            possible[some] |= near.any(axis=1)
+            possible[others] |= near.any(axis=0)
+    return possible
+
+
 def _links(cells: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that join the sets of each group into components."""
     wanted = materialize(
