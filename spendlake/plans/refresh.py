@@ -306,9 +306,10 @@ def renew_silver(spark: SparkSession, lake: Lakehouse, changed: list[tuple[int,
     """Clean the bronze rows of the changed (report year, bucket) parts again and
     replace these parts of silver; the others are untouched."""
     bronze = _parts(bronze_union(spark, lake, sorted({y for y, _ in changed}), STORED_BRONZE_COLUMNS), changed)
+    like = clean_expenses(bronze, keep=(PATH_BUCKET,))  # not counted, as counts come from the first run
+    tables.create_empty_like(spark, like, lake.silver_table, lake.table_format, SILVER_PARTITIONS)
     read = Observation()
     cleaned = clean_expenses(bronze.observe(read, F.count("*").alias("n")), keep=(PATH_BUCKET,))
-    tables.create_empty_like(spark, cleaned, lake.silver_table, lake.table_format, SILVER_PARTITIONS)
     written = tables.replace_partitions(spark, cleaned, lake.silver_table, SILVER_PARTITIONS, changed, lake.table_format)
     check_layer_counts({"changed": int(read.get["n"])}, {"changed": written})
 
