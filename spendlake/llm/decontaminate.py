@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 from spendlake.llm.texts import annotate, plain_words, word_frequencies
 from spendlake.session import materialize
 
-MAX_PART_WORDS = 2_000_000
+MAX_PART_WORDS = 200_000
 RESULT = "contamination"
 _SCHEMA = f"{RESULT} struct<n_words: long, n_hit: long, items: array<long>, hits: array<int>>"
 _TYPE = pa.struct(
@@ -52,7 +52,7 @@ def mark_contamination(
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
     words = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + words // (6 * MAX_PART_WORDS)
-    kept = [c for c in (docs.columns if keep is None else keep) if c != RESULT]
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != RESULT]
     found = docs
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)

@@ -14,7 +14,8 @@ lands closer to the share, or if the source would have no token otherwise.
 Tokens are white-space separated words; null and empty texts have none and
 come along in every epoch that holds their place. A null source is a source
 of its own. Repeated rows are drawn each. An empty table, or one without any
-token, returns an empty table.
+token, returns an empty table. A document column named ``draw``, in any letter
+case, is replaced by the result.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def mix_sources(
     so that sorting by place mixes the sources). ``evenness`` is the target
     entropy as a share of the entropy of equal weights; ``budget`` is in
     tokens (default: as many as the documents have)."""
-    kept = [c for c in (docs.columns if keep is None else keep) if c != "draw"]
+    kept = [docs[f"`{c}`"] for c in (docs.columns if keep is None else keep) if c.lower() != "draw"]
     tokens = F.coalesce(F.regexp_count(docs[text_column], F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
     key = F.coalesce(F.concat(F.lit("="), docs[source_column].cast("string")), F.lit(""))
     sized = materialize(
@@ -59,14 +60,14 @@ def mix_sources(
     plan = materialize(_shares(totals, evenness, max_epochs, budget), "mix-shares")
     plan = materialize(_with_last_place(sized, plan), "mix-plan")
 
-    drawn = docs.select(*[docs[c] for c in kept], key.alias("mix_source"), docs[id_column].alias("mix_id"),
+    drawn = docs.select(F.struct(*kept).alias("mix_doc"), key.alias("mix_source"), docs[id_column].alias("mix_id"),
                         tokens.alias("mix_tokens")).join(plan, "mix_source")
     partial = _place("epochs", "mix_id") <= F.col("last_place")
     copies = F.sequence(F.lit(0), F.col("epochs"))
     chosen = F.filter(copies, lambda e: (e < F.col("epochs")) | partial)
     place = (F.col("mix_epoch") + _place("mix_epoch", "mix_id") / float(2**32)) / F.greatest("repeats", F.lit(1e-9))
     return drawn.withColumn("mix_epoch", F.explode(chosen)).select(
-        *kept,
+        "mix_doc.*",
         F.struct(F.col("mix_tokens").alias("tokens"), F.col("mix_epoch").alias("epoch"),
                  F.least(place, F.lit(1.0)).alias("place")).alias("draw"),
     )

@@ -6,19 +6,20 @@ split on their next bit, so hot regions get longer prefixes and others stay
 whole. Byte counts are summed once per fine cell of the hash range and all
 splits are decided on those sums; cells that are still too large are counted
 again on more bits. Rows of one key cannot be told apart by its hash: if they
-exceed the limit alone, they are dealt over numbered parts of their shard.
+exceed the limit alone, they are cut by running totals of their bytes.
 
 The work is expressed with built-in functions only. A row's bytes are those of
 its text in UTF-8 (null: 0) plus ``ROW_BYTES``. A single row above the limit is
 a shard above the limit. Null keys are one key. An empty table returns an empty
-table. A document column named ``shard`` is replaced by the result.
+table. A document column named ``shard``, in any letter case, is replaced by the
+result.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from spendlake.session import materialize
 
@@ -27,6 +28,8 @@ SHARD_BYTES = 16 << 20
 SPARE_BITS = 4
 STEP_BITS = 8
 ALL_BITS = 60
+# Shards' worth of bytes of one key that one task cuts up.
+SHARDS_PER_LANE = 16
 
 
 def assign_shards(
@@ -37,9 +40,9 @@ def assign_shards(
     keep: list[str] | None = None,
 ) -> DataFrame:
     """The documents (columns ``keep``, default all) with ``shard``: the bits
-    of the shard's prefix, then ``-`` and a number where one key needs several
+    of the shard's prefix, then ``-`` and numbers where one key needs several
     parts. A table that fits one shard has the shard ``*``."""
-    kept = [docs[c] for c in (docs.columns if keep is None else keep) if c != "shard"]
+    kept = [docs[f"`{c}`"] for c in (docs.columns if keep is None else keep) if c.lower() != "shard"]
     key = F.xxhash64(docs[id_column])
     size = F.coalesce(F.octet_length(docs[text_column]), F.lit(0)).cast("long") + ROW_BYTES
     sized = materialize(docs.select(key.alias("shard_key"), size.alias("bytes")), "shard-sizes")
@@ -47,31 +50,56 @@ def assign_shards(
     if total <= max_bytes:
         return docs.select(*kept, F.lit("*").alias("shard"))
 
-    found = docs.select(*kept, key.alias("shard_key"), F.lit(None).cast("string").alias("shard_found"))
-    above, bits = 0, math.ceil(math.log2(total / max_bytes)) + SPARE_BITS
+    found = docs.select(
+        F.struct(*kept).alias("shard_doc"), key.alias("shard_key"), size.alias("shard_bytes"),
+        F.monotonically_increasing_id().alias("shard_row"), F.lit(None).cast("string").alias("shard"),
+        F.lit(0).cast("long").alias("shard_lanes"),
+    )
+    above, bits, cut = 0, math.ceil(math.log2(total / max_bytes)) + SPARE_BITS, False
     while True:
         bits = min(bits, ALL_BITS)
         directory = materialize(_split(sized, above, bits, max_bytes), "shard-directory")
         cell = F.shiftrightunsigned("shard_key", 64 - bits)
-        found = found.withColumn("shard_cell", cell).join(directory, "shard_cell", "left")
-        part = F.when(F.col("parts") > 1, F.concat(F.lit("-"), F.pmod(F.monotonically_increasing_id(), "parts")))
-        found = found.withColumn("shard_found", F.coalesce(
-            "shard_found", F.concat("shard_bits", F.coalesce(part, F.lit("")))
-        )).drop("shard_cell", "shard_bits", "parts")
+        found = (
+            found.withColumn("shard_cell", cell).join(directory, "shard_cell", "left")
+            .withColumn("shard", F.coalesce("shard", "shard_bits"))
+            .withColumn("shard_lanes", F.greatest("shard_lanes", "lanes"))
+            .drop("shard_cell", "shard_bits", "lanes")
+        )
+        cut = cut or not directory.where("lanes > 0").isEmpty()
         crowded = directory.where("shard_bits is null").select("shard_cell")
         if crowded.isEmpty():
-            return found.withColumnRenamed("shard_found", "shard").drop("shard_key")
+            break
         sized = materialize(
             sized.withColumn("shard_cell", cell).join(crowded, "shard_cell").select("shard_key", "bytes"), "shard-sizes"
         )
         above, bits = bits, bits + STEP_BITS
+    if cut:
+        whole = found.where("shard_lanes = 0").select("shard_doc", "shard")
+        found = whole.unionByName(_cut_keys(found.where("shard_lanes > 0"), max_bytes))
+    return found.select("shard_doc.*", "shard")
+
+
+def _cut_keys(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Cut the rows of keys over the limit. Rows are dealt over lanes, and a new part
+    begins whenever a lane's running total passes another half of the limit, so a
+    part and the row that ends it fit the limit. Rows above half of it stand alone."""
+    half = max_bytes // 2
+    small = F.when(F.col("shard_bytes") <= half, F.col("shard_bytes")).otherwise(0)
+    lane = F.pmod(F.xxhash64("shard_row"), "shard_lanes")
+    before = F.sum(small).over(Window.partitionBy("shard", "shard_lane").orderBy("shard_row")) - small
+    part = F.concat_ws("-", "shard", "shard_lane", F.floor(before / max(half, 1)))
+    alone = F.concat_ws("-", "shard", "shard_lane", F.lit("row"), "shard_row")
+    return rows.withColumn("shard_lane", lane).select(
+        "shard_doc", F.when(F.col("shard_bytes") <= half, part).otherwise(alone).alias("shard")
+    )
 
 
 def _split(sized: DataFrame, above: int, bits: int, max_bytes: int) -> DataFrame:
     """The directory for hash prefixes longer than ``above`` and up to
     ``bits``: per cell of ``bits`` bits the shard it falls into, which is the
     shortest prefix within the limit. ``shard_bits`` is null for cells that
-    need more bits; ``parts`` is above 1 for a key that no bits can split."""
+    need more bits; ``lanes`` is above 0 for a key that no bits can split."""
     cells = materialize(
         sized.groupBy(F.shiftrightunsigned("shard_key", 64 - bits).alias("shard_cell")).agg(
             F.sum("bytes").alias("bytes"), (F.min("shard_key") == F.max("shard_key")).alias("one_key")
@@ -90,7 +118,8 @@ def _split(sized: DataFrame, above: int, bits: int, max_bytes: int) -> DataFrame
         "shard_cell",
         F.lpad(F.bin(F.expr(f"shiftrightunsigned(shard_cell, {bits} - coalesce(depth, {bits}))")),
                depth, F.lit("0")).alias("shard_bits"),
-        F.when(F.col("depth").isNull() & final, F.ceil(2 * F.col("bytes") / max_bytes)).otherwise(1).alias("parts"),
+        F.when(F.col("depth").isNull() & final, F.ceil(F.col("bytes") / (SHARDS_PER_LANE * max_bytes)))
+        .otherwise(0).alias("lanes"),
     )
 
 

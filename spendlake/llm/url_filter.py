@@ -94,10 +94,10 @@ def filter_urls(
     (null without one), ``verdict`` (allow or block) and ``block_score``, the
     model's probability of a block."""
     new = ("host", "path", "rule", "verdict", "block_score")
-    kept = [c for c in (pages.columns if keep is None else keep) if c not in new]
+    kept = [c for c in (pages.columns if keep is None else keep) if c.lower() not in new]
     host, path = F.col("url_parts.host"), F.col("url_parts.path")
     parts = F.struct(host_of(pages[url_column]).alias("host"), path_of(pages[url_column]).alias("path"))
-    rows = pages.select(F.struct(*[pages[c] for c in kept]).alias("url_row"), parts.alias("url_parts")).select(
+    rows = pages.select(F.struct(*[pages[f"`{c}`"] for c in kept]).alias("url_row"), parts.alias("url_parts")).select(
         "*", longest_rule(host, path, rules).alias("url_rule"), ngrams(host, path).alias("url_grams")
     )
     score = F.element_at(vector_to_array("url_odds"), -1)

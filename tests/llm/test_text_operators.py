@@ -169,6 +169,32 @@ def test_shards_fit(spark, docs):
     assert sharding.assign_shards(empty(spark)).count() == 0
 
 
+def test_one_key_of_uneven_rows_fits_its_shards(spark):
+    texts = F.when(F.col("id") % 4 == 0, F.repeat(F.lit("x"), 900)).when(F.col("id") == 5, F.repeat(F.lit("y"), 15_000))
+    hot = spark.range(0, 4000, 1, 3).select(F.lit(7).alias("doc_id"), texts.alias("text"), "id", F.lit(1).alias("shard_key"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + sharding.ROW_BYTES
+    sharded = materialize(sharding.assign_shards(hot, max_bytes=20_000), "sharded")
+    assert sharded.columns == ["doc_id", "text", "id", "shard_key", "shard"]
+    assert sharded.select("id").distinct().count() == sharded.count() == 4000
+    held = [r.b for r in sharded.groupBy("shard").agg(F.sum(size).alias("b")).collect()]
+    assert max(held) <= 20_000 and len(held) <= 3 * sum(held) / 20_000
+
+
+def test_result_columns_replace_others_in_any_case(spark):
+    rows = [(i, f"word{i} " * 9, "s", "own") for i in range(40)]
+    schema = "doc_id long, text string, source string, {} string"
+    assert sharding.assign_shards(spark.createDataFrame(rows, schema.format("SHARD")), max_bytes=500).where("shard = 'own'").count() == 0
+    drawn = mixing.mix_sources(spark.createDataFrame(rows, schema.format("DRAW")))
+    assert drawn.columns == ["doc_id", "text", "source", "draw"] and drawn.where("draw.tokens = 9").count() == 40
+    marked = decontaminate.mark_contamination(
+        spark.createDataFrame(rows, schema.format("Contamination")), spark.createDataFrame([(1, "word3 word3")], "item_id long, text string")
+    )
+    assert [r.doc_id for r in marked.where("contamination.n_hit > 0").collect()] == [3]
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    judged = url_filter.filter_urls(spark.createDataFrame([(1, "http://a.com/", "own")], "page_id long, url string, HOST string"), model)
+    assert judged.first().host == "a.com"
+
+
 def test_mix_reaches_entropy_and_budget(spark):
     rows = [(i, "a b c d", "big" if i < 900 else f"small{i % 2}") for i in range(1000)]
     docs = materialize(spark.createDataFrame(rows, "doc_id long, text string, source string"), "texts")
