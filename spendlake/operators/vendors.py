@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.money import cents
 from spendlake.functions.text import vendor_key
+from spendlake.operators.components import connected_components
+from spendlake.session import materialize
 
 
 def _without(name: str, i: Column) -> Column:
@@ -54,3 +56,23 @@ def similar_vendor_names(silver: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "vendor_a").join(side("b"), "vendor_b").select(
         "vendor_a", "vendor_b", "lines_a", "lines_b", "spend_a", "spend_b"
     )
+
+
+def supplier_master(silver: DataFrame) -> DataFrame:
+    """Each vendor text with its supplier: the most used text among all those that a
+    chain of single slips joins, letter case and edge spaces aside. ``supplier_spend``
+    is the spend of the whole group."""
+    vendors = materialize(
+        silver.where(F.col("vendor").isNotNull())
+        .groupBy("vendor")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_cost").alias("spend"))
+        .withColumn("name", vendor_key("vendor")),
+        "vendors",
+    )
+    groups = connected_components(slips(vendors.select("name").distinct(), "name").toDF("a", "b"))
+    rooted = vendors.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    most_used = F.min_by("vendor", F.struct(-F.col("lines"), F.col("vendor")))
+    suppliers = rooted.groupBy("root").agg(most_used.alias("supplier"), cents(F.sum("spend")).alias("supplier_spend"))
+    return rooted.join(suppliers, "root").select(
+        "vendor", "supplier", "lines", cents("spend").alias("total_spend"), "supplier_spend"
+    )

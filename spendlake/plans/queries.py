@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from spendlake.config import (
     DEFAULT_SINCE,
     MART_NAMES,
     MISSING_REMARK,
+    RAW_FIELDS,
     SILVER_COLUMNS,
     Lakehouse,
 )
@@ -30,17 +32,17 @@ from spendlake.functions.money import line_total, parse_cost as parse_cost_text,
 from spendlake.functions.money import strip_currency as strip_currency_text
 from spendlake.functions.text import clean_category
 from spendlake.operators import (
-    amendments, approx, comparisons, quality, ranking, reports, spend, suggestions, vendors,
+    amendments, approx, audit, comparisons, history, quality, ranking, reports, spend, suggestions, vendors,
 )
 from spendlake.operators.cleaning import clean_expenses as clean, date_offsets_by_year, out_of_year_expenses as out_of_year
-from spendlake.plans import refresh, retention, tables
+from spendlake.plans import quarantine, refresh, retention, tables
 from spendlake.sources import landings
-from spendlake.sources.bronze import bronze_rows, every_landing, landed_lines, lines_of_landings
+from spendlake.sources.bronze import bronze_rows, every_landing, landed_lines, lines_of_landings, with_load_time
 from spendlake.sources.csv_text import csv_scan as scan_text
 from spendlake.sources.inference import infer_column_types
 from spendlake.session import materialize, scratch_path
 from spendlake.sources.raw import RawTables, read_raw
-from spendlake.streaming import refresh as streams
+from spendlake.streaming import changes, refresh as streams
 
 DEFAULT_YEAR = 2024
 LATEST_YEAR = 2025
@@ -656,3 +658,44 @@ def cross_report_double_claims(spark: SparkSession, folder: str) -> DataFrame:
     lines = landed_lines(_raw(spark, folder)).withColumn("ingestion_timestamp", F.lit(DEFAULT_LOAD_TS).cast("timestamp"))
     cleaned = clean(lines.withColumn("source_file", F.col("file_id").cast("string")))
     return comparisons.double_claims(cleaned.withColumn("file_id", F.col("source_file").cast("bigint")))
+
+
+def stream_spend_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each landing changed in every category's spend, logged as landings stream in."""
+    lake = _lake(spark)
+    where = streams.StreamLocations(scratch_path(spark, "streams"))
+    landing = streams.landing_stream(spark, folder)
+    streams.run_to_end(changes.start_spend_change_stream(landing, _raw(spark, folder), lake, where))
+    return spark.table(changes.changes_table(lake)).select(*changes.CHANGES)
+
+
+def expense_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every report line with the time it counted, stored as a table."""
+    lake = _lake(spark)
+    name = f"{lake.bronze_db}.expense_line_history"
+    versions = history.expense_line_history(_raw(spark, folder))
+    tables.overwrite_table(versions, name, lake.table_format)
+    return spark.table(name).select("path", "report_year", *RAW_FIELDS, "copies", "valid_from", "valid_to")
+
+
+def expense_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose price, quantity or date cannot be read, set aside from the others."""
+    return quarantine.split_expenses(spark, _raw(spark, folder), _lake(spark), DEFAULT_LOAD_TS)
+
+
+def supplier_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor text with the supplier it belongs to, stored as a table."""
+    lake = _lake(spark)
+    name = f"{lake.silver_db}.supplier_master"
+    tables.overwrite_table(vendors.supplier_master(_silver(spark, folder)), name, lake.table_format)
+    return spark.table(name)
+
+
+def audit_sample_for(spark: SparkSession, folder: str, interval: Decimal, start: Decimal) -> DataFrame:
+    lines = with_load_time(landed_lines(_raw(spark, folder)), DEFAULT_LOAD_TS, keep=("file_id",))
+    return audit.audit_sample(clean(lines, keep=("file_id",)), interval, start)
+
+
+def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Expenses for an auditor to check, one point in every 10,000 of each year's spend."""
+    return audit_sample_for(spark, folder, Decimal("10000.00"), Decimal("5000.00"))
