@@ -592,7 +592,7 @@ def _streamed_bronze(spark: SparkSession, folder: str):
     raw = _raw(spark, folder)
     lake = _lake(spark)
     where = streams.StreamLocations(scratch_path(spark, "streams"))
-    landing = streams.landing_stream(spark, folder)
+    landing = streams.manifest_stream(spark, folder)
     streams.run_to_end(streams.start_bronze_stream(landing, raw, lake, where))
     return lake, where
 
@@ -664,7 +664,7 @@ def stream_spend_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What each landing changed in every category's spend, logged as landings stream in."""
     lake = _lake(spark)
     where = streams.StreamLocations(scratch_path(spark, "streams"))
-    landing = streams.landing_stream(spark, folder)
+    landing = streams.manifest_stream(spark, folder)
     streams.run_to_end(changes.start_spend_change_stream(landing, _raw(spark, folder), lake, where))
     return spark.table(changes.changes_table(lake)).select(*changes.CHANGES)
 

@@ -38,7 +38,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlake.config import DEFAULT_LOAD_TS, PATH_BUCKET, SILVER_COLUMNS, Lakehouse
 from spendlake.plans import tables
 from spendlake.plans.refresh import renew_silver, replace_landings
-from spendlake.sources.raw import RawTables
+from spendlake.sources.csv_files import exact_path
+from spendlake.sources.raw import FILES, RawTables
 
 LANDING_SCHEMA = (
     "file_id bigint, path string, report_year int, unit_code string, landed_at timestamp, "
@@ -61,6 +62,13 @@ class StreamLocations:
         return f"{self.root}/feeds/{layer}"
 
 
+def manifest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the manifest table under ``folder`` as a stream. The table may be one
+    Parquet file or a folder of them; the braces make Spark take either. All files that
+    wait are one micro-batch, so a backlog rewrites each bucket of reports once."""
+    return spark.readStream.schema(LANDING_SCHEMA).parquet(f"{exact_path(folder)}/{{{FILES}.parquet}}")
+
+
 def landing_stream(spark: SparkSession, folder: str, file_glob: str = "expense_files.parquet", files_per_batch: int = 1) -> DataFrame:
     """Manifest rows of the landing files under ``folder`` as a stream,
     ``files_per_batch`` manifest files per micro-batch, oldest first."""
