@@ -23,3 +23,7 @@ def assert_equal_rows(streamed, batch):
 
 def test_combined_report(spark, folder):
     assert_equal_rows(queries.stream_gold_combined_report(spark, folder), queries.combined_report_rows(spark, folder))
+
+
+def test_silver(spark, folder):
+    assert_equal_rows(queries.stream_silver_clean(spark, folder), queries.clean_expenses(spark, folder))
