@@ -27,3 +27,7 @@ def test_combined_report(spark, folder):
 
 def test_silver(spark, folder):
     assert_equal_rows(queries.stream_silver_clean(spark, folder), queries.clean_expenses(spark, folder))
+
+
+def test_spend_by_category_year(spark, folder):
+    assert_equal_rows(queries.stream_spend_by_category_year(spark, folder), queries.spend_by_category_year(spark, folder))
