@@ -31,3 +31,7 @@ def test_silver(spark, folder):
 
 def test_spend_by_category_year(spark, folder):
     assert_equal_rows(queries.stream_spend_by_category_year(spark, folder), queries.spend_by_category_year(spark, folder))
+
+
+def test_spend_by_month(spark, folder):
+    assert_equal_rows(queries.stream_spend_by_month(spark, folder), queries.spend_by_month_in_year(spark, folder))
