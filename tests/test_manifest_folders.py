@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from test_streams import build
 
 from spendlake.plans import queries
@@ -35,3 +36,12 @@ def test_spend_by_category_year(spark, folder):
 
 def test_spend_by_month(spark, folder):
     assert_equal_rows(queries.stream_spend_by_month(spark, folder), queries.spend_by_month_in_year(spark, folder))
+
+
+def test_spend_changes_add_up(spark, folder):
+    changes = queries.stream_spend_changes(spark, folder).groupBy("report_year", "category").agg(
+        F.sum("spend_change").cast("decimal(38,2)").alias("total_spend"),
+        F.sum("transactions_change").alias("transaction_count"),
+    )
+    current = queries.spend_by_category_year(spark, folder).select("report_year", "category", "total_spend", "transaction_count")
+    assert_equal_rows(changes, current)
