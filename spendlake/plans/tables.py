@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.config import Lakehouse
-from spendlake.session import new_folder
+from spendlake.session import new_folder, small_scans
 
 
 def ensure_databases(spark: SparkSession, lake: Lakehouse) -> Lakehouse:
@@ -49,7 +49,8 @@ def overwrite_table(
     writer = observed.write.format(table_format).mode("overwrite").option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    with small_scans(df.sparkSession):
+        writer.saveAsTable(name)
     return int(obs.get.get("rows", 0))
 
 
@@ -145,7 +146,8 @@ def replace_partitions(
         return sum(observed_counts(obs, keys.values()).values())
     db, table = name.split(".")
     folder = new_folder(f"{database_location(spark, db)}/{table}_loads", "load")
-    observed.write.format(table_format).mode("errorifexists").partitionBy(*columns).save(folder)
+    with small_scans(spark):
+        observed.write.format(table_format).mode("errorifexists").partitionBy(*columns).save(folder)
     counts = observed_counts(obs, keys.values())
     point_partitions(spark, name, columns, {v: f"{folder}/{k}" for v, k in keys.items() if counts[k]}, set(values))
     return sum(counts.values())
@@ -228,7 +230,8 @@ def publish_by_key(
     part = f"_{key}_part"
     folder = new_folder(root, "load")
     by = [part, inner] if inner else [part]
-    observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(*by).save(folder)
+    with small_scans(spark):
+        observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(*by).save(folder)
     found = observed_counts(obs, wanted.values())
     counts = {v: sum(found[wanted[v, p]] for p in parts) for v in values}
     for v in values:
