@@ -139,18 +139,19 @@ def replace_partitions(
     keys = {value: "/".join(f"{c}={v}" for c, v in zip(columns, value)) for value in values}
     part = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in columns])
     obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
-    observed = rows.select(*stored).observe(obs, *[F.count_if(part == k).alias(k) for k in keys.values()])
+    mine = part.isin(list(keys.values()))
+    observed = rows.select(*stored).observe(obs, F.count_if(mine).alias("rows"), F.collect_set(part).alias("parts"))
     if table_format not in FOLDER_FORMATS:
         where = " OR ".join(f"({_condition(columns, v, ' AND ')})" for v in values)
         observed.write.format(table_format).mode("overwrite").option("replaceWhere", where).saveAsTable(name)
-        return sum(observed_counts(obs, keys.values()).values())
+        return int(obs.get["rows"])
     db, table = name.split(".")
     folder = new_folder(f"{database_location(spark, db)}/{table}_loads", "load")
     with small_scans(spark):
         observed.write.format(table_format).mode("errorifexists").partitionBy(*columns).save(folder)
-    counts = observed_counts(obs, keys.values())
-    point_partitions(spark, name, columns, {v: f"{folder}/{k}" for v, k in keys.items() if counts[k]}, set(values))
-    return sum(counts.values())
+    filled = set(obs.get["parts"] or ())
+    point_partitions(spark, name, columns, {v: f"{folder}/{k}" for v, k in keys.items() if k in filled}, set(values))
+    return int(obs.get["rows"])
 
 
 def counts_by_value(df: DataFrame, key: str, values) -> tuple[DataFrame, Observation]:
@@ -212,11 +213,11 @@ def publish_by_key(
     Returns the rows written per value, counted in the same pass.
     """
     values = sorted(names)
-    inner, parts = within or (None, [None])
-    combined = F.concat_ws("/", F.col(key).cast("string"), *([F.col(inner).cast("string")] if inner else []))
+    inner, parts = within or (None, [])
     obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
-    wanted = {(v, p): f"{v}/{p}" if inner else f"{v}" for v in values for p in parts}
-    metrics = [F.count_if(combined == k).alias(k) for k in wanted.values()] or [F.count("*").alias("_rows")]
+    metrics = [F.count_if(F.col(key) == v).alias(str(v)) for v in values] or [F.count("*").alias("_rows")]
+    if inner:
+        metrics.append(F.collect_set(F.concat_ws("/", F.col(key).cast("string"), F.col(inner).cast("string"))).alias("_parts"))
     observed = rows.observe(obs, *metrics)
     if table_format not in FOLDER_FORMATS:
         staged = new_folder(root, "staged")
@@ -225,22 +226,21 @@ def publish_by_key(
         for v in values:
             mine = copy.where(F.col(key) == v).select(*rows.columns)
             overwrite_table(mine, names[v], table_format, [inner] if inner else None)
-        found = observed_counts(obs, wanted.values())
-        return {v: sum(found[wanted[v, p]] for p in parts) for v in values}
+        return observed_counts(obs, values)
     part = f"_{key}_part"
     folder = new_folder(root, "load")
     by = [part, inner] if inner else [part]
     with small_scans(spark):
         observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(*by).save(folder)
-    found = observed_counts(obs, wanted.values())
-    counts = {v: sum(found[wanted[v, p]] for p in parts) for v in values}
+    counts = observed_counts(obs, values)
+    filled = set(obs.get.get("_parts") or ())
     for v in values:
         path = f"{folder}/{part}={v}"
         if counts[v] == 0:
             rows.limit(0).drop(inner or "").write.format(table_format).mode("errorifexists").save(path)
         point_table_at(spark, names[v], path, rows.schema, table_format, inner)
         if inner:
-            paths = {(p,): f"{path}/{inner}={p}" for p in parts if found[wanted[v, p]]}
+            paths = {(p,): f"{path}/{inner}={p}" for p in parts if f"{v}/{p}" in filled}
             point_partitions(spark, names[v], [inner], paths)
     return counts
 
