@@ -63,10 +63,19 @@ def duplicate_line_report(lines: DataFrame) -> DataFrame:
     return line_copies(lines).where(F.col("copies") >= 2)
 
 
+def line_digest() -> F.Column:
+    """SHA-256 of the eight raw fields, each led by its length, so that only equal lines
+    share it (null equal to null)."""
+    fields = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in RAW_FIELDS]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def repeated_expense_ids(lines: DataFrame) -> DataFrame:
     """Expense numbers on at least two lines of the same landing, with how
-    many distinct lines carry them (1 means exact copies)."""
-    copies = line_copies(lines.where(F.col("ExpenseID").isNotNull()))
+    many distinct lines carry them (1 means exact copies). Digests of the lines
+    are shuffled, not their text."""
+    numbered = lines.where(F.col("ExpenseID").isNotNull()).select("file_id", "ExpenseID", line_digest().alias("line"))
+    copies = numbered.groupBy("file_id", "ExpenseID", "line").agg(F.count(F.lit(1)).alias("copies"))
     return (
         copies.groupBy("file_id", "ExpenseID")
         .agg(

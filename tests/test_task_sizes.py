@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from spendlake.config import Lakehouse
+from spendlake.config import RAW_FIELDS, Lakehouse
+from spendlake.operators import quality
 from spendlake.plans import tables
 
 
@@ -20,3 +21,13 @@ def test_partitioned_writes_read_in_small_parts(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert len(spark.table(lake.silver_table).inputFiles()) == 4
+
+
+def test_repeated_numbers_shuffle_no_line_text(spark):
+    columns = ", ".join(f"{c} string" for c in RAW_FIELDS)
+    lines = [(1, "7", "Pen", *[None] * 5, "A"), (1, "7", "Pen", *[None] * 5, "A"), (1, "7", "Pen", *[None] * 4, "A", None)]
+    found = quality.repeated_expense_ids(spark.createDataFrame(lines, f"file_id bigint, {columns}"))
+    assert [tuple(r) for r in found.collect()] == [(1, "7", 3, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("Items" in line for line in grouped)
