@@ -40,7 +40,7 @@ from spendlake.sources import landings
 from spendlake.sources.bronze import bronze_rows, every_landing, landed_lines, lines_of_landings, with_load_time
 from spendlake.sources.csv_text import csv_scan as scan_text
 from spendlake.sources.inference import infer_column_types
-from spendlake.session import materialize, scratch_path
+from spendlake.session import materialize, scratch_path, small_scans
 from spendlake.sources.raw import RawTables, read_raw
 from spendlake.streaming import changes, refresh as streams
 
@@ -241,8 +241,9 @@ def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines repeated within one current landing."""
-    return quality.duplicate_line_report(landed_lines(_raw(spark, folder)))
+    """Raw lines repeated within one current landing, kept as a written copy."""
+    with small_scans(spark):
+        return materialize(quality.duplicate_line_report(landed_lines(_raw(spark, folder))), "duplicate-lines")
 
 
 def repeated_expense_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from helpers import RawBuilder, utc
 from pyspark.sql import functions as F
 
 from spendlake.config import RAW_FIELDS, Lakehouse
 from spendlake.operators import quality
-from spendlake.plans import tables
+from spendlake.plans import queries, tables
 
 
 def test_partitioned_writes_read_in_small_parts(spark, tmp_path):
@@ -31,3 +32,10 @@ def test_repeated_numbers_shuffle_no_line_text(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate" in line]
     assert grouped and not any("Items" in line for line in grouped)
+
+
+def test_duplicate_report_is_written_in_small_parts(spark, tmp_path):
+    builder = RawBuilder().add(1, "/l/a.csv", 2024, utc(2025, 1, 1), f"{','.join(RAW_FIELDS)}\n" + "7,Pen,,,,,,A\n" * 2 + "8,Pen,,,,,,A\n", True)
+    found = queries.duplicate_line_report(spark, builder.write(spark, str(tmp_path)))
+    assert [(r.file_id, r.ExpenseID, r.copies) for r in found.collect()] == [(1, "7", 2)]
+    assert all("/duplicate-lines-" in f for f in found.inputFiles())
