@@ -14,13 +14,15 @@ from spendlake.sources.raw import RawTables
 def counted_spans(files: DataFrame) -> DataFrame:
     """Landings that ever counted, with the span in which they did (``valid_to`` is
     null for the current one) and their ``turn`` among those of their path. A landing
-    replaced at the moment it landed never counted."""
+    replaced at the moment it landed never counted. ``amended`` tells whether its path has
+    several that did."""
     in_order = Window.partitionBy("path").orderBy("landed_at", "file_id")
     spans = files.select(
         "file_id", "parsed", "path", "report_year", file_name("path").alias("source_file"),
         F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_order).alias("valid_to"),
     ).where("valid_to is null or valid_to > valid_from")
-    return spans.withColumn("turn", F.row_number().over(Window.partitionBy("path").orderBy("valid_from")))
+    path = Window.partitionBy("path")
+    return spans.withColumns({"turn": F.row_number().over(path.orderBy("valid_from")), "amended": F.count("*").over(path) > 1})
 
 
 def expense_line_history(raw: RawTables) -> DataFrame:
@@ -29,20 +31,25 @@ def expense_line_history(raw: RawTables) -> DataFrame:
     ``valid_to`` up to it are the lines that counted then.
 
     Copies are counted within each landing first, so a line that is repeated very often
-    moves as one row per task. Landings in a row with equally many copies have the same
-    difference between their turn and their place among such landings.
+    moves as one row per task. That is all for the lines of reports that were never
+    amended, which move once. For the others, landings in a row with equally many copies
+    have the same difference between their turn and their place among such landings.
     """
     line = ["path", "report_year", *RAW_FIELDS]
     spans = counted_spans(raw.files)
-    lines = lines_of_landings(raw, spans, keep=("path", "valid_from", "valid_to", "turn"))
-    versions = lines.groupBy(*line, "turn", "valid_from", "valid_to").agg(F.count(F.lit(1)).alias("copies"))
+
+    def versions(landings: DataFrame) -> DataFrame:
+        span = ["turn", "valid_from", "valid_to"]
+        return lines_of_landings(raw, landings, keep=("path", *span)).groupBy(*line, *span).agg(F.count(F.lit(1)).alias("copies"))
+
     place = F.row_number().over(Window.partitionBy(*line, "copies").orderBy("turn"))
-    return (
-        versions.withColumn("stay", F.col("turn") - place)
+    amended = (
+        versions(spans.where("amended")).withColumn("stay", F.col("turn") - place)
         .groupBy(*line, "copies", "stay")
         .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "turn").alias("valid_to"))
         .drop("stay")
     )
+    return versions(spans.where("not amended")).select(*amended.columns).unionByName(amended)
 
 
 def lines_at(history: DataFrame, moment) -> DataFrame:

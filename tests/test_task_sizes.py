@@ -5,9 +5,11 @@ from __future__ import annotations
 from helpers import RawBuilder, utc
 from pyspark.sql import functions as F
 
-from spendlake.config import RAW_FIELDS, Lakehouse
-from spendlake.operators import quality
+from spendlake.config import DEFAULT_LOAD_TS, RAW_FIELDS, Lakehouse
+from spendlake.operators import audit, history, quality
 from spendlake.plans import queries, tables
+from spendlake.session import small_scans
+from spendlake.sources.csv_files import with_source_paths
 
 
 def test_partitioned_writes_read_in_small_parts(spark, tmp_path):
@@ -39,3 +41,15 @@ def test_duplicate_report_is_written_in_small_parts(spark, tmp_path):
     found = queries.duplicate_line_report(spark, builder.write(spark, str(tmp_path)))
     assert [(r.file_id, r.ExpenseID, r.copies) for r in found.collect()] == [(1, "7", 2)]
     assert all("/duplicate-lines-" in f for f in found.inputFiles())
+
+
+def small_report():
+    return RawBuilder().add(1, "/l/a.csv", 2024, utc(2025, 1, 1), f"{','.join(RAW_FIELDS)}\n7,Pen,x,20000,1,,,A\n", True)
+
+
+def test_lines_of_reports_never_amended_move_once(spark):
+    plan = history.expense_line_history(small_report().build(spark))._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    once, more = (plan.children().apply(i).toString().splitlines() for i in (0, 1))
+    assert any("Window" in line and "Items" in line for line in more)
+    assert not any("Window" in line and "Items" in line for line in once)
