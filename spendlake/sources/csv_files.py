@@ -35,19 +35,21 @@ def _location(path: str) -> str:
     return re.sub("/+", "/", re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path))
 
 
-def _source_path() -> Column:
-    """The location of a row's file; Spark gives it percent-encoded, except for '+'."""
-    encoded = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+def _file_location(file: str) -> Column:
+    """The location of a file that Spark names percent-encoded, except for '+'."""
+    encoded = F.regexp_replace(file, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return F.regexp_replace(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), "/+", "/")
 
 
-def _headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
-    """Column names of each file that has a line, by location."""
-    lines = spark.read.text([exact_path(p) for p in paths]).where("_metadata.file_block_start = 0")
-    first = lines.select(_source_path().alias("path"), "value", F.monotonically_increasing_id().alias("n")).groupBy(
-        "path"
-    ).agg(F.min_by("value", "n").alias("value"))
-    return {r["path"]: tuple(r["names"]) for r in first.select("path", csv_fields("value").alias("names")).collect()}
+def _headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, tuple[str, ...]]]:
+    """Spark's name and the column names of each file that has a line, by location. The
+    number of each first line is found first, so that no text is sorted."""
+    lines = spark.read.text([exact_path(p) for p in paths]).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("n")
+    )
+    first = lines.join(F.broadcast(lines.groupBy("file").agg(F.min("n").alias("n"))), ["file", "n"])
+    found = first.select("file", _file_location("file").alias("path"), csv_fields("value").alias("names"))
+    return {r["path"]: (r["file"], tuple(r["names"])) for r in found.collect()}
 
 
 def read_report_files(spark: SparkSession, reports: Iterable[tuple[str, int]], load_ts: dt.datetime) -> DataFrame:
@@ -56,15 +58,18 @@ def read_report_files(spark: SparkSession, reports: Iterable[tuple[str, int]], l
 
 
 def with_source_paths(spark: SparkSession, reports: Iterable[tuple[str, int]], load_ts: dt.datetime) -> DataFrame:
-    """Bronze rows with the ``path`` of their file."""
+    """Bronze rows with the ``path`` of their file. The list of files is sent to all tasks,
+    so the lines stay where they are read."""
     reports = {_location(path): (path, int(year)) for path, year in reports}
     layouts: dict[tuple, list[str]] = defaultdict(list)
+    files = []
     if reports:
-        for location, header in _headers(spark, [path for path, _ in reports.values()]).items():
+        for location, (file, header) in _headers(spark, [path for path, _ in reports.values()]).items():
             layouts[header].append(reports[location][0])
+            files.append((file, location, reports[location][1]))
     empty = spark.createDataFrame([], f"path string, {BRONZE_DDL}")
-    years = spark.createDataFrame([(p, y) for p, (_, y) in reports.items()], "path string, report_year int")
-    rows = [_read(spark, header, paths).join(years, "path") for header, paths in layouts.items()]
+    known = F.broadcast(spark.createDataFrame(files, "file string, path string, report_year int"))
+    rows = [_read(spark, header, paths).join(known, "file").drop("file") for header, paths in layouts.items()]
     stamped = [
         df.withColumns({"source_file": file_name("path"), "ingestion_timestamp": F.lit(load_ts).cast("timestamp")}) for df in rows
     ]
@@ -79,4 +84,4 @@ def _read(spark: SparkSession, header: tuple, paths: list[str]) -> DataFrame:
         at = next((header.index(n) for n in (name, *HEADER_ALIASES.get(name, ())) if n in header), None)
         return (F.lit(None).cast("string") if at is None else F.col(names[at])).alias(name)
 
-    return rows.select(*[field(name) for name in RAW_FIELDS], _source_path().alias("path"))
+    return rows.select(*[field(name) for name in RAW_FIELDS], F.col("_metadata.file_path").alias("file"))

@@ -53,3 +53,11 @@ def test_lines_of_reports_never_amended_move_once(spark):
     once, more = (plan.children().apply(i).toString().splitlines() for i in (0, 1))
     assert any("Window" in line and "Items" in line for line in more)
     assert not any("Window" in line and "Items" in line for line in once)
+
+
+def test_csv_lines_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a b+c.csv").write_text("Items,ExpenseID\nPen,7\n")
+    (tmp_path / "b.csv").write_text("ExpenseID,Vendor\n8,A\n")
+    found = with_source_paths(spark, [(str(tmp_path / "a b+c.csv"), 2023), (str(tmp_path / "b.csv"), 2024)], DEFAULT_LOAD_TS)
+    assert sorted((r.ExpenseID, r.source_file, r.report_year) for r in found.collect()) == [("7", "a b+c.csv", 2023), ("8", "b.csv", 2024)]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
