@@ -61,3 +61,13 @@ def test_csv_lines_are_not_shuffled(spark, tmp_path):
     found = with_source_paths(spark, [(str(tmp_path / "a b+c.csv"), 2023), (str(tmp_path / "b.csv"), 2024)], DEFAULT_LOAD_TS)
     assert sorted((r.ExpenseID, r.source_file, r.report_year) for r in found.collect()) == [("7", "a b+c.csv", 2023), ("8", "b.csv", 2024)]
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_partitioned_writes_do_not_sort(spark):
+    lake = tables.ensure_databases(spark, Lakehouse.fresh())
+    rows = spark.range(8).select("id", (F.col("id") % 4).alias("part"))
+    tables.overwrite_table(rows, lake.silver_table, partition_by=["part"])
+    insert = f"EXPLAIN INSERT INTO {lake.silver_table} SELECT id, id % 4 FROM range(8)"
+    assert "Sort" in spark.sql(insert).first()[0]
+    with small_scans(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
