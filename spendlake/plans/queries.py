@@ -567,12 +567,11 @@ def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Write silver to a new table, append the same rows again, read back."""
+    """Write silver to a new table, append the stored rows again, read back."""
     lake = _lake(spark)
-    silver = _silver(spark, folder)
     name = lake.silver_table
-    tables.overwrite_table(silver, name, lake.table_format)
-    tables.append_table(spark, silver, name, lake.table_format)
+    tables.overwrite_table(_silver(spark, folder), name, lake.table_format)
+    tables.append_table(spark, spark.table(name), name, lake.table_format)
     return spark.table(name).select(*SILVER_COLUMNS)
 
 

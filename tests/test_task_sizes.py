@@ -71,3 +71,11 @@ def test_partitioned_writes_do_not_sort(spark):
     assert "Sort" in spark.sql(insert).first()[0]
     with small_scans(spark):
         assert "Sort" not in spark.sql(insert).first()[0]
+
+
+def test_append_takes_the_stored_rows(spark, tmp_path, monkeypatch):
+    read, append = [], tables.append_table
+    monkeypatch.setattr(tables, "append_table", lambda s, rows, *a: (read.extend(rows.inputFiles()), append(s, rows, *a)))
+    found = queries.table_append(spark, small_report().write(spark, str(tmp_path / "raw")))
+    assert [r.expenseid for r in found.collect()] == ["7", "7"]
+    assert read and not any("/raw/" in f for f in read)
