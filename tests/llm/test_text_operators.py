@@ -285,6 +285,30 @@ def test_language_model_tables_grow():
     assert model.tables.shape[1] >= bit_model.SLOTS_PER_CHARACTER * len(codes) > 1 << bit_model.LEAST_TABLE_BITS
 
 
+def test_language_model_reads_over_word_borders():
+    # Made-up texts in which the word before decides how the next one begins.
+    texts = [[b"red", b"ab"], [b"sun", b"cd"]] * 50
+    codes, _ = bit_model.characters([w for text in texts for w in (*text, bit_model.END)])
+    model = bit_model.Model.train(*np.unique(codes, return_counts=True))
+    words = [bit_model.END, b"red", b"sun", b"ab", b"cd"]
+    fits, not_so = bit_model.spell([np.array([1, 3, 0]), np.array([2, 3, 0])], words, model)
+    assert fits[1] > not_so[1] + 1
+    # What stands before a text does not count, nor does where a block ends.
+    alone = bit_model.characters([b"red", bit_model.END])[0]
+    assert np.array_equal(bit_model.characters([b"sun", bit_model.END, b"red", bit_model.END])[0][-5:], alone)
+
+
+def test_language_model_reads_on_over_blocks(monkeypatch):
+    words = [bit_model.END, *sorted({w.encode() for t in made_up(50, 8) for w in t.split()}), b"a", b"b"]
+    model = bit_model.Model.train(*np.unique(bit_model.characters(words[1:])[0], return_counts=True))
+    text = np.r_[np.random.default_rng(3).integers(1, len(words), 900), 0]
+    monkeypatch.setattr(bit_model, "RATE", 0.0)
+    parts = bit_model.spell([text, text[:300], text[:0]], words, model)
+    monkeypatch.setattr(bit_model, "BLOCK_WORDS", 10_000)
+    whole = bit_model.spell([text], words, model)[0]
+    assert np.allclose(parts[0], whole) and np.allclose(parts[1], whole[:300]) and not len(parts[2])
+
+
 def test_language_model_refines_weights(monkeypatch):
     # Made-up words; the text spells in a way that the training words do not.
     known = sorted({w.encode() for t in made_up(50, 8) for w in t.split()})
