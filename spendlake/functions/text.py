@@ -30,7 +30,7 @@ def clean_category(text: Column | str) -> Column:
 def _plain_sigma(text: Column) -> Column:
     """Capital sigma as the small letter it has inside a word, so that letter
     case changes go letter by letter, at the end of a word too."""
-    return F.translate(text, "\u03a3", "\u03c3")
+    return F.replace(text, F.lit("\u03a3"), F.lit("\u03c3"))
 
 
 def vendor_key(text: Column | str) -> Column:

@@ -28,7 +28,7 @@ import datetime as dt
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.config import (
@@ -130,15 +130,12 @@ def bronze_union(
 def refresh_silver(spark: SparkSession, lake: Lakehouse) -> dict[int, int]:
     """Rebuild silver from every bronze table, partitioned by report year and
     bucket, replacing its content. Returns silver rows per year after checking they
-    equal bronze rows per year (both counted in the pass that writes silver)."""
-    years = stored_bronze_years(spark, lake)
-    bronze, read = tables.counts_by_value(
-        bronze_union(spark, lake, years, STORED_BRONZE_COLUMNS), "report_year", years
-    )
-    cleaned, written = tables.counts_by_value(clean_expenses(bronze, keep=(PATH_BUCKET,)), "report_year", years)
-    tables.overwrite_table(cleaned, lake.silver_table, lake.table_format, SILVER_PARTITIONS)
-    check_layer_counts(tables.observed_counts(read, years), tables.observed_counts(written, years))
-    return {y: n for y, n in tables.observed_counts(written, years).items() if n}
+    equal bronze rows per year (both counted as stored)."""
+    bronze = bronze_union(spark, lake, stored_bronze_years(spark, lake), STORED_BRONZE_COLUMNS)
+    tables.overwrite_table(clean_expenses(bronze, keep=(PATH_BUCKET,)), lake.silver_table, lake.table_format, SILVER_PARTITIONS)
+    silver = tables.counts_by(spark.table(lake.silver_table), "report_year")
+    check_layer_counts(tables.counts_by(bronze, "report_year"), silver)
+    return {year: silver[year,] for year, in sorted(silver)}
 
 
 SILVER_PARTITIONS = ["report_year", PATH_BUCKET]
@@ -306,12 +303,10 @@ def renew_silver(spark: SparkSession, lake: Lakehouse, changed: list[tuple[int,
     """Clean the bronze rows of the changed (report year, bucket) parts again and
     replace these parts of silver; the others are untouched."""
     bronze = _parts(bronze_union(spark, lake, sorted({y for y, _ in changed}), STORED_BRONZE_COLUMNS), changed)
-    like = clean_expenses(bronze, keep=(PATH_BUCKET,))  # not counted, as counts come from the first run
-    tables.create_empty_like(spark, like, lake.silver_table, lake.table_format, SILVER_PARTITIONS)
-    read = Observation()
-    cleaned = clean_expenses(bronze.observe(read, F.count("*").alias("n")), keep=(PATH_BUCKET,))
+    cleaned = clean_expenses(bronze, keep=(PATH_BUCKET,))
+    tables.create_empty_like(spark, cleaned, lake.silver_table, lake.table_format, SILVER_PARTITIONS)
     written = tables.replace_partitions(spark, cleaned, lake.silver_table, SILVER_PARTITIONS, changed, lake.table_format)
-    check_layer_counts({"changed": int(read.get["n"])}, {"changed": written})
+    check_layer_counts({"changed": bronze.count()}, {"changed": written})
 
 
 def _parts(rows: DataFrame, changed: list[tuple[int, int]]) -> DataFrame:

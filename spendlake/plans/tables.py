@@ -1,13 +1,13 @@
 """Stored tables: create, overwrite, append, replace one partition, verify,
 and publish several tables from one write.
 
-Row counts after a write come from an observation on the written rows, so
-the count is taken in the same pass as the write instead of re-reading the
-table. Silver and gold are managed tables of the session catalog in the
-format the :class:`Lakehouse` names (Parquet by default; Delta where it is
-installed). The per-year bronze tables are published from one partitioned
-write: each table points at its partition folder, and replacing a year moves
-the table to a new folder.
+The row count of a written table comes from an observation in the same pass.
+Counts per partition come from the metadata of the written files, which takes less
+time than looking at the partition of every row. Silver and gold are managed tables
+of the session catalog in the format the :class:`Lakehouse` names (Parquet by default;
+Delta where it is installed). The per-year bronze tables are published from one
+partitioned write: each table points at its partition folder, and replacing a year
+moves the table to a new folder.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from spendlake.config import Lakehouse
 from spendlake.session import new_folder, small_scans
 
+# How report lines are stored. Most of their texts differ, so building dictionaries
+# takes a third of the time of a write, and zstd makes smaller files without them.
+LINE_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 def ensure_databases(spark: SparkSession, lake: Lakehouse) -> Lakehouse:
     for db in lake.databases():
@@ -46,7 +50,7 @@ def overwrite_table(
     """Create ``name`` or replace all its rows, letting its columns change.
     Returns the number of rows written."""
     observed, obs = _observed(df)
-    writer = observed.write.format(table_format).mode("overwrite").option("overwriteSchema", "true")
+    writer = observed.write.format(table_format).mode("overwrite").options(overwriteSchema="true", **LINE_FILES)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with small_scans(df.sparkSession):
@@ -135,38 +139,26 @@ def replace_partitions(
     pointed at it. So ``rows`` may come from the same table, a stopped write changes
     nothing, and readers see each partition either old or new. Returns the number of
     rows written."""
-    stored = [f.name for f in spark.table(name).schema.fields]
-    keys = {value: "/".join(f"{c}={v}" for c, v in zip(columns, value)) for value in values}
-    part = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in columns])
-    obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
-    mine = part.isin(list(keys.values()))
-    observed = rows.select(*stored).observe(obs, F.count_if(mine).alias("rows"), F.collect_set(part).alias("parts"))
+    rows = rows.select(*[f.name for f in spark.table(name).schema.fields])
     if table_format not in FOLDER_FORMATS:
         where = " OR ".join(f"({_condition(columns, v, ' AND ')})" for v in values)
+        observed, obs = _observed(rows)
         observed.write.format(table_format).mode("overwrite").option("replaceWhere", where).saveAsTable(name)
         return int(obs.get["rows"])
     db, table = name.split(".")
     folder = new_folder(f"{database_location(spark, db)}/{table}_loads", "load")
     with small_scans(spark):
-        observed.write.format(table_format).mode("errorifexists").partitionBy(*columns).save(folder)
-    filled = set(obs.get["parts"] or ())
-    point_partitions(spark, name, columns, {v: f"{folder}/{k}" for v, k in keys.items() if k in filled}, set(values))
-    return int(obs.get["rows"])
-
-
-def counts_by_value(df: DataFrame, key: str, values) -> tuple[DataFrame, Observation]:
-    """Observe, in the pass that consumes ``df``, how many rows carry each
-    of ``values`` in column ``key``."""
-    obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count_if(F.col(key) == F.lit(v)).alias(str(v)) for v in values]
-    if not metrics:
-        metrics = [F.count(F.lit(1)).alias("_rows")]
-    return df.observe(obs, *metrics), obs
+        rows.write.format(table_format).options(**LINE_FILES).mode("errorifexists").partitionBy(*columns).save(folder)
+    written = counts_by(spark.read.schema(rows.schema).format(table_format).load(folder), *columns)
+    filled = {v: "/".join(f"{c}={x}" for c, x in zip(columns, v)) for v in values if v in written}
+    point_partitions(spark, name, columns, {v: f"{folder}/{k}" for v, k in filled.items()}, set(values))
+    return sum(written[v] for v in filled)
 
 
-def observed_counts(obs: Observation, values) -> dict:
-    got = obs.get
-    return {v: int(got.get(str(v), 0)) for v in values}
+def counts_by(stored: DataFrame, *columns: str) -> dict[tuple, int]:
+    """Rows of a stored table by the values of ``columns``. If they are its partition
+    columns, no rows are read: the files' metadata has their numbers."""
+    return {tuple(r)[:-1]: r[-1] for r in stored.groupBy(*columns).agg(F.count("*")).collect()}
 
 
 def database_location(spark: SparkSession, db: str) -> str:
@@ -210,37 +202,31 @@ def publish_by_key(
     key so that every partition folder keeps all columns; each table is then
     pointed at its partition folder. ``within``, a column and its possible values,
     partitions each table further. A value without rows gets an empty folder. Earlier folders are left in place for readers still using them.
-    Returns the rows written per value, counted in the same pass.
+    Returns the rows written per value.
     """
     values = sorted(names)
     inner, parts = within or (None, [])
-    obs = Observation(f"counts_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count_if(F.col(key) == v).alias(str(v)) for v in values] or [F.count("*").alias("_rows")]
-    if inner:
-        metrics.append(F.collect_set(F.concat_ws("/", F.col(key).cast("string"), F.col(inner).cast("string"))).alias("_parts"))
-    observed = rows.observe(obs, *metrics)
     if table_format not in FOLDER_FORMATS:
         staged = new_folder(root, "staged")
-        observed.write.mode("errorifexists").partitionBy(key).parquet(staged)
+        rows.write.mode("errorifexists").partitionBy(key).parquet(staged)
         copy = spark.read.schema(rows.schema).option("basePath", staged).parquet(staged)
-        for v in values:
-            mine = copy.where(F.col(key) == v).select(*rows.columns)
-            overwrite_table(mine, names[v], table_format, [inner] if inner else None)
-        return observed_counts(obs, values)
+        by = [inner] if inner else None
+        return {v: overwrite_table(copy.where(F.col(key) == v).select(*rows.columns), names[v], table_format, by) for v in values}
     part = f"_{key}_part"
     folder = new_folder(root, "load")
     by = [part, inner] if inner else [part]
+    keyed = rows.withColumn(part, F.col(key))
     with small_scans(spark):
-        observed.withColumn(part, F.col(key)).write.format(table_format).mode("errorifexists").partitionBy(*by).save(folder)
-    counts = observed_counts(obs, values)
-    filled = set(obs.get.get("_parts") or ())
+        keyed.write.format(table_format).options(**LINE_FILES).mode("errorifexists").partitionBy(*by).save(folder)
+    written = counts_by(spark.read.schema(keyed.schema).format(table_format).load(folder), *by)
+    counts = {v: sum(n for found, n in written.items() if found[0] == v) for v in values}
     for v in values:
         path = f"{folder}/{part}={v}"
         if counts[v] == 0:
             rows.limit(0).drop(inner or "").write.format(table_format).mode("errorifexists").save(path)
         point_table_at(spark, names[v], path, rows.schema, table_format, inner)
         if inner:
-            paths = {(p,): f"{path}/{inner}={p}" for p in parts if f"{v}/{p}" in filled}
+            paths = {(p,): f"{path}/{inner}={p}" for p in parts if (v, p) in written}
             point_partitions(spark, names[v], [inner], paths)
     return counts
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from helpers import RawBuilder, utc
 from pyspark.sql import functions as F
 
-from spendlake.config import DEFAULT_LOAD_TS, RAW_FIELDS, Lakehouse
+from spendlake.config import DEFAULT_LOAD_TS, PATH_BUCKET, RAW_FIELDS, Lakehouse
 from spendlake.operators import audit, history, quality
-from spendlake.plans import queries, tables
+from spendlake.plans import queries, refresh, tables
 from spendlake.session import small_scans
 from spendlake.sources.csv_files import with_source_paths
 
@@ -92,3 +93,24 @@ def test_audit_ranges_are_found_on_written_rows(spark, tmp_path, monkeypatch):
     found = queries.audit_sample(spark, small_report().write(spark, str(tmp_path)))
     assert [(r.expenseid, r.hits) for r in found.collect()] == [("7", 2)]
     assert read["audit-ranges"] and all("/audit-expenses-" in f for f in read["audit-ranges"])
+
+
+def test_writes_look_at_no_row_to_count_partitions(spark, monkeypatch):
+    lake = tables.ensure_databases(spark, Lakehouse.fresh())
+    monkeypatch.setattr(tables, "Observation", None)
+    assert refresh.load_bronze(spark, small_report().build(spark), lake, DEFAULT_LOAD_TS) == {2024: 1}
+    name = lake.bronze_table(2024)
+    (bucket,) = spark.table(name).select(PATH_BUCKET).first()
+    twice = spark.table(name).unionByName(spark.table(name))
+    assert tables.replace_partitions(spark, twice, name, [PATH_BUCKET], [(bucket,), (bucket + 1,)], lake.table_format) == 2
+    assert spark.table(name).count() == 2
+
+
+def test_report_lines_are_stored_without_dictionaries(spark):
+    lake = tables.ensure_databases(spark, Lakehouse.fresh())
+    refresh.load_bronze(spark, small_report().build(spark), lake, DEFAULT_LOAD_TS)
+    refresh.refresh_silver(spark, lake)
+    for name in (lake.bronze_table(2024), lake.silver_table):
+        (file,) = spark.table(name).inputFiles()
+        columns = pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0)
+        assert not any(columns.column(i).has_dictionary_page for i in range(columns.num_columns))
