@@ -365,7 +365,7 @@ def replace_landings(
     if "loaded_at" in files.columns:
         times = affected.select("file_id", "loaded_at")
         staged = staged.join(times, "file_id").withColumn("ingestion_timestamp", F.col("loaded_at"))
-    staged = materialize(staged.select(*STORED_BRONZE_COLUMNS), "landed-rows")
+    staged = materialize(staged.select(*STORED_BRONZE_COLUMNS), "landed-rows", ["report_year"])
     for year in sorted({y for y, _ in changed}):
         name, rows = lake.bronze_table(year), staged.where(F.col("report_year") == year)
         if not tables.table_exists(spark, name):

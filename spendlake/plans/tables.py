@@ -19,11 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.config import Lakehouse
-from spendlake.session import new_folder, small_scans
-
-# How report lines are stored. Most of their texts differ, so building dictionaries
-# takes a third of the time of a write, and zstd makes smaller files without them.
-LINE_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+from spendlake.session import LINE_FILES, new_folder, small_scans
 
 
 def ensure_databases(spark: SparkSession, lake: Lakehouse) -> Lakehouse:

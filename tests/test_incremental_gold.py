@@ -129,3 +129,15 @@ def test_refreshes_stop_when_counts_or_totals_disagree(spark, builder, monkeypat
     rollups.table = rollups.table.where("vendor is null or vendor != 'Cabs'")
     with pytest.raises(refresh.ReconciliationError):
         refresh.publish_marts(spark, lake, rollups)
+
+
+def test_each_year_reads_its_own_new_lines(spark, builder, monkeypatch):
+    lake = refreshed(spark, builder.build(spark))
+    for year in (2023, 2024):
+        builder.add(year, f"/l/u3/Report_{year}.csv", year, utc(2025, 2, 1), f"{HEADER}\n1,Cab,travel,$5.00,1,,,Cabs\n", True)
+    read, replace = {}, tables.replace_partitions
+    monkeypatch.setattr(tables, "replace_partitions", lambda s, rows, name, *a: (read.update({name: rows}), replace(s, rows, name, *a))[1])
+    refresh.incremental_file_ingest(spark, builder.build(spark), lake, SINCE, DEFAULT_LOAD_TS)
+    for year in (2023, 2024):
+        plan = read[lake.bronze_table(year)]._jdf.queryExecution().executedPlan().toString()
+        assert "(report_year" in plan.split("PartitionFilters: ")[-1].split("PushedFilters")[0]
